@@ -11,6 +11,7 @@ ascending centre, coordinate by coordinate, so reruns on the same rows agree.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -121,9 +122,9 @@ def lloyd(data: DataFrame, features: list[str], centres: list[list[float]], key_
             centres = new
             continue
         if _close(new, centres):
-            final = _round(data, features, new)
-            sizes = [int(final[i]["n"]) if i in final else 0 for i in range(k)]
-            inertia = float(sum(r["sse"] for r in final.values()))
+            # The assignment did not change, so this round's sizes and errors are final.
+            sizes = [int(stats[i]["n"]) if i in stats else 0 for i in range(k)]
+            inertia = float(sum(r["sse"] for r in stats.values()))
             return new, sizes, inertia, rounds
         centres = new
     final = _round(data, features, centres)
@@ -131,8 +132,12 @@ def lloyd(data: DataFrame, features: list[str], centres: list[list[float]], key_
     return centres, sizes, float(sum(r["sse"] for r in final.values())), max_rounds
 
 
-def mllib_start(data: DataFrame, features: list[str], k: int, seed: int, max_iter: int = 50) -> list[list[float]]:
-    """Centres from MLlib's k-means (k-means|| start) on the persisted features."""
+def mllib_start(data: DataFrame, features: list[str], k: int, seed: int, max_iter: int = MAX_ROUNDS) -> list[list[float]]:
+    """Centres from MLlib's k-means (k-means|| start) on the persisted features.
+
+    With tolerance 0 MLlib runs its own Lloyd rounds until the centres stop moving, so
+    the exact DataFrame rounds that follow usually only confirm the fixed point.
+    """
     vec = VectorAssembler(inputCols=features, outputCol="__features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features",
                    initMode="k-means||").fit(vec)
@@ -196,13 +201,20 @@ def assign_to_centres(df: DataFrame, features: Sequence[str], centres: Sequence[
 
 
 def elbow(df: DataFrame, key_cols: Sequence[str], features: Sequence[str], ks: Sequence[int],
-          seed: int = 123) -> DataFrame:
-    """One clustering per k on features persisted once: (k, cluster, size, centre, inertia)."""
+          seed: int = 123, concurrent_fits: int = 4) -> DataFrame:
+    """One clustering per k on features persisted once: (k, cluster, size, centre, inertia).
+
+    The fits are independent, so up to ``concurrent_fits`` of them run as concurrent
+    Spark jobs over the same persisted rows.
+    """
     features = list(features)
     data = prepare_features(df, key_cols, features)
-    rows = []
-    for k in ks:
-        res = kmeans(df, key_cols, features, k, seed, data=data)
-        rows += res.elbow_rows(k)
+
+    def fit(k):
+        return kmeans(df, key_cols, features, k, seed, data=data).elbow_rows(k)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_fits, len(ks)))) as pool:
+        results = list(pool.map(fit, ks))
+    rows = [r for part in results for r in part]
     schema = "k int, cluster int, size bigint, centre array<double>, inertia double"
     return df.sparkSession.createDataFrame(rows, schema)

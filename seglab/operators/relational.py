@@ -25,6 +25,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def _is_broadcast(df: DataFrame) -> bool:
+    return "ResolvedHint (strategy=broadcast)" in df._jdf.queryExecution().logical().toString()
+
+
 def lookup_star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]],
                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-join code lookups to a fact table, adding each description after the fact columns.
@@ -36,8 +40,8 @@ def lookup_star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, st
     added = []
     for i, (table, code, desc) in enumerate(lookups):
         alias = f"__code{i}"
-        dim = broadcast_if_small(table.select(F.col(code).alias(alias), F.col(desc)),
-                                 max_broadcast_rows)
+        dim = table.select(F.col(code).alias(alias), F.col(desc))
+        dim = F.broadcast(dim) if _is_broadcast(table) else broadcast_if_small(dim, max_broadcast_rows)
         out = out.join(dim, out[code] == dim[alias], "left").drop(alias)
         added.append(desc)
     return out.select(*fact.columns, *added)

@@ -494,3 +494,17 @@ def elbow(spark: SparkSession, data_dir: str, ks=range(2, 15), seed: int = SEED)
 
 def extract_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return transposed_head(enriched_single_family_sales(spark, data_dir), ["id", "logerror"], n)
+
+
+# ---------------------------------------------------------------- returned tables of report jobs
+
+def outlier_screen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlier_screen(spark, data_dir).result
+
+
+def sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sparse_column_report(spark, data_dir).result
+
+
+def segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments(spark, data_dir).assignments

@@ -1,0 +1,63 @@
+"""A keyed table stored as committed versions in a shared folder.
+
+Each merge writes the next version into its own folder with Spark's commit protocol;
+a version counts only once its ``_SUCCESS`` marker exists, so a failed merge leaves
+the table exactly as it was, and readers always see one whole version. Writing a
+version that is already complete is skipped, which makes replays harmless.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from seglab.sources.files import is_complete, list_dirs
+
+_VERSION = re.compile(r"/v(\d{8})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _complete_attempt(self, version: int) -> str | None:
+        for attempt in list_dirs(self.spark, self._version_dir(version)):
+            if is_complete(self.spark, attempt):
+                return attempt
+        return None
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.root}/v{version:08d}"
+
+    def versions(self) -> list[int]:
+        found = []
+        for d in list_dirs(self.spark, self.root):
+            m = _VERSION.search(d.rstrip("/"))
+            if m and self._complete_attempt(int(m.group(1))) is not None:
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def latest_version(self) -> int:
+        v = self.versions()
+        return v[-1] if v else 0
+
+    def has_version(self, version: int) -> bool:
+        return version == 0 or self._complete_attempt(version) is not None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        version = self.latest_version() if version is None else version
+        path = self._complete_attempt(version) if version > 0 else None
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version``; False when that version is already committed."""
+        if self.has_version(version):
+            return False
+        target = f"{self._version_dir(version)}/{uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+        return True
