@@ -23,6 +23,11 @@ GRID_POINTS = 200
 KERNEL_REACH = 40.0
 
 
+def _clamp_unit(r: Column) -> Column:
+    """Clamp rounding noise into [-1, 1]; null stays null (greatest/least skip nulls)."""
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def _d(name: str, df: DataFrame) -> Column:
     return nan_to_null(name, df.schema[name].dataType).cast("double")
 
@@ -46,7 +51,7 @@ def pearson_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         r = F.when((F.col(f"n{j}") >= 2) & (denom > 0), F.try_divide(F.col(f"sxy{j}"), denom))
         entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"),
                                 F.col(f"n{j}").cast("bigint").alias("n"),
-                                F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")))
+                                _clamp_unit(r).alias("r")))
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
@@ -105,7 +110,7 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], alpha: float
             F.regr_avgx("y", "x").alias("ax"), F.regr_avgy("y", "x").alias("ay"))
         denom = F.sqrt(F.col("rsxx") * F.col("rsyy"))
         rho = F.when((F.col("n") >= 2) & (denom > 0), F.try_divide(F.col("rsxy"), denom))
-        rho = F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0))
+        rho = _clamp_unit(rho)
         slope = F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.try_divide(F.col("sxy"), F.col("sxx")))
         results.append(agg.select(F.lit(x).alias("x"), F.lit(y).alias("y"),
                                   F.col("n").cast("bigint").alias("n"), rho.alias("rho"),

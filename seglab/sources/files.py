@@ -97,16 +97,30 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     """
     reader = (spark.read.option("header", True).option("sep", sep)
               .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+              .option("escape", '"').option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
               .option("dateFormat", "yyyy-MM-dd"))
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", True).csv(path)
+        if isinstance(schema, str):
+            schema = T._parse_datatype_string(schema)
+        return _restore_empty(reader.schema(schema).csv(path))
+    df = _restore_empty(reader.option("inferSchema", True).csv(path))
     return df.select([F.col(f.name).cast("bigint").alias(f.name)
                       if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
                       else F.col(f.name) for f in df.schema.fields])
 
 
+# A quoted empty field ("") is read as this marker and turned back into an empty string,
+# while an unquoted empty field stays null.
+_EMPTY_MARK = "\u0000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select([F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                      if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
     """Write delimited text with a header line; null is an empty field.
 
@@ -116,6 +130,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
     (df.write.mode("errorifexists").option("header", True).option("sep", sep)
      .option("nullValue", "").option("emptyValue", '""').option("quoteAll", False)
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
     return path
