@@ -31,9 +31,9 @@ class MinMaxModel:
 
 def fit_min_max(df: DataFrame, columns: Sequence[str]) -> MinMaxModel:
     """Min and max per column over the given rows (nulls skipped)."""
-    row = df.agg(*[F.struct(F.min(F.col(c).cast("double")), F.max(F.col(c).cast("double"))).alias(f"m{i}")
-                   for i, c in enumerate(columns)]).first()
-    return MinMaxModel({c: (row[f"m{i}"][0], row[f"m{i}"][1]) for i, c in enumerate(columns)})
+    row = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
+                 *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
+    return MinMaxModel({c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)})
 
 
 @dataclass
@@ -54,9 +54,9 @@ class StandardModel:
 
 
 def fit_standard(df: DataFrame, columns: Sequence[str]) -> StandardModel:
-    row = df.agg(*[F.struct(F.avg(F.col(c).cast("double")), F.stddev_pop(F.col(c).cast("double"))).alias(f"m{i}")
-                   for i, c in enumerate(columns)]).first()
-    return StandardModel({c: (row[f"m{i}"][0], row[f"m{i}"][1]) for i, c in enumerate(columns)})
+    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
+                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    return StandardModel({c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(columns)})
 
 
 def one_hot_levels(df: DataFrame, column: str, max_levels: int = DEFAULT_MAX_LEVELS) -> list:

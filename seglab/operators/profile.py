@@ -87,31 +87,26 @@ def describe(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.
              quantile_names: Sequence[str] = ("q25", "q50", "q75")) -> DataFrame:
     """count, mean, std (sample), min, exact interpolated quartiles and max per column.
 
-    Moments come from one wide aggregate; quartiles from ``exact_quantiles`` over the
-    unpivoted columns. Null and NaN are skipped; a column with no values gets nulls.
+    The columns are unpivoted into one long (column_name, value) table; the moments ride
+    along in the first pass of ``exact_quantiles``, so the whole report costs two passes
+    whatever the number of columns. Null and NaN are skipped; a column with no values
+    gets count 0 and nulls. One result row per column reaches the driver.
     """
     columns = list(columns)
     spark = df.sparkSession
-    clean = df.select(*[nan_to_null(c, df.schema[c].dataType).cast("double").alias(c)
-                        for c in columns])
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"a{i}"),
-                 F.stddev_samp(c).alias(f"s{i}"), F.min(c).alias(f"lo{i}"),
-                 F.max(c).alias(f"hi{i}")]
-    moments = clean.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                        F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("std"),
-                        F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-               for i, c in enumerate(columns)]
-    moments_long = moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    qt = exact_quantiles(unpivot_numeric(clean, columns), ["column_name"], "value", probs)
-    qdf = qt.to_df(spark, [T.StringType()], quantile_names).drop("n")
-    out = moments_long.join(F.broadcast(qdf), "column_name", "left")
-    return out.select(
-        "column_name", F.col("count").cast("bigint"), "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-        *quantile_names, "max")
+    clean = df.select(*[nan_to_null(c, df.schema[c].dataType).cast("double").alias(c) for c in columns])
+    qt = exact_quantiles(unpivot_numeric(clean, columns), ["column_name"], "value", probs,
+                         extra_aggs={"mean": F.avg("v"), "std": F.stddev_samp("v"),
+                                     "min": F.min("v"), "max": F.max("v")})
+    rows = []
+    for c in columns:
+        n = qt.count((c,))
+        ex = qt.extras.get((c,), {})
+        qs = [qt.value((c,), i) for i in range(len(probs))]
+        rows.append((c, n, ex.get("mean"), ex.get("std") if n >= 2 else None, ex.get("min"), *qs, ex.get("max")))
+    schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("count", T.LongType())]
+                          + [T.StructField(nm, T.DoubleType()) for nm in ["mean", "std", "min", *quantile_names, "max"]])
+    return spark.createDataFrame(rows, schema)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -134,26 +129,32 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
                     approx_rsd: float | None = None) -> DataFrame:
-    """Distinct non-missing values per column (exact, or HyperLogLog++ with ``approx_rsd``)."""
+    """Distinct non-missing values per column (exact, or HyperLogLog++ with ``approx_rsd``).
+
+    The columns are unpivoted to (column_name, value as text) first, so each column gets
+    its own group: the exact count is two grouped aggregates instead of one distinct
+    aggregate per column, and the sketch mode keeps one sketch per group instead of one
+    very wide aggregation buffer. Text of a value is unique per value, so counts match.
+    """
     fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
-    aggs = []
-    for i, f in enumerate(fields):
-        c = nan_to_null(f.name, f.dataType) if is_float_type(f.dataType) else F.col(f.name)
-        aggs.append((F.approx_count_distinct(c, approx_rsd) if approx_rsd is not None
-                     else F.count_distinct(c)).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").alias("d"))
-               for i, f in enumerate(fields)]
-    return one.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.col("e.column_name").alias("column_name"), F.col("e.d").alias("d"))
+    texts = df.select(*[(nan_to_null(f.name, f.dataType) if is_float_type(f.dataType) else F.col(f.name))
+                        .cast("string").alias(f.name) for f in fields])
+    long = texts.unpivot([], [f.name for f in fields], "column_name", "value").where(F.col("value").isNotNull())
+    if approx_rsd is not None:
+        counted = long.groupBy("column_name").agg(F.approx_count_distinct("value", approx_rsd).alias("d"))
+    else:
+        counted = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("d"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    return F.broadcast(names).join(counted, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("d"), F.lit(0)).alias("d"))
 
 
 def _min_max(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
     clean = df.select(*[nan_to_null(c, df.schema[c].dataType).cast("double").alias(c)
                         for c in columns])
-    row = clean.agg(*[F.struct(F.min(c), F.max(c)).alias(f"m{i}")
-                      for i, c in enumerate(columns)]).first()
-    return {c: (row[f"m{i}"][0], row[f"m{i}"][1]) for i, c in enumerate(columns)}
+    row = clean.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)],
+                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
+    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
 
 
 def _bin_report(df: DataFrame, columns: Sequence[str], edges: dict[str, list[float]],

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ class QuantileTable:
     group_cols: list[str]
     probs: list[float]
     rows: dict[tuple, tuple[int, list[float | None]]]
+    extras: dict[tuple, dict] = field(default_factory=dict)
 
     def value(self, group: tuple, prob_index: int) -> float | None:
         entry = self.rows.get(tuple(group))
@@ -66,11 +67,13 @@ def _clean_values(long_df: DataFrame, group_cols: Sequence[str], value_col: str)
 
 def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
-                    margin: float = 4.0) -> QuantileTable:
+                    margin: float = 4.0, extra_aggs: dict | None = None) -> QuantileTable:
     """Exact interpolated quantiles of ``value_col`` per group; null and NaN skipped.
 
     ``long_df`` holds one row per value, e.g. the ``unpivot`` of many columns with the
     column name as the group. Groups without values are absent from the result.
+    ``extra_aggs`` (name -> aggregate over the clean value column ``v``) ride along in
+    the first pass; their values land in ``extras``.
     """
     group_cols, probs = list(group_cols), [float(p) for p in probs]
     base = _clean_values(long_df, group_cols, value_col)
@@ -78,13 +81,19 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
     delta = margin / accuracy
     pending = None
     result: dict[tuple, tuple[int, list[float | None]]] = {}
+    extras: dict[tuple, dict] = {}
+    extra_aggs = dict(extra_aggs or {})
     while True:
         lo_p = [max(0.0, p - delta) for p in probs]
         hi_p = [min(1.0, p + delta) for p in probs]
         stats = base.groupBy(*group_cols).agg(
             F.count("v").alias("n"),
-            F.percentile_approx("v", lo_p + hi_p, accuracy).alias("br"))
+            F.percentile_approx("v", lo_p + hi_p, accuracy).alias("br"),
+            *[agg.alias(f"__x_{name}") for name, agg in extra_aggs.items()])
         stats_rows = stats.collect()
+        if pending is None:
+            extras = {tuple(r[g] for g in group_cols): {name: r[f"__x_{name}"] for name in extra_aggs}
+                      for r in stats_rows}
         if pending is not None:
             stats_rows = [r for r in stats_rows if tuple(r[g] for g in group_cols) in pending]
         if not stats_rows:
@@ -96,7 +105,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
                 raise RuntimeError(f"quantile bracket failed for group {key}")
             break
         pending, delta = failed, min(1.0, delta * 16)
-    return QuantileTable(group_cols, probs, result)
+    return QuantileTable(group_cols, probs, result, extras)
 
 
 def _bracket_pass(spark, base: DataFrame, group_cols: list[str], probs: list[float],
