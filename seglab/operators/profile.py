@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from seglab.functions.columns import is_float_type, is_missing, is_numeric_type, nan_to_null
 from seglab.operators.quantiles import exact_quantiles, unpivot_numeric
+from seglab.session import spread
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -94,7 +95,7 @@ def describe(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.
     """
     columns = list(columns)
     spark = df.sparkSession
-    clean = df.select(*[nan_to_null(c, df.schema[c].dataType).cast("double").alias(c) for c in columns])
+    clean = spread(df.select(*[nan_to_null(c, df.schema[c].dataType).cast("double").alias(c) for c in columns]))
     qt = exact_quantiles(unpivot_numeric(clean, columns), ["column_name"], "value", probs,
                          extra_aggs={"mean": F.avg("v"), "std": F.stddev_samp("v"),
                                      "min": F.min("v"), "max": F.max("v")})
@@ -137,8 +138,15 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     very wide aggregation buffer. Text of a value is unique per value, so counts match.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
-    texts = df.select(*[(nan_to_null(f.name, f.dataType) if is_float_type(f.dataType) else F.col(f.name))
-                        .cast("string").alias(f.name) for f in fields])
+
+    def as_text(f):
+        if not is_float_type(f.dataType):
+            return F.col(f.name).cast("string")
+        x = nan_to_null(f.name, f.dataType)
+        # -0.0 equals 0.0 as a number, so both get the same text.
+        return F.when(x == 0.0, F.lit(0.0)).otherwise(x).cast("string")
+
+    texts = spread(df.select(*[as_text(f).alias(f.name) for f in fields]))
     long = texts.unpivot([], [f.name for f in fields], "column_name", "value").where(F.col("value").isNotNull())
     if approx_rsd is not None:
         counted = long.groupBy("column_name").agg(F.approx_count_distinct("value", approx_rsd).alias("d"))
@@ -158,30 +166,41 @@ def _min_max(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
 
 
 def _bin_report(df: DataFrame, columns: Sequence[str], edges: dict[str, list[float]],
-                right_closed: bool) -> DataFrame:
+                 right_closed: bool) -> DataFrame:
+    """Counts per (column, bin) for the given edges, empty bins included.
+
+    The columns are unpivoted once and joined to a small broadcast table of edges. A bin
+    is first estimated by arithmetic, then moved by at most one step so that it agrees
+    with the comparisons against the exact reported edges. One small expression serves
+    every column.
+    """
     spark = df.sparkSession
-    nb = {c: len(e) - 1 for c, e in edges.items()}
-    exprs = []
-    for c in columns:
-        if c not in edges:
-            continue
-        e = edges[c]
-        v = nan_to_null(c, df.schema[c].dataType).cast("double")
-        inner = [(v > F.lit(x)) if right_closed else (v >= F.lit(x)) for x in e[1:-1]]
-        idx = F.lit(1) + sum((b.cast("int") for b in inner), F.lit(0))
-        if right_closed:
-            inside = (v > F.lit(e[0])) & (v <= F.lit(e[-1]))
-        else:
-            inside = (v >= F.lit(e[0])) & (v <= F.lit(e[-1]))
-        exprs.append(F.when(inside, idx).alias(c))
     used = [c for c in columns if c in edges]
+    schema = "column_name string, bin int, lower double, upper double, count bigint"
     if not used:
-        schema = "column_name string, bin int, lower double, upper double, count bigint"
         return spark.createDataFrame([], schema)
-    binned = df.select(*exprs).unpivot([], used, "column_name", "bin")
-    counts = binned.where(F.col("bin").isNotNull()).groupBy("column_name", "bin").count()
+    clean = spread(df.select(*[nan_to_null(c, df.schema[c].dataType).cast("double").alias(c) for c in used]))
+    long = clean.unpivot([], used, "column_name", "v").where(F.col("v").isNotNull())
+    params = F.broadcast(spark.createDataFrame(
+        [(c, [float(x) for x in edges[c]], len(edges[c]) - 1) for c in used],
+        "column_name string, e array<double>, nb int"))
+    j = long.join(params, "column_name")
+    e0, en, nb, v = F.col("e")[0], F.element_at("e", -1), F.col("nb"), F.col("v")
+    pos = (v - e0) / (en - e0) * nb
+    guess = F.least(F.greatest((F.ceil(pos) if right_closed else F.floor(pos) + 1).cast("int"), F.lit(1)), nb)
+    lower_edge = F.element_at("e", guess)          # e_(guess-1)
+    upper_edge = F.element_at("e", guess + 1)      # e_guess
+    if right_closed:
+        fixed = (F.when((v <= lower_edge) & (guess > 1), guess - 1)
+                 .when((v > upper_edge) & (guess < nb), guess + 1).otherwise(guess))
+        inside = (v > e0) & (v <= en)
+    else:
+        fixed = (F.when((v < lower_edge) & (guess > 1), guess - 1)
+                 .when((v >= upper_edge) & (guess < nb), guess + 1).otherwise(guess))
+        inside = (v >= e0) & (v <= en)
+    counts = j.where(inside).groupBy("column_name", fixed.alias("bin")).count()
     grid = spark.createDataFrame(
-        [(c, i, float(edges[c][i - 1]), float(edges[c][i])) for c in used for i in range(1, nb[c] + 1)],
+        [(c, i, float(edges[c][i - 1]), float(edges[c][i])) for c in used for i in range(1, len(edges[c]))],
         "column_name string, bin int, lower double, upper double")
     return (F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
             .select("column_name", F.col("bin").cast("int"), "lower", "upper",

@@ -20,7 +20,6 @@ from seglab.operators.quantiles import approx_quantiles, unpivot_numeric
 from seglab.operators.features import fit_standard
 from seglab.operators.relational import in_day_range, latest_per_key, lookup_star_join, transposed_head
 from seglab.operators.split import exact_split, sample_exact
-from seglab.session import spread
 from seglab.sources.files import cached_extract, read_table
 
 PARCELS = "parcels"
@@ -81,10 +80,6 @@ def parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PARCELS)
 
 
-def parcels_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcel table spread over the cores, for heavy whole-table profiling."""
-    return spread(parcels(spark, data_dir))
-
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALES)
@@ -222,7 +217,7 @@ def sparse_column_report(spark: SparkSession, data_dir: str, col_pct: float = 75
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_info(parcels_spread(spark, data_dir))
+    return profile.table_info(parcels(spark, data_dir))
 
 
 def numeric_parcel_columns(df: DataFrame) -> list[str]:
@@ -231,13 +226,13 @@ def numeric_parcel_columns(df: DataFrame) -> list[str]:
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of every numeric parcel column."""
-    p = parcels_spread(spark, data_dir)
+    p = parcels(spark, data_dir)
     return profile.describe(p, numeric_parcel_columns(p))
 
 
 def quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated q1 and q3 of the outlier columns, with the spread between them."""
-    p = parcels_spread(spark, data_dir)
+    p = parcels(spark, data_dir)
     fences = clean.tukey_fences(p, OUTLIER_COLUMNS)
     rows = [(c, *fences.values[c][:3]) for c in OUTLIER_COLUMNS if c in fences.values]
     df = spark.createDataFrame(rows, "column_name string, n bigint, q1 double, q3 double")
@@ -245,7 +240,7 @@ def quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_cell_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.null_cell_rate(parcels_spread(spark, data_dir))
+    return profile.null_cell_rate(parcels(spark, data_dir))
 
 
 def landuse_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,18 +252,18 @@ def landuse_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = profile.distinct_counts(parcels_spread(spark, data_dir))
+    out = profile.distinct_counts(parcels(spark, data_dir))
     return out.select("column_name", F.col("d").cast("bigint").alias("distinct_count"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts of every parcel column (within about 3 rsd)."""
-    out = profile.distinct_counts(parcels_spread(spark, data_dir), approx_rsd=rsd)
+    out = profile.distinct_counts(parcels(spark, data_dir), approx_rsd=rsd)
     return out.select("column_name", F.col("d").cast("double").alias("approx_distinct"))
 
 
 def histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    p = parcels_spread(spark, data_dir)
+    p = parcels(spark, data_dir)
     return profile.histogram(p, numeric_parcel_columns(p), bins)
 
 
@@ -276,12 +271,12 @@ def histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
 
 def prune_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole parcel table without sparse columns, then without sparse rows."""
-    return clean.prune_missing(parcels_spread(spark, data_dir), 0.5, 0.75).df
+    return clean.prune_missing(parcels(spark, data_dir), 0.5, 0.75).df
 
 
 def parcel_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey distances (positive on both sides) of the eleven columns for every parcel."""
-    p = parcels_spread(spark, data_dir)
+    p = parcels(spark, data_dir)
     scored, names = clean.outlier_scores(p, OUTLIER_COLUMNS, 1.5, signed=False)
     return scored.select("id", *names)
 
@@ -315,7 +310,7 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_screen(spark: SparkSession, data_dir: str, k: float = 1.5,
                           accuracy: int = 10000) -> DataFrame:
     """Fences from one-pass approximate quartiles, with exact counts beyond them."""
-    p = parcels_spread(spark, data_dir)
+    p = parcels(spark, data_dir)
     long = unpivot_numeric(p, OUTLIER_COLUMNS)
     q = approx_quantiles(long, ["column_name"], "value", [0.25, 0.75], accuracy)
     q = q.select("column_name", "n", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
@@ -332,7 +327,7 @@ def approx_outlier_screen(spark: SparkSession, data_dir: str, k: float = 1.5,
 
 
 def approx_parcel_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    long = unpivot_numeric(parcels_spread(spark, data_dir), OUTLIER_COLUMNS)
+    long = unpivot_numeric(parcels(spark, data_dir), OUTLIER_COLUMNS)
     q = approx_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], accuracy)
     return q.select("column_name", F.col("n").cast("bigint"), F.col("q0").alias("q1"),
                     F.col("q1").alias("q2"), F.col("q2").alias("q3"))
@@ -341,7 +336,7 @@ def approx_parcel_quartiles(spark: SparkSession, data_dir: str, accuracy: int =
 def zip_outlier_rates(spark: SparkSession, data_dir: str, column: str = "taxvaluedollarcnt",
                       k: float = 1.5) -> DataFrame:
     """Share of each zip code's valued parcels above the table-wide upper fence."""
-    p = parcels_spread(spark, data_dir)
+    p = parcels(spark, data_dir)
     fences = clean.tukey_fences(p, [column], k)
     upper = fences.values[column][4] if column in fences.values else None
     v = nan_to_null(column)
@@ -514,3 +509,16 @@ def sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments(spark, data_dir).assignments
+
+
+def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre table of the parcel segments, one column per standardized feature."""
+    return segments(spark, data_dir).centre_table(spark)
+
+
+def code_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every value of the parcel code and text columns, as text."""
+    p = parcels(spark, data_dir)
+    cols = [t[1] for t in LOOKUPS] + ["fips", "propertycountylandusecode", "hashottuborspa",
+                                      "taxdelinquencyflag"]
+    return profile.value_counts_many(p, cols)

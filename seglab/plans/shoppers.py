@@ -88,8 +88,10 @@ def modeling_prep(spark: SparkSession, data_dir: str, seed: int = SEED) -> Repor
     features = [c for c in ["age", "annual_income", "Male"] if c in split.columns]
     scaler = fit_min_max(split.where(F.col("split") == "train"), features)
     out = split.select(KEY, "split", *[scaler.column(c).alias(c) for c in features], "spending_score")
-    side["train_features"] = out.where(F.col("split") == "train").drop("spending_score")
-    side["train_target"] = out.where(F.col("split") == "train").select(KEY, "spending_score")
+    for part in ("train", "validate", "test"):
+        rows = out.where(F.col("split") == part)
+        side[f"{part}_features"] = rows.drop("spending_score")
+        side[f"{part}_target"] = rows.select(KEY, "spending_score")
     return Report(out, side)
 
 
@@ -205,3 +207,18 @@ def scaling_comparison_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_scoring(spark, data_dir).result
+
+
+def histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Ten-bin, left-closed histograms of age, income and spending score."""
+    return profile.histogram(shopper_extract(spark, data_dir), MEASURES, bins)
+
+
+def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, std, min, exact quartiles and max of the shopper measures."""
+    return profile.describe(shopper_extract(spark, data_dir), MEASURES)
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every value of every shopper data column, as text."""
+    return profile.value_counts_many(shopper_extract(spark, data_dir), DATA_COLUMNS)

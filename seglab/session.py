@@ -30,12 +30,13 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+
 def spread(df):
-    """Spread a table over the cluster's cores when its input arrived in too few splits.
+    """Spread rows over the cluster's cores when the input arrived in too few splits.
 
-    A large input already has at least as many splits as cores and is returned as it
-    is, so the round-robin shuffle only happens for small inputs (e.g. one Parquet row
-    group) whose heavy per-column work would otherwise run in a single task.
+    Used before work that multiplies rows (unpivoting many columns). A large input
+    already has at least as many splits as cores and is returned unchanged, so the
+    shuffle only happens for small inputs, e.g. a file of one Parquet row group.
     """
     parallelism = default_parallelism(df.sparkSession)
     if df.rdd.getNumPartitions() < parallelism:

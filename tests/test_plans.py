@@ -152,3 +152,39 @@ def test_kmeans_from_given_centres_is_lloyd(spark, small_dir):
     got = out.set_index("flower_id").loc[pdf.flower_id]
     assert np.array_equal(got.cluster.to_numpy(), lab)
     assert np.allclose(got[[f"centre_{m}" for m in flowers.MEASURES]].to_numpy(), c[lab])
+
+
+def rank_window(values, v):
+    s = np.sort(values)
+    return np.searchsorted(s, v, "left"), np.searchsorted(s, v, "right")
+
+
+def test_approx_queries_within_their_bounds(spark, small_dir):
+    pdf = pd.read_parquet(f"{small_dir}/parcels.parquet")
+    exact = {r["column_name"]: r["distinct_count"] for r in P.distinct_counts(spark, small_dir).collect()}
+    for r in P.approx_distinct_counts(spark, small_dir).collect():
+        assert abs(r["approx_distinct"] - exact[r["column_name"]]) <= 0.05 * exact[r["column_name"]]
+    for c in ["taxamount", "bathroomcnt"]:
+        s = pdf[c].astype(float)
+        assert exact[c] == s.dropna().nunique()
+    for r in P.approx_parcel_quartiles(spark, small_dir).collect():
+        vals = pdf[r["column_name"]].astype(float).dropna().to_numpy()
+        assert r["n"] == len(vals)
+        for j, q in enumerate([r["q1"], r["q2"], r["q3"]], start=1):
+            lo, hi = rank_window(vals, q)
+            target = j * len(vals) / 4
+            assert q in vals and lo - 0.001 * len(vals) - 1 <= target <= hi + 0.001 * len(vals) + 1
+    for r in P.approx_outlier_screen(spark, small_dir).collect():
+        vals = pdf[r["column_name"]].astype(float).dropna().to_numpy()
+        assert r["n_high"] == int((vals > r["upper"]).sum()) and r["n_low"] == int((vals < r["lower"]).sum())
+
+
+def test_approx_zip_medians_within_rank_bound(spark, small_dir):
+    ext = P.enriched_located_sales(spark, small_dir).select("regionidzip", "logerror").toPandas()
+    for r in P.approx_zip_error_medians(spark, small_dir).collect():
+        g = ext[ext.regionidzip.isna()] if r["regionidzip"] is None else ext[ext.regionidzip == r["regionidzip"]]
+        vals = g.logerror.to_numpy()
+        assert r["n"] == len(vals)
+        lo, hi = rank_window(vals, r["median_logerror"])
+        slack = max(1, 0.01 * len(vals))
+        assert lo - slack <= len(vals) / 2 <= hi + slack

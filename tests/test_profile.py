@@ -75,3 +75,22 @@ def test_group_moments_total_row(spark):
     assert rows[(None, True)]["n"] == 3 and rows[(None, False)]["n"] == 1
     assert rows[(None, False)]["std"] is None
     assert rows[("x", False)]["low3"] == pytest.approx(2.0 - 3 * 2 ** 0.5)
+
+
+def test_bins_agree_with_brute_force_on_edges(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    vals = list(rng.normal(0, 3, 400)) + [0.1 * i for i in range(-30, 31)]
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    a, b = min(vals), max(vals)
+    e = [a + i * (b - a) / 10 for i in range(11)]
+    e[-1] = b
+    want_left = [sum(1 for v in vals if (e[i] <= v < e[i + 1]) or (i == 9 and v == b)) for i in range(10)]
+    got = sorted(profile.histogram(df, ["x"]).collect(), key=lambda r: r["bin"])
+    assert [r["count"] for r in got] == want_left and [r["lower"] for r in got] == e[:-1]
+    r = b - a
+    e2 = [a + i * r / 10 for i in range(11)]
+    e2[0] = a - 0.001 * r
+    want_right = [sum(1 for v in vals if e2[i] < v <= e2[i + 1]) for i in range(10)]
+    got2 = sorted(profile.binned_counts(df, ["x"]).collect(), key=lambda r: r["bin"])
+    assert [r["count"] for r in got2] == want_right
