@@ -25,6 +25,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def small_sides(tables: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
+    """For each table, whether it provably holds at most ``max_rows`` rows (one job for all).
+
+    Each table contributes at most ``max_rows + 1`` rows to a single grouped count.
+    """
+    if not tables:
+        return []
+    parts = [t.select(F.lit(i).alias("__t")).limit(max_rows + 1) for i, t in enumerate(tables)]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {r["__t"]: r["count"] for r in union.groupBy("__t").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(tables))]
+
+
 def _is_broadcast(df: DataFrame) -> bool:
     return "ResolvedHint (strategy=broadcast)" in df._jdf.queryExecution().logical().toString()
 
@@ -38,10 +53,12 @@ def lookup_star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, st
     """
     out = fact
     added = []
+    unchecked = [i for i, (t, _, _) in enumerate(lookups) if not _is_broadcast(t)]
+    small = dict(zip(unchecked, small_sides([lookups[i][0] for i in unchecked], max_broadcast_rows)))
     for i, (table, code, desc) in enumerate(lookups):
         alias = f"__code{i}"
         dim = table.select(F.col(code).alias(alias), F.col(desc))
-        dim = F.broadcast(dim) if _is_broadcast(table) else broadcast_if_small(dim, max_broadcast_rows)
+        dim = F.broadcast(dim) if _is_broadcast(table) or small.get(i) else dim
         out = out.join(dim, out[code] == dim[alias], "left").drop(alias)
         added.append(desc)
     return out.select(*fact.columns, *added)

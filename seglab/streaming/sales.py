@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seglab.operators.relational import broadcast_if_small, in_day_range, latest_per_key, lookup_star_join
+from seglab.operators.relational import in_day_range, latest_per_key, lookup_star_join, small_sides
 from seglab.plans import parcels as P
 from seglab.streaming.versioned import VersionedTable
 
@@ -93,7 +93,9 @@ def stream_extract(spark: SparkSession, data_dir: str, source_dir: str, root: st
     latest_table = VersionedTable(spark, f"{root}/latest", LATEST_SCHEMA)
     schema = P.enriched_single_family_sales(spark, data_dir).schema
     extract_table = VersionedTable(spark, f"{root}/extract", schema)
-    dims = [(broadcast_if_small(t), code, desc) for t, code, desc in P.lookups(spark, data_dir)]
+    lk = P.lookups(spark, data_dir)
+    dims = [(F.broadcast(t) if ok else t, code, desc)
+            for (t, code, desc), ok in zip(lk, small_sides([t for t, _, _ in lk]))]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
