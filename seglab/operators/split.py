@@ -2,8 +2,8 @@
 
 Rows are ordered by a seeded 64-bit hash of their key (ties broken by the key). The
 hash's top bits form order-preserving buckets; one aggregate counts rows per
-(stratum, bucket), the driver locates the bucket holding each cut rank from those small
-counts, and only the rows of those few buckets are sorted to find the exact boundary
+(stratum, bucket), a running count over those counts locates the bucket holding each
+cut rank, and only the rows of those few buckets are sorted to find the exact boundary
 row. Every row is then labelled by comparing its (hash, key) with the boundaries, a
 map-only projection. No global sort and no single-task window is needed, and the split
 does not depend on partitioning.
@@ -30,69 +30,53 @@ def seeded_hash(seed: int, key_cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key_cols])
 
 
-def _order_struct(key_cols: Sequence[str]) -> Column:
-    return F.struct(F.col("__h").alias("h"), *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
+def _stratum_match(left: DataFrame, right: DataFrame, strata: Sequence[str]):
+    cond = None
+    for st in strata:
+        c = left[st].eqNullSafe(right[f"__s_{st}"])
+        cond = c if cond is None else (cond & c)
+    return cond
 
 
-def rank_cuts(df: DataFrame, key_cols: Sequence[str], seed: int, cut_ranks,
-              stratum_cols: Sequence[str] = ()) -> dict[tuple, list]:
-    """Boundary (hash, key...) rows at the given ranks per stratum.
+def boundary_rows(df: DataFrame, key_cols: Sequence[str], seed: int,
+                  stratum_cols: Sequence[str] = ()) -> DataFrame:
+    """Per stratum, the (hash, key) of the last 'test' row and of the last 'validate' row.
 
-    ``cut_ranks(n)`` returns ascending 1-based ranks for a stratum of n rows; the result
-    maps each stratum to a list of boundary structs (None for rank 0).
+    All of it runs in Spark: counts per (stratum, hash bucket), a running count over
+    the buckets of each stratum (at most 2^16 rows per stratum), the two cut ranks per
+    stratum from its size, and an exact sort of only the rows of the boundary buckets.
+    The result has at most two rows per stratum: (strata..., cut, h, k0, k1, ...).
     """
     strata = list(stratum_cols)
-    b = F.shiftright(F.col("__h"), 64 - BUCKET_BITS).alias("__b")
-    hashed = df.select(*strata, *key_cols, seeded_hash(seed, key_cols).alias("__h"))
-    counts = hashed.groupBy(*strata, b).count().collect()
-    per: dict[tuple, dict[int, int]] = {}
-    for r in counts:
-        per.setdefault(tuple(r[s] for s in strata), {})[r["__b"]] = r["count"]
-    wanted = []
-    targets: dict[tuple, list] = {}
-    for stratum, buckets in per.items():
-        n = sum(buckets.values())
-        ranks = cut_ranks(n)
-        targets[stratum] = [None] * len(ranks)
-        ordered = sorted(buckets.items())
-        for j, rank in enumerate(ranks):
-            if rank <= 0:
-                continue
-            seen = 0
-            for bucket, cnt in ordered:
-                if seen + cnt >= rank:
-                    wanted.append((stratum, bucket, rank - seen, j))
-                    break
-                seen += cnt
-    if not wanted:
-        return targets
-    cond = None
-    for stratum, bucket, _, _ in wanted:
-        c = F.col("__b") == F.lit(bucket)
-        for s, v in zip(strata, stratum):
-            c = c & (F.col(s).eqNullSafe(F.lit(v)))
-        cond = c if cond is None else (cond | c)
-    inside = hashed.select("*", b).where(cond)
-    w = Window.partitionBy(*strata, "__b").orderBy("__h", *key_cols)
-    ranked = inside.withColumn("__r", F.row_number().over(w))
-    pick = None
-    for stratum, bucket, r_in, _ in wanted:
-        c = (F.col("__b") == F.lit(bucket)) & (F.col("__r") == F.lit(r_in))
-        for s, v in zip(strata, stratum):
-            c = c & (F.col(s).eqNullSafe(F.lit(v)))
-        pick = c if pick is None else (pick | c)
-    rows = ranked.where(pick).select(*strata, "__b", "__r", _order_struct(key_cols).alias("o")).collect()
-    found = {(tuple(r[s] for s in strata), r["__b"], r["__r"]): r["o"] for r in rows}
-    for stratum, bucket, r_in, j in wanted:
-        targets[stratum][j] = found[(stratum, bucket, r_in)]
-    return targets
-
-
-def _le(order: Column, bound, types) -> Column:
-    if bound is None:
-        return F.lit(False)
-    lit = F.struct(*[F.lit(v).cast(t).alias(f) for f, v, t in zip(bound.__fields__, bound, types)])
-    return order <= lit
+    bucket = F.shiftright(F.col("__h"), 64 - BUCKET_BITS)
+    hashed = df.select(*strata, *key_cols, seeded_hash(seed, key_cols).alias("__h")).withColumn("__b", bucket)
+    counts = hashed.groupBy(*strata, "__b").count()
+    w = Window.partitionBy(*strata).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wn = Window.partitionBy(*strata)
+    cum = (counts.withColumn("__cum", F.sum("count").over(w))
+           .withColumn("__n", F.sum("count").over(wn)))
+    test = F.expr("(__n + 4) div 5")
+    cuts = cum.select("*", F.explode(F.array(
+        F.struct(F.lit(0).alias("cut"), test.alias("rank")),
+        F.struct(F.lit(1).alias("cut"), (test + F.expr("(__n - (__n + 4) div 5 + 3) div 4")).alias("rank"))
+    )).alias("__c")).select(*strata, "__b", "count", "__cum", "__c.cut", "__c.rank")
+    located = cuts.where((F.col("rank") > 0) & (F.col("__cum") - F.col("count") < F.col("rank"))
+                         & (F.col("rank") <= F.col("__cum")))
+    located = located.select(*[F.col(st).alias(f"__s_{st}") for st in strata], F.col("__b").alias("__lb"),
+                             "cut", (F.col("rank") - (F.col("__cum") - F.col("count"))).alias("__r"))
+    located = F.broadcast(located)
+    cond = hashed["__b"] == located["__lb"]
+    if strata:
+        cond = cond & _stratum_match(hashed, located, strata)
+    inside = hashed.join(located.select("__lb", *[f"__s_{st}" for st in strata]).distinct(), cond, "left_semi")
+    ranked = inside.withColumn("__rn", F.row_number().over(
+        Window.partitionBy(*strata, "__b").orderBy("__h", *key_cols)))
+    cond2 = (ranked["__b"] == located["__lb"]) & (ranked["__rn"] == located["__r"])
+    if strata:
+        cond2 = cond2 & _stratum_match(ranked, located, strata)
+    picked = ranked.join(located, cond2)
+    return picked.select(*strata, "cut", F.col("__h").alias("h"),
+                         *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
 
 
 def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
@@ -101,29 +85,38 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
 
     The first ceil(0.2 n) rows in seeded-hash order are 'test', the next
     ceil(0.25 (n - test)) 'validate', the rest 'train'. The same seed and rows give the
-    same split on every run and partitioning. Keys must be unique.
+    same split on every run and partitioning. Keys must be unique. The boundaries (two
+    rows per stratum) are joined back by stratum, broadcast, and each row is labelled by
+    comparing its (hash, key) with them.
     """
     key_cols, strata = list(key_cols), list(stratum_cols)
-
-    def ranks(n):
-        _, validate, test = split_sizes(n)
-        return [test, test + validate]
-
-    cuts = rank_cuts(df, key_cols, seed, ranks, strata)
+    bounds = boundary_rows(df, key_cols, seed, strata)
+    kfields = [f"k{i}" for i in range(len(key_cols))]
+    bound_struct = F.struct(F.col("h"), *[F.col(k) for k in kfields])
+    per_stratum = bounds.groupBy(*strata).agg(
+        F.max(F.when(F.col("cut") == 0, bound_struct)).alias("__test_cut"),
+        F.max(F.when(F.col("cut") == 1, bound_struct)).alias("__val_cut"))
+    per_stratum = F.broadcast(per_stratum.select(*[F.col(st).alias(f"__s_{st}") for st in strata],
+                                                 "__test_cut", "__val_cut"))
     order = F.struct(seeded_hash(seed, key_cols).alias("h"),
                      *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
+    if strata:
+        joined = df.join(per_stratum, _stratum_match(df, per_stratum, strata), "left")
+    else:
+        row = per_stratum.first()
+        joined = df.withColumns({
+            "__test_cut": F.lit(None) if row is None or row["__test_cut"] is None else _lit_struct(row["__test_cut"], df, key_cols),
+            "__val_cut": F.lit(None) if row is None or row["__val_cut"] is None else _lit_struct(row["__val_cut"], df, key_cols)})
+    label = (F.when(F.col("__test_cut").isNotNull() & (order <= F.col("__test_cut")), F.lit("test"))
+             .when(F.col("__val_cut").isNotNull() & (order <= F.col("__val_cut")), F.lit("validate"))
+             .otherwise(F.lit("train")))
+    out = joined.withColumn(split_col, label)
+    return out.select(*df.columns, split_col)
+
+
+def _lit_struct(row, df: DataFrame, key_cols: Sequence[str]):
     types = ["bigint"] + [df.schema[k].dataType for k in key_cols]
-    label = None
-    for stratum, (test_cut, val_cut) in cuts.items():
-        in_stratum = F.lit(True)
-        for s, v in zip(strata, stratum):
-            in_stratum = in_stratum & F.col(s).eqNullSafe(F.lit(v))
-        e = (F.when(_le(order, test_cut, types), F.lit("test"))
-             .when(_le(order, val_cut, types), F.lit("validate")).otherwise(F.lit("train")))
-        label = (F.when(in_stratum, e) if label is None else label.when(in_stratum, e))
-    if label is None:
-        label = F.lit("train")
-    return df.withColumn(split_col, label)
+    return F.struct(*[F.lit(v).cast(t).alias(f) for f, v, t in zip(row.__fields__, row, types)])
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, key_cols: Sequence[str]) -> DataFrame:

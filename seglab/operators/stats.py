@@ -75,18 +75,31 @@ def linear_trends(df: DataFrame, features: Sequence[str], target: str) -> DataFr
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def average_ranks(df: DataFrame, value: str, partition: Sequence[str] = ()) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, partition: Sequence[str] = (),
+                  slices: int | None = None) -> DataFrame:
     """Average rank of each distinct value (ties share the mean rank), per partition.
 
-    The data is first reduced to (value, count); the running count then runs over
-    distinct values only. Returns (partition..., value, rank).
+    The data is first reduced to (value, count). The distinct values are then range
+    partitioned into ``slices`` ordered slices (boundaries from Spark's sampling, so the
+    slices are balanced); each slice gets its running counts locally, and a small table
+    of slice totals supplies the offsets. No task ever holds more than one slice, however
+    many distinct values a column has. Returns (partition..., value, rank).
     """
     part = list(partition)
+    spark = df.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(*part, value).count()
-    w = (Window.partitionBy(*part).orderBy(value)
+    ranged = counts.repartitionByRange(slices, *part, value).withColumn("__slice", F.spark_partition_id())
+    totals = ranged.groupBy(*part, "__slice").agg(F.sum("count").alias("__tot"))
+    before = (Window.partitionBy(*part).orderBy("__slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(before), F.lit(0))).drop("__tot")
+    w = (Window.partitionBy(*part, "__slice").orderBy(value)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = counts.withColumn("__cum", F.sum("count").over(w))
-    return cum.select(*part, value, (F.col("__cum") - (F.col("count") - 1) / 2.0).alias("rank"))
+    local = ranged.withColumn("__cum", F.sum("count").over(w))
+    joined = local.join(F.broadcast(offsets), [*part, "__slice"])
+    rank = F.col("__off") + F.col("__cum") - (F.col("count") - 1) / 2.0
+    return joined.select(*part, value, rank.alias("rank"))
 
 
 def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], alpha: float = 0.05) -> DataFrame:

@@ -87,3 +87,14 @@ def test_kernel_density_matches_brute_force(spark):
     assert [r["density"] for r in got] == pytest.approx(dens, rel=1e-9)
     at3 = np.mean(np.exp(-0.5 * ((3 - x) / h) ** 2) / (h * math.sqrt(2 * math.pi)))
     assert at3 == pytest.approx(0.195149, abs=1e-6)
+
+
+def test_average_ranks_match_pandas_across_slices(spark):
+    import pandas as pd
+    rng = np.random.default_rng(9)
+    vals = rng.integers(0, 300, 3000).astype(float)
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    got = {r["x"]: r["rank"] for r in stats.average_ranks(df, "x", slices=7).collect()}
+    want = pd.Series(vals).rank(method="average")
+    for v, r in zip(vals, want):
+        assert got[v] == pytest.approx(r)
