@@ -114,3 +114,13 @@ def student_t_p(t: Column, df: Column) -> Column:
         F.lit("regularizedBeta"),
         x.cast("double"), (df / 2.0).cast("double"), F.lit(0.5).cast("double"),
     ).cast("double")
+
+
+def inverse_log(col: Column, base: float = 10.0) -> Column:
+    """base ** col: turns a log error back into a ratio."""
+    return F.pow(F.lit(float(base)), col)
+
+
+def row_sum(columns: Sequence[Column]) -> Column:
+    """Sum across a row, skipping nulls (a bare + would give null)."""
+    return sum((F.coalesce(c, F.lit(0)) for c in columns), F.lit(0))

@@ -29,6 +29,27 @@ def non_missing_counts(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict
     return row["__n"], {f.name: row[f"c{i}"] for i, f in enumerate(fields)}
 
 
+def drop_sparse_columns(df: DataFrame, prop: float = 0.5, keys: Sequence[str] = ()) -> DataFrame:
+    """Keep columns with at least round(prop * rows) non-missing cells (halves to even)."""
+    data_cols = [c for c in df.columns if c not in set(keys)]
+    n, counts = non_missing_counts(df, data_cols)
+    t = round(prop * n)
+    return df.select(*[c for c in df.columns if c in set(keys) or counts[c] >= t])
+
+
+def drop_sparse_rows(df: DataFrame, prop: float = 0.75, keys: Sequence[str] = ()) -> DataFrame:
+    """Keep rows with at least round(prop * C) non-missing cells among the C data columns."""
+    data_cols = [c for c in df.columns if c not in set(keys)]
+    t = round(prop * len(data_cols))
+    present = F.lit(len(data_cols)) - missing_count_expr(df, data_cols)
+    return df.where(present >= F.lit(t))
+
+
+def fill_constants(df: DataFrame, values: dict) -> DataFrame:
+    """Fill missing cells (null, and NaN in floating-point columns) per column."""
+    return df.fillna(values)
+
+
 @dataclass
 class PruneResult:
     df: DataFrame

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from seglab.functions.columns import cut_right_closed
 
 DEFAULT_MAX_LEVELS = 1000
 
@@ -84,3 +87,45 @@ def one_hot_encode(df: DataFrame, columns: Sequence[str], drop_first: bool = Tru
         out = out.drop(c)
         added += list(names)
     return out, added
+
+
+def cast_discrete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mark numeric codes as categories: cast to text, whole-number doubles via bigint.
+
+    A double code 6037.0 becomes '6037', not '6037.0'; a fractional value keeps its
+    decimals; null stays null.
+    """
+    out = {}
+    for c in columns:
+        x = F.col(c)
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            whole = x.isNotNull() & ~F.isnan(x) & (x == F.floor(x))
+            out[c] = F.when(whole, x.try_cast("bigint").cast("string")).otherwise(x.cast("string"))
+        else:
+            out[c] = x.cast("string")
+    return df.withColumns(out)
+
+
+def features_and_target(df: DataFrame, target: str, keys: Sequence[str] = (),
+                        exclude: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split a table into (keys + features) and (keys + target).
+
+    ``exclude`` names columns derived from the target that must not stay among the
+    features.
+    """
+    drop = {target, *exclude}
+    features = df.select(*[c for c in df.columns if c not in drop])
+    return features, df.select(*keys, target)
+
+
+def sigma_bands(df: DataFrame, column: str, lo: float, hi: float, labels: Sequence[str],
+                out_col: str) -> DataFrame:
+    """Three right-closed bands on edges lo, mean - sd, mean + sd, hi (sample sd).
+
+    The mean and deviation are learned in one small aggregate; outside lo..hi is null.
+    """
+    row = df.agg(F.avg(column).alias("m"), F.stddev_samp(column).alias("s")).first()
+    if row["m"] is None or row["s"] is None:
+        return df.withColumn(out_col, F.lit(None).cast("string"))
+    m, s = row["m"], row["s"]
+    return df.withColumn(out_col, cut_right_closed(F.col(column), [lo, m - s, m + s, hi], list(labels)))

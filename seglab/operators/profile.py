@@ -25,6 +25,50 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if is_numeric_type(f.dataType) and f.name not in skip]
 
 
+def columns_of_type(df: DataFrame, kind: str = "numeric", exclude: Sequence[str] = (),
+                    suffix: str | None = None) -> list[str]:
+    """Column names by kind: 'numeric', 'text', or any kind ending in ``suffix``."""
+    skip = set(exclude)
+    out = []
+    for f in df.schema.fields:
+        if f.name in skip or (suffix is not None and not f.name.endswith(suffix)):
+            continue
+        if kind == "numeric" and not is_numeric_type(f.dataType):
+            continue
+        if kind == "text" and not isinstance(f.dataType, T.StringType):
+            continue
+        out.append(f.name)
+    return out
+
+
+def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """First ``n`` rows under an explicit order (a top-n, no full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def profile_report(df: DataFrame, keys: Sequence[str] = (), with_value_counts: bool = True,
+                   bins: int = 10) -> dict[str, DataFrame]:
+    """The whole profile of a table as named reports (keys are not data columns).
+
+    head, table info, numeric summary, missing values per column and per row, and
+    optionally value counts and right-closed binned counts. Each report is a lazy
+    DataFrame; the numeric summary runs its quantile passes when requested.
+    """
+    data_cols = [c for c in df.columns if c not in set(keys)]
+    numeric = numeric_columns(df.select(*data_cols))
+    reports = {
+        "head": head_rows(df, list(keys) or data_cols[:1], 5),
+        "table_info": table_info(df.select(*data_cols)),
+        "column_nulls": nulls_by_column(df, data_cols),
+        "row_nulls": nulls_by_row(df, data_cols),
+    }
+    if with_value_counts:
+        reports["value_counts"] = value_counts_many(df, data_cols)
+        reports["binned_counts"] = binned_counts(df, numeric, bins)
+    reports["numeric_summary"] = describe(df, numeric)
+    return reports
+
+
 def table_info(df: DataFrame) -> DataFrame:
     """One row per column: name, position, type, non-missing count, row and column counts."""
     fields = df.schema.fields

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seglab.functions.columns import (cut_right_closed, fixed_width_parts, interval_label,
-                                      nan_to_null, recode)
+                                      inverse_log, nan_to_null, recode)
 from seglab.operators import clean, cluster, profile, stats
 from seglab.operators.quantiles import approx_quantiles, unpivot_numeric
-from seglab.operators.features import fit_standard
+from seglab.operators.features import fit_standard, sigma_bands
 from seglab.operators.relational import in_day_range, latest_per_key, lookup_star_join, transposed_head
 from seglab.operators.split import exact_split, sample_exact
 from seglab.sources.files import cached_extract, read_table
@@ -157,16 +157,10 @@ def _clean(ext: DataFrame, seed: int) -> DataFrame:
     state, county, tract, block = fixed_width_parts(F.col("censustractandblock"), CENSUS_WIDTHS)
     d = d.withColumns({"state": state, "county": county, "tract": tract, "block": block})
     d = d.persist()
-    row = d.agg(F.avg("logerror").alias("m"), F.stddev_samp("logerror").alias("s")).first()
-    m, s = row["m"], row["s"]
-    if m is None or s is None:
-        band = F.lit(None).cast("string")
-    else:
-        band = cut_right_closed(F.col("logerror"), [-6.0, m - s, m + s, 10.0], ERROR_BANDS)
-    d = d.withColumn("logerror_bin", band)
+    d = sigma_bands(d, "logerror", -6.0, 10.0, ERROR_BANDS, "logerror_bin")
     d = clean.drop_by_missing_pct(d, 75.0)
     d = clean.drop_incomplete_rows(d)
-    d = d.withColumn("error", F.pow(F.lit(10.0), F.col("logerror")))
+    d = d.withColumn("error", inverse_log(F.col("logerror")))
     return exact_split(d, ["id"], seed)
 
 

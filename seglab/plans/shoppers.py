@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seglab.functions.columns import cut_right_closed
 from seglab.operators import clean, cluster, profile, stats
-from seglab.operators.features import fit_min_max
+from seglab.operators.features import features_and_target, fit_min_max
 from seglab.operators.relational import transposed_head
 from seglab.operators.split import exact_split
 from seglab.plans.parcels import Report
@@ -47,16 +47,8 @@ def gender_level() -> F.Column:
 def profile_report(spark: SparkSession, data_dir: str) -> Report:
     """Missing values per data column; side reports for an analyst."""
     df = shopper_extract(spark, data_dir)
-    numeric = [c for c in profile.numeric_columns(df, exclude=[KEY])]
-    side = {
-        "table_info": profile.table_info(df.select(*DATA_COLUMNS)),
-        "numeric_summary": profile.describe(df, numeric),
-        "row_nulls": profile.nulls_by_row(df, DATA_COLUMNS),
-        "value_counts": profile.value_counts_many(df, DATA_COLUMNS),
-        "binned_counts": profile.binned_counts(df, numeric),
-        "preview": df.orderBy(KEY).limit(5),
-    }
-    return Report(profile.nulls_by_column(df, DATA_COLUMNS), side)
+    side = profile.profile_report(df, keys=[KEY])
+    return Report(side.pop("column_nulls"), side)
 
 
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +81,8 @@ def modeling_prep(spark: SparkSession, data_dir: str, seed: int = SEED) -> Repor
     scaler = fit_min_max(split.where(F.col("split") == "train"), features)
     out = split.select(KEY, "split", *[scaler.column(c).alias(c) for c in features], "spending_score")
     for part in ("train", "validate", "test"):
-        rows = out.where(F.col("split") == part)
-        side[f"{part}_features"] = rows.drop("spending_score")
-        side[f"{part}_target"] = rows.select(KEY, "spending_score")
+        features, target = features_and_target(out.where(F.col("split") == part), "spending_score", [KEY])
+        side[f"{part}_features"], side[f"{part}_target"] = features, target
     return Report(out, side)
 
 
