@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seglab.functions.columns import (cut_right_closed, fixed_width_parts, interval_label,
                                       inverse_log, nan_to_null, recode)
@@ -127,6 +128,14 @@ def _enriched(spark: SparkSession, data_dir: str, keep) -> DataFrame:
     return lookup_star_join(joined, lookups(spark, data_dir))
 
 
+def enriched_schema(spark: SparkSession, data_dir: str) -> T.StructType:
+    """Schema of the wide extracts, from the input schemas alone (nothing is run)."""
+    sales_schema = sales(spark, data_dir).schema
+    return T.StructType(list(parcels(spark, data_dir).schema.fields)
+                        + [sales_schema["logerror"], sales_schema["transactiondate"]]
+                        + [T.StructField(desc, T.StringType(), True) for _, _, desc in LOOKUPS])
+
+
 def enriched_single_family_sales(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
     """Single-family parcels with their latest 2017 sale per error value and descriptions.
 

@@ -91,7 +91,7 @@ def stream_extract(spark: SparkSession, data_dir: str, source_dir: str, root: st
     one row per (id, logerror).
     """
     latest_table = VersionedTable(spark, f"{root}/latest", LATEST_SCHEMA)
-    schema = P.enriched_single_family_sales(spark, data_dir).schema
+    schema = P.enriched_schema(spark, data_dir)
     extract_table = VersionedTable(spark, f"{root}/extract", schema)
     lk = P.lookups(spark, data_dir)
     dims = [(F.broadcast(t) if ok else t, code, desc)
