@@ -25,7 +25,7 @@ SALES_SCHEMA = T.StructType(LATEST_SCHEMA.fields + [T.StructField("recorded_at",
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Keyed merge: a new key is inserted; an existing key keeps the later date."""
-    incoming = latest_per_key(batch.select(*KEYS, "transactiondate"), KEYS, "transactiondate")
+    incoming = batch.select(*KEYS, "transactiondate")
     return latest_per_key(current.unionByName(incoming), KEYS, "transactiondate")
 
 
