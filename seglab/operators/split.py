@@ -64,7 +64,6 @@ def boundary_rows(df: DataFrame, key_cols: Sequence[str], seed: int,
                          & (F.col("rank") <= F.col("__cum")))
     located = located.select(*[F.col(st).alias(f"__s_{st}") for st in strata], F.col("__b").alias("__lb"),
                              "cut", (F.col("rank") - (F.col("__cum") - F.col("count"))).alias("__r"))
-    located = F.broadcast(located)
     cond = hashed["__b"] == located["__lb"]
     if strata:
         cond = cond & _stratum_match(hashed, located, strata)
@@ -86,8 +85,8 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
     The first ceil(0.2 n) rows in seeded-hash order are 'test', the next
     ceil(0.25 (n - test)) 'validate', the rest 'train'. The same seed and rows give the
     same split on every run and partitioning. Keys must be unique. The boundaries (two
-    rows per stratum) are joined back by stratum, broadcast, and each row is labelled by
-    comparing its (hash, key) with them.
+    rows per stratum) are joined back by stratum, and each row is labelled by comparing
+    its (hash, key) with them.
     """
     key_cols, strata = list(key_cols), list(stratum_cols)
     bounds = boundary_rows(df, key_cols, seed, strata)
@@ -96,8 +95,9 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
     per_stratum = bounds.groupBy(*strata).agg(
         F.max(F.when(F.col("cut") == 0, bound_struct)).alias("__test_cut"),
         F.max(F.when(F.col("cut") == 1, bound_struct)).alias("__val_cut"))
-    per_stratum = F.broadcast(per_stratum.select(*[F.col(st).alias(f"__s_{st}") for st in strata],
-                                                 "__test_cut", "__val_cut"))
+    # Two boundaries per stratum; adaptive execution broadcasts them when measured small.
+    per_stratum = per_stratum.select(*[F.col(st).alias(f"__s_{st}") for st in strata],
+                                     "__test_cut", "__val_cut")
     order = F.struct(seeded_hash(seed, key_cols).alias("h"),
                      *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
     if strata:

@@ -256,7 +256,7 @@ def kernel_densities(df: DataFrame, group_col: str, value: str, points: int = GR
     stats = stats.select("grp", "n", "group_mean", h.alias("h"), "lo_x", "hi_x").select(
         "*", (F.col("lo_x") - 3 * F.col("h")).alias("g0"), (F.col("hi_x") + 3 * F.col("h")).alias("g1"))
     stats = stats.withColumn("step", (F.col("g1") - F.col("g0")) / (points - 1))
-    stats = F.broadcast(stats)
+    # One row per group; adaptive execution broadcasts it once its measured size is small.
     joined = counts.join(stats, "grp")
     first = F.greatest(F.lit(0), F.ceil((F.col("x") - KERNEL_REACH * F.col("h") - F.col("g0")) / F.col("step")).cast("int"))
     last = F.least(F.lit(points - 1), F.floor((F.col("x") + KERNEL_REACH * F.col("h") - F.col("g0")) / F.col("step")).cast("int"))
