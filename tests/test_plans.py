@@ -188,3 +188,101 @@ def test_approx_zip_medians_within_rank_bound(spark, small_dir):
         lo, hi = rank_window(vals, r["median_logerror"])
         slack = max(1, 0.01 * len(vals))
         assert lo - slack <= len(vals) / 2 <= hi + slack
+
+
+def _betainc(a, b, x):
+    """Regularized incomplete beta by Lentz's continued fraction (independent check)."""
+    if x <= 0 or x >= 1:
+        return 0.0 if x <= 0 else 1.0
+    if x > (a + 1) / (a + b + 2):
+        return 1.0 - _betainc(b, a, 1 - x)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x)) / a
+    f, c, d = 1.0, 1.0, 0.0
+    for i in range(400):
+        m = i // 2
+        if i == 0:
+            num = 1.0
+        elif i % 2 == 0:
+            num = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        else:
+            num = -((a + m) * (a + b + m) * x) / ((a + 2 * m) * (a + 2 * m + 1))
+        d = 1.0 + num * d
+        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
+        c = 1.0 + num / (c if abs(c) > 1e-300 else 1e-300)
+        f *= c * d
+        if abs(1.0 - c * d) < 1e-15:
+            break
+    return front * (f - 1.0)
+
+
+def _t_p(t, df):
+    return _betainc(df / 2, 0.5, df / (df + t * t))
+
+
+def test_shopper_level_tests_match_brute_force(spark, small_dir):
+    got = {(r["category"], r["level_a"], r["level_b"]): r for r in
+           shoppers.level_tests(spark, small_dir).collect()}
+    pdf = pd.read_parquet(f"{small_dir}/mall_shoppers.parquet")
+    g = pdf.gender.str.strip().str.lower()
+    pdf["g"] = g.where(g.isin(["female", "male"]))
+    cats = {"gender": pdf.g,
+            "age_bin": pd.cut(pdf.age, [0, 33, 40, 80], labels=["(0, 33]", "(33, 40]", "(40, 80]"]).astype(object),
+            "income_bin": pd.cut(pdf.annual_income, [0, 40, 66, 140],
+                                 labels=["(0, 40]", "(40, 66]", "(66, 140]"]).astype(object)}
+    checked = 0
+    for cat, lv in cats.items():
+        levels = [x for x in ["female", "male", "(0, 33]", "(33, 40]", "(40, 80]", "(0, 40]", "(40, 66]", "(66, 140]"]
+                  if x in set(lv.dropna())]
+        for i, a in enumerate(levels):
+            for b in levels[i + 1:]:
+                xa = pdf.spending_score[lv == a].astype(float).to_numpy()
+                xb = pdf.spending_score[lv == b].astype(float).to_numpy()
+                r = got[(cat, a, b)]
+                assert (r["n_a"], r["n_b"]) == (len(xa), len(xb))
+                if len(xa) < 2 or len(xb) < 2:
+                    assert r["t"] is None
+                    continue
+                za, zb = np.abs(xa - np.median(xa)), np.abs(xb - np.median(xb))
+                n1, n2 = len(xa), len(xb)
+                sp = ((n1 - 1) * za.var(ddof=1) + (n2 - 1) * zb.var(ddof=1)) / (n1 + n2 - 2)
+                w = ((za.mean() - zb.mean()) / math.sqrt(sp * (1 / n1 + 1 / n2))) ** 2
+                assert r["levene_w"] == pytest.approx(w, rel=1e-9)
+                lp = _t_p(math.sqrt(w), n1 + n2 - 2)
+                assert r["levene_p"] == pytest.approx(lp, abs=1e-9)
+                if lp > 0.05:
+                    s2 = ((n1 - 1) * xa.var(ddof=1) + (n2 - 1) * xb.var(ddof=1)) / (n1 + n2 - 2)
+                    t, dof = (xa.mean() - xb.mean()) / math.sqrt(s2 * (1 / n1 + 1 / n2)), n1 + n2 - 2
+                else:
+                    u1, u2 = xa.var(ddof=1) / n1, xb.var(ddof=1) / n2
+                    t = (xa.mean() - xb.mean()) / math.sqrt(u1 + u2)
+                    dof = (u1 + u2) ** 2 / (u1 ** 2 / (n1 - 1) + u2 ** 2 / (n2 - 1))
+                assert r["t"] == pytest.approx(t, rel=1e-9) and r["df"] == pytest.approx(dof, rel=1e-9)
+                assert r["p"] == pytest.approx(_t_p(t, dof), abs=1e-9)
+                assert r["reject"] == (r["p"] <= 0.05)
+                checked += 1
+    assert checked >= 5
+
+
+def test_shopper_rank_correlations_match_brute_force(spark, small_dir):
+    pdf = pd.read_parquet(f"{small_dir}/mall_shoppers.parquet")
+    for r in shoppers.rank_correlations(spark, small_dir).collect():
+        both = pdf[[r["x"], r["y"]]].dropna().astype(float)
+        n = len(both)
+        rho = np.corrcoef(both[r["x"]].rank(), both[r["y"]].rank())[0, 1]
+        assert r["n"] == n and r["rho"] == pytest.approx(rho, rel=1e-9)
+        t = rho * math.sqrt((n - 2) / (1 - rho * rho))
+        assert r["p"] == pytest.approx(_t_p(t, n - 2), abs=1e-9)
+        slope, intercept = np.polyfit(both[r["x"]], both[r["y"]], 1)
+        assert r["slope"] == pytest.approx(slope, rel=1e-7) and r["intercept"] == pytest.approx(intercept, rel=1e-7)
+
+
+def test_condo_ttest_matches_brute_force(spark, small_dir):
+    cf = P.clean_features(spark, small_dir).select("logerror", "propertylandusedesc").toPandas()
+    r = P.condo_vs_all_ttest(spark, small_dir).first()
+    x = cf.logerror[cf.propertylandusedesc == "Condo Unit"].to_numpy()
+    mu = cf.logerror.mean()
+    assert r["n"] == len(x) and r["population_mean"] == pytest.approx(mu)
+    if len(x) >= 2 and x.var(ddof=1) > 0:
+        t = (x.mean() - mu) / math.sqrt(x.var(ddof=1) / len(x))
+        assert r["t"] == pytest.approx(t, rel=1e-9)
+        assert r["p"] == pytest.approx(_t_p(t, len(x) - 1), abs=1e-9)
