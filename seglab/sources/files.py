@@ -56,13 +56,14 @@ def cached_extract(spark: SparkSession, name: str, identity: Sequence[object],
     """Read the saved copy of an extract, or build it, save it and read it back.
 
     The copy lives in ``<root>/<name>-<digest>/<attempt>/`` where the digest covers
-    ``identity`` (source paths and the query), so two different queries never share a
-    copy. A copy counts only when complete (it has Spark's ``_SUCCESS`` marker); an
+    ``identity`` (source paths and the query) and the library version, so two different
+    queries, or two versions of one query, never share a copy. A copy counts only when complete (it has Spark's ``_SUCCESS`` marker); an
     incomplete or missing copy is rebuilt into a fresh attempt folder, so a crashed
     write is never read and nothing is deleted. Reading the copy back cuts the lineage.
     """
+    from seglab import __version__
     root = root or f"{shared_dir(spark)}/extracts"
-    base = f"{root}/{name}-{cache_key(name, *identity)}"
+    base = f"{root}/{name}-{cache_key(name, __version__, *identity)}"
     for attempt in list_dirs(spark, base):
         if is_complete(spark, attempt):
             return spark.read.parquet(attempt)

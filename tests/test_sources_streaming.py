@@ -27,8 +27,9 @@ def test_cached_extract_builds_once(spark):
 
 def test_cached_extract_ignores_incomplete_copy(spark):
     root = fresh_dir(spark, "cache-test")
+    from seglab import __version__
     from seglab.sources.files import cache_key
-    base = f"{root}/y-{cache_key('y', 'src')}"
+    base = f"{root}/y-{cache_key('y', __version__, 'src')}"
     # A folder without Spark's success marker stands for a crashed write.
     spark.range(0, 3).write.parquet(f"{base}/broken")
     jvm = spark.sparkContext._jvm
