@@ -286,3 +286,42 @@ def test_condo_ttest_matches_brute_force(spark, small_dir):
         t = (x.mean() - mu) / math.sqrt(x.var(ddof=1) / len(x))
         assert r["t"] == pytest.approx(t, rel=1e-9)
         assert r["p"] == pytest.approx(_t_p(t, len(x) - 1), abs=1e-9)
+
+
+def test_parcel_correlations_and_lines_match_numpy(spark, small_dir):
+    cf = P.clean_features(spark, small_dir).toPandas()
+    cols = P.CONTINUOUS + ["logerror"]
+    got = {(r["x"], r["y"]): r for r in P.correlations(spark, small_dir).collect()}
+    assert len(got) == len(cols) * (len(cols) - 1) // 2
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            r = got[(b, a)]
+            xa, xb = cf[a].astype(float), cf[b].astype(float)
+            if xa.std() == 0 or xb.std() == 0:
+                assert r["r"] is None
+            else:
+                assert r["r"] == pytest.approx(np.corrcoef(xa, xb)[0, 1], rel=1e-9, abs=1e-12)
+    for r in P.trend_lines(spark, small_dir).collect():
+        x = cf[r["feature"]].astype(float)
+        if x.std() == 0:
+            assert r["slope"] is None
+            continue
+        slope, intercept = np.polyfit(x, cf.logerror, 1)
+        assert r["slope"] == pytest.approx(slope, rel=1e-7) and r["intercept"] == pytest.approx(intercept, rel=1e-7)
+
+
+def test_parcel_densities_match_numpy(spark, small_dir):
+    cf = P.clean_features(spark, small_dir).select("fips", "logerror").toPandas()
+    got = P.group_densities(spark, small_dir).toPandas()
+    groups = {"all": cf.logerror.to_numpy(), **{k: g.logerror.to_numpy() for k, g in cf.groupby("fips")}}
+    for name, x in groups.items():
+        rows = got[got.grp == name].sort_values("point")
+        if len(x) < 2 or x.var(ddof=1) == 0:
+            assert rows.empty
+            continue
+        h = x.std(ddof=1) * len(x) ** -0.2
+        grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 200)
+        dens = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+        assert np.allclose(rows.x.to_numpy(), grid, rtol=1e-12)
+        assert np.allclose(rows.density.to_numpy(), dens, rtol=1e-9, atol=1e-300)
+        assert rows.group_mean.iloc[0] == pytest.approx(x.mean())
