@@ -75,15 +75,17 @@ def cached_extract(spark: SparkSession, name: str, identity: Sequence[object],
 def keyed_scan(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Check that the key columns are never null and never repeated; fail otherwise.
 
-    One aggregate finds a null or a repeated key with map-side combining, so the check
-    costs a single shuffle of (key, count) pairs.
+    One grouped count (combined map-side) finds either fault: null keys fall into one
+    group of their own, and a repeated key has a count above one. Only the first faulty
+    group is fetched.
     """
     key = list(key)
-    null_rows = df.where(F.exists(F.array(*[F.col(k).isNull() for k in key]), lambda x: x))
-    if null_rows.limit(1).count() > 0:
-        raise ValueError(f"key {key} has a null value")
-    repeated = df.groupBy(*key).count().where(F.col("count") > 1)
-    if repeated.limit(1).count() > 0:
+    any_null = F.exists(F.array(*[F.col(k).isNull() for k in key]), lambda x: x)
+    bad = df.groupBy(*key).count().where((F.col("count") > 1) | any_null).limit(1).collect()
+    if bad:
+        row = bad[0]
+        if any(row[k] is None for k in key):
+            raise ValueError(f"key {key} has a null value")
         raise ValueError(f"key {key} has a repeated value")
     return df
 

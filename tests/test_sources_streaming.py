@@ -70,6 +70,7 @@ def test_jdbc_partitioned_read_keeps_every_row(spark):
     df = spark.range(-5, 203).withColumn("s", F.concat(F.lit("é "), F.col("id").cast("string")))
     write_jdbc(df, url, "T", props)
     back = read_jdbc_partitioned(spark, url, "T", "id", 7, props)
+    assert read_jdbc_partitioned(spark, url, "T", "id", properties=props, keys_per_slice=20).rdd.getNumPartitions() == 11
     assert back.rdd.getNumPartitions() == 7
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
