@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seglab.functions.columns import nan_to_null, student_t_p
-from seglab.operators.quantiles import exact_quantiles
+from seglab.operators.quantiles import BROADCAST_GROUP_LIMIT, exact_quantiles
 
 GRID_POINTS = 200
 KERNEL_REACH = 40.0
@@ -163,22 +163,23 @@ def levels_long(df: DataFrame, categories: dict[str, Column], measures: Sequence
             .where(F.col("level").isNotNull() & F.col("value").isNotNull()))
 
 
-def pairwise_group_tests(long: DataFrame, alpha: float = 0.05, max_levels: int = 1000) -> DataFrame:
+def pairwise_group_tests(long: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Levene (median-centred) then pooled or Welch t for every pair of levels a < b.
 
     Input is ``levels_long`` output. Pass 1 finds the exact median of every group;
     pass 2 collects n, mean and variance of the values and of their distances to the
-    group median. The pair table is the small moments table joined with itself.
+    group median. The pair table is the small moments table (one row per level)
+    joined with itself, so its size depends on the number of levels, never on rows.
     """
     spark = long.sparkSession
     gkeys = ["measure", "category", "sort_num", "sort_txt", "level"]
     meds = exact_quantiles(long, gkeys, "value", [0.5])
-    if any(len([k for k in meds.rows if k[:2] == g[:2]]) > max_levels for g in meds.rows):
-        raise ValueError(f"more than {max_levels} levels in a category")
     schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("category", T.StringType()),
                            T.StructField("sort_num", T.DoubleType()), T.StructField("sort_txt", T.StringType()),
                            T.StructField("level", T.StringType()), T.StructField("med", T.DoubleType())])
-    med_df = F.broadcast(spark.createDataFrame([k + (v[1][0],) for k, v in meds.rows.items()], schema))
+    med_df = spark.createDataFrame([k + (v[1][0],) for k, v in meds.rows.items()], schema)
+    if len(meds.rows) <= BROADCAST_GROUP_LIMIT:
+        med_df = F.broadcast(med_df)
     with_med = long.join(med_df, gkeys)
     z = F.abs(F.col("value") - F.col("med"))
     mom = with_med.groupBy(*gkeys).agg(
