@@ -14,6 +14,13 @@ as pandas and DuckDB's ``quantile_cont`` do) in two light passes:
 A bracket that misses its rank is widened and the pass repeated, up to the whole
 range, so the answer is always exact. Only one small row per group and probability
 reaches the driver.
+
+In a very large group even a narrow bracket holds many values (a thousandth of a
+billion rows is a million). Before ranking, such a bracket is narrowed with exact
+counts: its range is cut into equal-width buckets, one map-side combined aggregate
+counts the rows per bucket, and only the bucket(s) holding the wanted ranks are kept.
+A few rounds bring every bracket under ``NARROW_ABOVE`` rows, so the ranking window
+never holds more than that, however large the group.
 """
 
 from __future__ import annotations
@@ -28,6 +35,10 @@ from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10000
 BROADCAST_GROUP_LIMIT = 100_000
+# Brackets holding more rows than this are narrowed before their values are ranked.
+NARROW_ABOVE = 1_000_000
+NARROW_BUCKETS = 1024
+NARROW_ROUNDS = 16
 
 
 @dataclass
@@ -67,7 +78,8 @@ def _clean_values(long_df: DataFrame, group_cols: Sequence[str], value_col: str)
 
 def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
-                    margin: float = 4.0, extra_aggs: dict | None = None) -> QuantileTable:
+                    margin: float = 4.0, extra_aggs: dict | None = None,
+                    narrow_above: int = NARROW_ABOVE) -> QuantileTable:
     """Exact interpolated quantiles of ``value_col`` per group; null and NaN skipped.
 
     ``long_df`` holds one row per value, e.g. the ``unpivot`` of many columns with the
@@ -98,7 +110,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
             stats_rows = [r for r in stats_rows if tuple(r[g] for g in group_cols) in pending]
         if not stats_rows:
             break
-        found, failed = _bracket_pass(spark, base, group_cols, probs, stats_rows)
+        found, failed = _bracket_pass(spark, base, group_cols, probs, stats_rows, narrow_above)
         result.update(found)
         if not failed or delta >= 1.0:
             for key in failed:
@@ -108,8 +120,63 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
     return QuantileTable(group_cols, probs, result, extras)
 
 
+def _narrow(spark, base: DataFrame, group_cols: list[str], schema: T.StructType,
+            targets: list[tuple], limit: int) -> list[tuple]:
+    """Shrink brackets that may hold more than ``limit`` rows, keeping them exact.
+
+    A target is (group..., n, i, lo, hi, k0, k1, frac). Each round cuts [lo, hi] of every
+    wide target into equal-width buckets and counts rows below lo and per bucket, with
+    each bucket's smallest and largest value. The new bracket runs from the smallest
+    value of the bucket holding rank k0 to the largest of the bucket holding rank k1;
+    bucket numbers grow with the value, so no row outside those buckets lies inside it.
+    A bracket that misses its ranks is left as it is for the ranking pass to report.
+    """
+    g = len(group_cols)
+    n_i, i_i, lo_i, hi_i, k0_i, k1_i = g, g + 1, g + 2, g + 3, g + 4, g + 5
+    targets = [list(t) for t in targets]
+    inside = {tuple(t[:g]) + (t[i_i],): t[n_i] for t in targets}
+    for _ in range(NARROW_ROUNDS):
+        wide = [t for t in targets if inside[tuple(t[:g]) + (t[i_i],)] > limit and t[lo_i] < t[hi_i]]
+        if not wide:
+            break
+        wide_df = spark.createDataFrame([tuple(t) for t in wide], schema)
+        if len(wide) <= BROADCAST_GROUP_LIMIT:
+            wide_df = F.broadcast(wide_df)
+        v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+        bucket = F.when(v < lo, F.lit(-1)).otherwise(
+            F.least(F.floor((v - lo) / (hi - lo) * NARROW_BUCKETS), F.lit(NARROW_BUCKETS - 1))).cast("int")
+        counts = (base.join(wide_df, group_cols).where(v <= hi)
+                  .groupBy(*group_cols, "i", bucket.alias("b"))
+                  .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+                  .collect())
+        per_target: dict[tuple, list] = {}
+        for r in counts:
+            per_target.setdefault(tuple(r[c] for c in group_cols) + (r["i"],), []).append(r)
+        for t in wide:
+            key = tuple(t[:g]) + (t[i_i],)
+            rows = sorted(per_target.get(key, []), key=lambda r: r["b"])
+            cum = sum(r["c"] for r in rows if r["b"] < 0)
+            first, last, kept = None, None, 0
+            if cum < t[k0_i]:
+                for r in (r for r in rows if r["b"] >= 0):
+                    cum += r["c"]
+                    if first is None and cum >= t[k0_i]:
+                        first = r
+                    if first is not None:
+                        kept += r["c"]
+                    if cum >= t[k1_i]:
+                        last = r
+                        break
+            if first is None or last is None:
+                inside[key] = 0
+                continue
+            t[lo_i], t[hi_i] = float(first["vmin"]), float(last["vmax"])
+            inside[key] = kept
+    return [tuple(t) for t in targets]
+
+
 def _bracket_pass(spark, base: DataFrame, group_cols: list[str], probs: list[float],
-                  stats_rows) -> tuple[dict, set]:
+                  stats_rows, narrow_above: int = NARROW_ABOVE) -> tuple[dict, set]:
     m = len(probs)
     schema = T.StructType(
         [base.schema[g] for g in group_cols]
@@ -121,12 +188,14 @@ def _bracket_pass(spark, base: DataFrame, group_cols: list[str], probs: list[flo
     for r in stats_rows:
         n, br = r["n"], r["br"]
         for i, p in enumerate(probs):
-            pos = 1.0 + (n - 1) * p
-            k0 = int(math.floor(pos))
-            frac = pos - k0
+            # Zero-based position (n - 1) p, split as pandas and DuckDB do.
+            idx = (n - 1) * p
+            k0 = int(math.floor(idx)) + 1
+            frac = idx - math.floor(idx)
             k1 = k0 if frac == 0 else min(k0 + 1, n)
             targets.append(tuple(r[g] for g in group_cols)
                            + (n, i, float(br[i]), float(br[m + i]), k0, k1, frac))
+    targets = _narrow(spark, base, group_cols, schema, targets, narrow_above)
     target_df = spark.createDataFrame(targets, schema)
     if len(targets) <= BROADCAST_GROUP_LIMIT:
         target_df = F.broadcast(target_df)

@@ -53,3 +53,24 @@ def test_exact_quantiles_on_skewed_group(spark):
     qt = exact_quantiles(df, ["g"], "v", [0.5])
     for g in ["hot", "1", "49"]:
         assert qt.value((g,), 0) == pytest.approx(np.percentile(pdf[pdf.g == g].v, 50))
+
+
+@pytest.mark.parametrize("accuracy", [10000, 20])
+def test_narrowed_brackets_stay_exact(spark, accuracy):
+    # A tiny narrowing threshold makes every bracket go through bucket rounds first.
+    rng = np.random.default_rng(11)
+    groups = {
+        "spread": rng.lognormal(0, 3, 3000),
+        "ties": rng.integers(-5, 5, 2000).astype(float),
+        "one_value": np.full(500, 2.5),
+        "two_values": np.array([1.0] * 999 + [1e300]),
+        "negative": -rng.exponential(1e6, 1500),
+        "tiny_steps": 1.0 + rng.integers(0, 50, 1200) * np.finfo(float).eps,
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    qt = exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy, narrow_above=5)
+    for g, vals in groups.items():
+        for i, p in enumerate(probs):
+            assert qt.value((g,), i) == pytest.approx(np.quantile(vals, p), rel=1e-12), (g, p)
