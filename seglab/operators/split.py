@@ -3,8 +3,8 @@
 Rows are ordered by a seeded 64-bit hash of their key (ties broken by the key). The
 hash's top bits form order-preserving buckets; one aggregate counts rows per
 (stratum, bucket), a running count over those counts locates the bucket holding each
-cut rank, and only the rows of those few buckets are sorted to find the exact boundary
-row. Every row is then labelled by comparing its (hash, key) with the boundaries, a
+cut rank, a second level of finer buckets does the same inside it, and only the rows
+of the few boundary sub-buckets are sorted to find the exact boundary row. Every row is then labelled by comparing its (hash, key) with the boundaries, a
 map-only projection. No global sort and no single-task window is needed, and the split
 does not depend on partitioning.
 """
@@ -42,14 +42,18 @@ def boundary_rows(df: DataFrame, key_cols: Sequence[str], seed: int,
                   stratum_cols: Sequence[str] = ()) -> DataFrame:
     """Per stratum, the (hash, key) of the last 'test' row and of the last 'validate' row.
 
-    All of it runs in Spark: counts per (stratum, hash bucket), a running count over
-    the buckets of each stratum (at most 2^16 rows per stratum), the two cut ranks per
-    stratum from its size, and an exact sort of only the rows of the boundary buckets.
-    The result has at most two rows per stratum: (strata..., cut, h, k0, k1, ...).
+    All of it runs in Spark, on two order-preserving bucket levels of the hash: counts
+    per (stratum, top 16 bits) and a running count over them (at most 2^16 rows per
+    stratum) find the bucket holding each cut rank; counts per 32-bit prefix inside
+    only those buckets find the sub-bucket; only the rows of the boundary sub-buckets
+    (about n / 2^32 per stratum) are sorted to find the exact row. The result has at
+    most two rows per stratum: (strata..., cut, h, k0, k1, ...).
     """
     strata = list(stratum_cols)
     bucket = F.shiftright(F.col("__h"), 64 - BUCKET_BITS)
-    hashed = df.select(*strata, *key_cols, seeded_hash(seed, key_cols).alias("__h")).withColumn("__b", bucket)
+    sub_bucket = F.shiftright(F.col("__h"), 64 - 2 * BUCKET_BITS)
+    hashed = (df.select(*strata, *key_cols, seeded_hash(seed, key_cols).alias("__h"))
+              .withColumns({"__b": bucket, "__b2": sub_bucket}))
     counts = hashed.groupBy(*strata, "__b").count()
     w = Window.partitionBy(*strata).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wn = Window.partitionBy(*strata)
@@ -64,20 +68,40 @@ def boundary_rows(df: DataFrame, key_cols: Sequence[str], seed: int,
                          & (F.col("rank") <= F.col("__cum")))
     located = located.select(*[F.col(st).alias(f"__s_{st}") for st in strata], F.col("__b").alias("__lb"),
                              "cut", (F.col("rank") - (F.col("__cum") - F.col("count"))).alias("__r"))
-    cond = hashed["__b"] == located["__lb"]
+    # Second level: 32-bit prefixes inside the boundary buckets only.
+    inside = _rows_in(hashed, located, "__b", "__lb", strata)
+    counts2 = inside.groupBy(*strata, "__b", "__b2").count()
+    w2 = (Window.partitionBy(*strata, "__b").orderBy("__b2")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum2 = counts2.withColumn("__cum2", F.sum("count").over(w2))
+    cond = (cum2["__b"] == located["__lb"]) & (cum2["__cum2"] - cum2["count"] < located["__r"]) \
+        & (located["__r"] <= cum2["__cum2"])
     if strata:
-        cond = cond & _stratum_match(hashed, located, strata)
-    inside = hashed.join(located.select("__lb", *[f"__s_{st}" for st in strata]).distinct(), cond, "left_semi")
-    ranked = inside.withColumn("__rn", F.row_number().over(
-        Window.partitionBy(*strata, "__b").orderBy("__h", *key_cols)))
-    cond2 = (ranked["__b"] == located["__lb"]) & (ranked["__rn"] == located["__r"])
+        cond = cond & _stratum_match(cum2, located, strata)
+    located2 = cum2.join(located, cond).select(
+        *[f"__s_{st}" for st in strata], F.col("__b2").alias("__lb2"), "cut",
+        (F.col("__r") - (F.col("__cum2") - F.col("count"))).alias("__r2"))
+    inside2 = _rows_in(inside, located2, "__b2", "__lb2", strata)
+    ranked = inside2.withColumn("__rn", F.row_number().over(
+        Window.partitionBy(*strata, "__b2").orderBy("__h", *key_cols)))
+    cond2 = (ranked["__b2"] == located2["__lb2"]) & (ranked["__rn"] == located2["__r2"])
     if strata:
-        cond2 = cond2 & _stratum_match(ranked, located, strata)
-    picked = ranked.join(located, cond2)
+        cond2 = cond2 & _stratum_match(ranked, located2, strata)
+    picked = ranked.join(located2, cond2)
     return picked.select(*strata, "cut", F.col("__h").alias("h"),
                          *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
 
 
+def _rows_in(rows: DataFrame, located: DataFrame, bucket_col: str, located_col: str,
+             strata: Sequence[str]) -> DataFrame:
+    """Rows whose (stratum, bucket) is one of the located boundary buckets."""
+    wanted = located.select(located_col, *[f"__s_{st}" for st in strata]).distinct()
+    cond = rows[bucket_col] == wanted[located_col]
+    if strata:
+        cond = cond & _stratum_match(rows, wanted, strata)
+    return rows.join(wanted, cond, "left_semi")
+
+
 def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
                 stratum_cols: Sequence[str] = (), split_col: str = "split") -> DataFrame:
     """Add ``split`` ('train', 'validate', 'test') with exact sizes per stratum.

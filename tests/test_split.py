@@ -38,6 +38,18 @@ def test_stratified_split_sizes_per_class(spark):
     assert got[("b", "test")] == 44 and got[("b", "validate")] == 44
 
 
+def test_stratified_split_is_a_prefix_of_each_stratum_hash_order(spark):
+    df = spark.range(0, 2000).withColumn(
+        "cls", F.when(F.col("id") % 7 == 0, None).when(F.col("id") % 3 == 0, "a").otherwise("b"))
+    pdf = (exact_split(df, ["id"], 9, stratum_cols=["cls"])
+           .withColumn("h", F.xxhash64(F.lit(9), "id")).toPandas())
+    for _, part in pdf.groupby(pdf.cls.fillna("<null>")):
+        n = len(part)
+        train, validate, test = split_sizes(n)
+        part = part.sort_values(["h", "id"])
+        assert list(part.split) == ["test"] * test + ["validate"] * validate + ["train"] * train
+
+
 def test_tiny_inputs(spark):
     one = exact_split(spark.range(0, 1), ["id"], 1).collect()
     assert [r["split"] for r in one] == ["test"]
