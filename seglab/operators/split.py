@@ -3,8 +3,8 @@
 Rows are ordered by a seeded 64-bit hash of their key (ties broken by the key). The
 hash's top bits form order-preserving buckets; one aggregate counts rows per
 (stratum, bucket), a running count over those counts locates the bucket holding each
-cut rank, a second level of finer buckets does the same inside it, and only the rows
-of the few boundary sub-buckets are sorted to find the exact boundary row. Every row is then labelled by comparing its (hash, key) with the boundaries, a
+cut rank, and the rows of those few buckets are sorted within finer, 32-bit prefixes
+to find the exact boundary row. Every row is then labelled by comparing its (hash, key) with the boundaries, a
 map-only projection. No global sort and no single-task window is needed, and the split
 does not depend on partitioning.
 """
@@ -68,26 +68,26 @@ def boundary_rows(df: DataFrame, key_cols: Sequence[str], seed: int,
                          & (F.col("rank") <= F.col("__cum")))
     located = located.select(*[F.col(st).alias(f"__s_{st}") for st in strata], F.col("__b").alias("__lb"),
                              "cut", (F.col("rank") - (F.col("__cum") - F.col("count"))).alias("__r"))
-    # Second level: 32-bit prefixes inside the boundary buckets only.
+    # Second level: rows of the boundary buckets are ranked inside their 32-bit prefix
+    # (about n / 2^32 rows each); the prefix sizes, read from the same windowed rows (one
+    # shared exchange), give each prefix's offset in its bucket.
     inside = _rows_in(hashed, located, "__b", "__lb", strata)
-    counts2 = inside.groupBy(*strata, "__b", "__b2").count()
+    sub = Window.partitionBy(*strata, "__b", "__b2")
+    windowed = inside.withColumns({"__rn": F.row_number().over(sub.orderBy("__h", *key_cols)),
+                                   "__c2": F.count(F.lit(1)).over(sub)})
     w2 = (Window.partitionBy(*strata, "__b").orderBy("__b2")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum2 = counts2.withColumn("__cum2", F.sum("count").over(w2))
-    cond = (cum2["__b"] == located["__lb"]) & (cum2["__cum2"] - cum2["count"] < located["__r"]) \
-        & (located["__r"] <= cum2["__cum2"])
-    if strata:
-        cond = cond & _stratum_match(cum2, located, strata)
-    located2 = cum2.join(located, cond).select(
-        *[f"__s_{st}" for st in strata], F.col("__b2").alias("__lb2"), "cut",
-        (F.col("__r") - (F.col("__cum2") - F.col("count"))).alias("__r2"))
-    inside2 = _rows_in(inside, located2, "__b2", "__lb2", strata)
-    ranked = inside2.withColumn("__rn", F.row_number().over(
-        Window.partitionBy(*strata, "__b2").orderBy("__h", *key_cols)))
-    cond2 = (ranked["__b2"] == located2["__lb2"]) & (ranked["__rn"] == located2["__r2"])
+    offsets = (windowed.where(F.col("__rn") == 1)
+               .select(*[F.col(st).alias(f"__o_{st}") for st in strata], F.col("__b").alias("__ob"),
+                       F.col("__b2").alias("__ob2"), (F.sum("__c2").over(w2) - F.col("__c2")).alias("__off")))
+    ocond = (windowed["__b"] == offsets["__ob"]) & (windowed["__b2"] == offsets["__ob2"])
+    for st in strata:
+        ocond = ocond & windowed[st].eqNullSafe(offsets[f"__o_{st}"])
+    ranked = windowed.join(offsets, ocond).withColumn("__rb", F.col("__off") + F.col("__rn"))
+    cond2 = (ranked["__b"] == located["__lb"]) & (ranked["__rb"] == located["__r"])
     if strata:
-        cond2 = cond2 & _stratum_match(ranked, located2, strata)
-    picked = ranked.join(located2, cond2)
+        cond2 = cond2 & _stratum_match(ranked, located, strata)
+    picked = ranked.join(located, cond2)
     return picked.select(*strata, "cut", F.col("__h").alias("h"),
                          *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
 
