@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seglab.functions.columns import is_missing, nan_to_null
 from seglab.operators.profile import describe, missing_count_expr
@@ -96,10 +97,45 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
-def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key under an explicit order (Spark rows have no order)."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+def _sort_key(df: DataFrame, column: str, ascending: bool) -> Column:
+    """A struct whose natural (ascending) order is the wanted order of ``column``.
+
+    Ascending puts nulls first, as Spark's ``asc`` does; descending puts nulls last and
+    NaN before every number, as ``desc`` does. Descending values are reversed without
+    overflow: bitwise NOT for integers, days and microseconds, negation otherwise.
+    """
+    c, t = F.col(column), df.schema[column].dataType
+    if ascending:
+        return F.struct(c.isNotNull(), c)
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        rev = F.bitwise_not(c.cast("long"))
+    elif isinstance(t, T.BooleanType):
+        rev = F.bitwise_not(c.cast("int"))
+    elif isinstance(t, T.DateType):
+        rev = F.bitwise_not(F.unix_date(c).cast("long"))
+    elif isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+        rev = F.bitwise_not(F.unix_micros(c.cast("timestamp")))
+    elif isinstance(t, (T.FloatType, T.DoubleType)):
+        return F.struct(c.isNull(), ~F.isnan(c), -c)
+    elif isinstance(t, T.DecimalType):
+        rev = -c
+    else:
+        raise TypeError(f"descending order on {t.simpleString()} is not supported")
+    return F.struct(c.isNull(), rev)
+
+
+def dedupe_keep_first(df: DataFrame, keys: Sequence[str],
+                      order_by: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Keep the first row per key under ``order_by``, a list of (column, ascending).
+
+    One aggregate takes the smallest (sort key, row) struct per key. It is combined
+    map-side, so a key holding a third of the rows costs one small buffer per task
+    instead of a sort of all its rows in one task. Rows tied on the order are broken by
+    their values, so the result does not depend on partitioning.
+    """
+    sort = F.struct(*[_sort_key(df, c, asc).alias(f"k{i}") for i, (c, asc) in enumerate(order_by)])
+    best = F.min(F.struct(sort.alias("__sort"), F.struct(*df.columns).alias("__row")))
+    return df.groupBy(*keys).agg(best.alias("__best")).select("__best.__row.*")
 
 
 @dataclass

@@ -158,7 +158,7 @@ def enriched_located_sales(spark: SparkSession, data_dir: str, cache_root: str |
 # ---------------------------------------------------------------- cleaning and features
 
 def _clean(ext: DataFrame, seed: int) -> DataFrame:
-    d = clean.dedupe_keep_first(ext, ["id"], [F.col("transactiondate").desc(), F.col("logerror").asc()])
+    d = clean.dedupe_keep_first(ext, ["id"], [("transactiondate", False), ("logerror", True)])
     d = clean.drop_columns(d, CLEAN_DROP)
     d = d.withColumn("fips", recode(F.col("fips"), COUNTY_LABELS, DEFAULT_COUNTY))
     d = d.fillna({"heatingorsystemdesc": "None", "airconditioningdesc": "None"})
