@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from seglab.operators.relational import in_day_range, latest_per_key, lookup_star_join, small_sides
 from seglab.plans import parcels as P
+from seglab.session import fresh_dir
+from seglab.sources.files import read_partitioned, write_partitioned
 from seglab.streaming.versioned import VersionedTable
 
 KEYS = ["parcelid", "logerror"]
@@ -37,12 +39,26 @@ def upsert_batch(table: VersionedTable, batch: DataFrame, version: int) -> bool:
 
 
 def upsert_monthly(spark: SparkSession, sales: DataFrame, table_root: str) -> DataFrame:
-    """Merge sales month by month of ``recorded_at``, oldest first; return the stored table."""
+    """Merge sales month by month of ``recorded_at``, oldest first; return the stored table.
+
+    The sales are first written once into one folder per arrival month below the
+    shared folder, so each monthly batch reads only its own folder instead of scanning
+    every sale again. Sales without an arrival time form the last batch.
+    """
     table = VersionedTable(spark, table_root, LATEST_SCHEMA)
-    month = F.date_trunc("month", F.col("recorded_at"))
-    months = [r[0] for r in sales.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for i, m in enumerate(months, start=1):
-        upsert_batch(table, sales.where(month == F.lit(m)), i)
+    batches_dir = fresh_dir(spark, "sales_by_month")
+    month = F.date_format(F.date_trunc("month", F.col("recorded_at")), "yyyy-MM")
+    write_partitioned(sales.select(*KEYS, "transactiondate", month.alias("arrival_month")),
+                      batches_dir, "arrival_month")
+    schema = T.StructType(LATEST_SCHEMA.fields + [T.StructField("arrival_month", T.StringType())])
+    batches = read_partitioned(spark, batches_dir, schema)
+    found = [r[0] for r in batches.select("arrival_month").distinct().collect()]
+    months = sorted(m for m in found if m is not None)
+    selectors = [F.col("arrival_month") == F.lit(m) for m in months]
+    if None in found:
+        selectors.append(F.col("arrival_month").isNull())
+    for i, selector in enumerate(selectors, start=1):
+        upsert_batch(table, batches.where(selector), i)
     return table.read()
 
 

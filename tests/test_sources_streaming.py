@@ -102,6 +102,17 @@ def test_monthly_upsert_and_replay(spark):
     assert table.read().count() == 3
 
 
+def test_monthly_upsert_keeps_sales_without_arrival_time(spark):
+    root = fresh_dir(spark, "upsert-null-arrival")
+    late = spark.createDataFrame([(2, 0.3, dt.date(2019, 2, 2), None), (9, 0.5, dt.date(2016, 5, 5), None)],
+                                 S.SALES_SCHEMA)
+    out = S.upsert_monthly(spark, sales_rows(spark).unionByName(late), root)
+    want = dict(expected_latest())
+    want[(2, 0.3)] = dt.date(2019, 2, 2)
+    want[(9, 0.5)] = dt.date(2016, 5, 5)
+    assert {(r[0], r[1]): r[2] for r in out.collect()} == want
+
+
 def test_failed_commit_leaves_table_unchanged(spark):
     root = fresh_dir(spark, "versioned-test")
     table = VersionedTable(spark, root, S.LATEST_SCHEMA)
