@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seglab.llm import language, neardup, packing, private, toxicity
+from seglab.llm import archive, extraction, language, neardup, packing, private, search, toxicity
 from seglab.llm.common import id_remainder, read_table
 
 
@@ -50,3 +50,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document: 85 % of three-word shingles shared."""
     return neardup.near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as deduplicated web archives and list the records read back."""
+    pages = read_table(spark, folder, "pages")
+    records = archive.rewrite(pages.select(F.col("page_id").alias("record_id"), "url", F.col("html").alias("payload")))
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten highest inner products for every hundredth embedding, in steps of 1/1024."""
+    rows = read_table(spark, folder, "embeddings").where(search.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    return search.top_k(rows.select("vec_id", whole.alias("vector")), F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
