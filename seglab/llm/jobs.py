@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seglab.llm import archive, extraction, language, neardup, packing, private, search, toxicity
+from seglab.llm import (
+    archive,
+    decontamination,
+    extraction,
+    language,
+    lines,
+    neardup,
+    packing,
+    private,
+    search,
+    toxicity,
+)
 from seglab.llm.common import id_remainder, read_table
 
 
@@ -70,3 +81,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extraction.extract(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share of it found."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with passages cut that repeat earlier text."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -119,8 +119,8 @@ def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
                          "score": np.where(known, share, 0.0)})
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs``, replacing columns of those names.
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its probability to ``docs``, replacing columns of those ``names``.
 
     Texts that are null or hold no letter get ``und`` and a score of 0. Every row is kept.
     """
@@ -132,5 +132,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield score_texts(shared.value, texts)
 
     guessed = docs.withColumn("_guess", guess("text"))
-    return guessed.withColumns({"lang_pred": F.col("_guess.lang_pred"),
-                                "score": F.col("_guess.score")}).drop("_guess")
+    return guessed.withColumns({names[0]: F.col("_guess.lang_pred"), names[1]: F.col("_guess.score")}).drop("_guess")
