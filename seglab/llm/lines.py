@@ -9,7 +9,7 @@ by line, and runs that are long enough are deleted where they come later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seglab.llm.common import saved
@@ -19,6 +19,8 @@ BLANKS = " \n\r\t"
 #: A fingerprint spans the lines from its place until they hold this many characters, three
 #: at most. Fewer characters than the second number identify no passage.
 PRINT_CHARS, LEAST_CHARS = 40, 20
+#: Lines on either side of a match that are compared first.
+NEAR = 8
 NO_PRINT = 2**63 - 1
 
 
@@ -42,6 +44,26 @@ def _smaller_of(column: str, ahead: int) -> Column:
     return F.zip_with(column, moved, lambda a, b: F.when(b < a, b).otherwise(a))
 
 
+def _chars(run: Column) -> Column:
+    return F.aggregate(F.slice("sizes", run["first"] + 1, F.greatest(run["last"] - run["first"] + 1, F.lit(0))),
+                       F.lit(0), lambda total, size: total + size)
+
+
+def _with_equal_runs(laid: DataFrame) -> DataFrame:
+    """Add ``gaps``: runs [first, last] of ``hashes`` that equal ``source_hashes`` ``shift`` lines before.
+
+    They lie between the lines that differ; a run of none ends before it begins.
+    """
+    def same(i: Column) -> Column:
+        return F.get("hashes", i) == F.get("source_hashes", i - F.col("shift"))
+
+    breaks = F.filter(F.sequence(F.lit(-1), F.size("hashes")), lambda i: ~F.coalesce(same(i), F.lit(False)))
+    n = F.size("breaks") - 1
+    gaps = F.zip_with(F.slice("breaks", F.lit(1), n), F.slice("breaks", F.lit(2), n),
+                      lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
+    return laid.withColumn("breaks", breaks).withColumn("gaps", gaps).drop("breaks")
+
+
 def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     """``doc_id, runs``: line numbers [first, last] that repeat an earlier passage.
 
@@ -56,31 +78,41 @@ def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
 
     minima = (lines.select("doc_id", _line_starts().alias("starts"))
               .select("doc_id", _smaller_of("starts", 1).alias("pairs"))
-              .select("doc_id", F.array_distinct(_smaller_of("pairs", 2)).alias("prints")))
-    prints = (minima.select("doc_id", F.explode("prints").alias("print"))
-              .select(F.col("print.value").alias("value"), "doc_id", F.col("print.at").alias("at"))
-              .where(F.col("value") != NO_PRINT))
+              .select("doc_id", _smaller_of("pairs", 2).alias("minima")))
+    # neighbouring windows mostly share their minimum
+    fresh = F.filter("minima", lambda x, i: (i == 0) | (x["at"] != F.get("minima", i - 1)["at"]))
+    prints = saved(minima.select("doc_id", F.explode(fresh).alias("print"))
+                   .select(F.col("print.value").alias("value"), "doc_id", F.col("print.at").alias("at"))
+                   .where(F.col("value") != NO_PRINT), "line-fingerprints")
     place = F.struct("doc_id", "at")
     firsts = saved(prints.groupBy("value").agg(F.min(place).alias("source"), F.max(place).alias("last"))
-                   .where("source < last").select("value", "source"), "line-fingerprints")
-    seeds = saved(prints.join(firsts, "value").where(place > F.col("source"))
-                  .select("doc_id", F.col("source.doc_id").alias("source_id"), (F.col("at") - F.col("source.at")).alias("shift"))
-                  .distinct(), "line-matches")
+                   .where("source < last").select("value", "source"), "line-sources")
+    # where a document repeats itself, each place is laid beside the one before it
+    before = F.lag("at").over(Window.partitionBy("doc_id", "value").orderBy("at"))
+    seeds = saved(prints.join(firsts, "value").where(place > F.col("source")).withColumn("before", before)
+                  .select("doc_id", "at", F.when(F.col("before").isNull(), F.col("source.doc_id"))
+                          .otherwise(F.col("doc_id")).alias("source_id"),
+                          (F.col("at") - F.coalesce("before", "source.at")).alias("shift"))
+                  .groupBy("doc_id", "source_id", "shift")
+                  .agg(F.count("*").alias("n"), F.array(F.min("at"), F.max("at")).alias("ats")), "line-matches")
 
     sources = lines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source_hashes"))
-    first = F.greatest("shift", F.lit(0))
-    end = F.least(F.size("hashes"), F.size("source_hashes") + F.col("shift"))
-    # the lines that differ part the runs of equal ones
-    breaks = F.filter(F.sequence(first - 1, end), lambda i: (i < first) | (i >= end) | (
-        F.get("hashes", i) != F.get("source_hashes", i - F.col("shift"))))
-    gaps = F.zip_with(F.slice("breaks", F.lit(1), F.size("breaks") - 1), F.slice("breaks", F.lit(2), F.size("breaks") - 1),
-                      lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
-    long_enough = F.filter("gaps", lambda r: F.when(r["last"] >= r["first"], F.aggregate(
-        F.slice("sizes", r["first"] + 1, r["last"] - r["first"] + 1), F.lit(0), lambda n, x: n + x) >= min_chars)
-        .otherwise(F.lit(False)))
-    runs = (seeds.join(lines, "doc_id").join(sources, "source_id").where(end > first)
-            .select("doc_id", "sizes", breaks.alias("breaks")).select("doc_id", "sizes", gaps.alias("gaps"))
-            .select("doc_id", F.explode(long_enough).alias("run")))
+    # Most matches are a lone line. A look at its neighbours tells, before whole texts travel.
+    low = F.greatest(F.col("at") - NEAR, F.lit(0))
+    few = seeds.where("n < 3").withColumn("at", F.explode(F.array_distinct("ats")))
+    beside = few.join(lines, "doc_id").select(
+        "doc_id", "source_id", F.col("shift").alias("whole_shift"), (F.col("shift") - low).alias("shift"),
+        F.slice("hashes", low + 1, 2 * NEAR + 1).alias("hashes"), F.slice("sizes", low + 1, 2 * NEAR + 1).alias("sizes"),
+        (low > 0).alias("more_before"), (low + 2 * NEAR + 1 < F.size("hashes")).alias("more_after"))
+    going_on = F.exists("gaps", lambda r: (r["last"] >= r["first"]) & (
+        (r["first"] == 0) & F.col("more_before") | (r["last"] == F.size("hashes") - 1) & F.col("more_after")
+        | (_chars(r) >= min_chars)))
+    long_ones = saved(_with_equal_runs(beside.join(sources, "source_id")).where(going_on)
+                      .select("doc_id", "source_id", F.col("whole_shift").alias("shift")).distinct()
+                      .union(seeds.where("n >= 3").select("doc_id", "source_id", "shift")), "line-alignments")
+    whole = _with_equal_runs(long_ones.join(lines, "doc_id").join(sources, "source_id"))
+    runs = whole.select("doc_id", F.explode(F.filter(
+        "gaps", lambda r: (r["last"] >= r["first"]) & (_chars(r) >= min_chars))).alias("run"))
     return runs.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
 
