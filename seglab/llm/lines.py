@@ -74,7 +74,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     split = docs.where("doc_id is not null and text is not null").select("doc_id", F.split("text", LINE_END).alias("lines"))
     lines = saved(split.select(
         "doc_id", F.transform("lines", lambda x: F.hash(F.btrim(x, F.lit(BLANKS)))).alias("hashes"),
-        F.transform("lines", lambda x: F.length(x)).alias("sizes")), "line-hashes")
+        F.transform("lines", lambda x: F.length(x)).alias("sizes")), "line-hashes").hint("merge")  # grows with the corpus
 
     minima = (lines.select("doc_id", _line_starts().alias("starts"))
               .select("doc_id", _smaller_of("starts", 1).alias("pairs"))
@@ -96,7 +96,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
                   .groupBy("doc_id", "source_id", "shift")
                   .agg(F.count("*").alias("n"), F.array(F.min("at"), F.max("at")).alias("ats")), "line-matches")
 
-    sources = lines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source_hashes"))
+    sources = lines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source_hashes")).hint("merge")
     # Most matches are a lone line. A look at its neighbours tells, before whole texts travel.
     low = F.greatest(F.col("at") - NEAR, F.lit(0))
     few = seeds.where("n < 3").withColumn("at", F.explode(F.array_distinct("ats")))
@@ -122,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     The first occurrence stays. A text that repeats earlier text throughout becomes empty.
     Every row and every other column is kept, and texts without repetition stay as they are.
     """
-    runs = saved(repeated_runs(docs, min_chars), "line-runs").select(F.col("doc_id").alias("_line_id"), F.col("runs").alias("_line_runs"))
+    runs = saved(repeated_runs(docs, min_chars), "line-runs").select(F.col("doc_id").alias("_line_id"), F.col("runs").alias("_line_runs")).hint("merge")
     kept = F.array_join(F.filter(F.split("text", LINE_END), lambda _, i: ~F.exists(
         "_line_runs", lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
     cut = (docs.join(runs, F.col("doc_id") == F.col("_line_id"), "left")

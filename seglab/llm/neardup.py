@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             yield batch[batch["own"] == batch["key"]].drop(columns="own")
 
     # an id may come with several texts; the key tells which one is meant
-    sets = saved(members.join(named, "doc_id").select("component", "key", "blocks", "block", "text")
+    sets = saved(members.join(named.hint("merge"), "doc_id").select("component", "key", "blocks", "block", "text")
                  .mapInPandas(load, "component binary, key binary, blocks int, block int, shingles binary")
                  .dropDuplicates(["key"]), "neardup-sets")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
