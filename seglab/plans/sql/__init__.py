@@ -15,9 +15,6 @@ STATEMENT_FILES = {
     "sales_in_year": "sales_dated_2017.sql",
     "latest_sale_per_error": "latest_date_per_parcel_error.sql",
     "single_family_sales_2017": "single_family_attributes_sold_2017.sql",
-    "parcel_lookup_join": "parcels_with_descriptions.sql",
-    "enriched_single_family_sales": "single_family_latest_2017_sales.sql",
-    "enriched_located_sales": "located_latest_2017_sales.sql",
     "parcel_quartiles": "outlier_column_quartiles.sql",
     "zip_outlier_rates": "zip_high_value_shares.sql",
     "zip_error_moments": "zip_error_moments.sql",

@@ -31,11 +31,12 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(current.unionByName(incoming), KEYS, "transactiondate")
 
 
-def upsert_batch(table: VersionedTable, batch: DataFrame, version: int) -> bool:
-    """Merge one batch on top of version - 1 and commit it as ``version``."""
-    if table.has_version(version):
-        return False
-    return table.commit(merge_latest(table.read(version - 1), batch), version)
+def upsert_batch(table: VersionedTable, batch: DataFrame) -> int:
+    """Merge one batch into the latest version; returns the new version's number.
+
+    A batch that was merged before changes no row, so replays need no bookkeeping.
+    """
+    return table.commit(merge_latest(table.read(), batch))
 
 
 def upsert_monthly(spark: SparkSession, sales: DataFrame, table_root: str) -> DataFrame:
@@ -57,8 +58,8 @@ def upsert_monthly(spark: SparkSession, sales: DataFrame, table_root: str) -> Da
     selectors = [F.col("arrival_month") == F.lit(m) for m in months]
     if None in found:
         selectors.append(F.col("arrival_month").isNull())
-    for i, selector in enumerate(selectors, start=1):
-        upsert_batch(table, batches.where(selector), i)
+    for selector in selectors:
+        upsert_batch(table, batches.where(selector))
     return table.read()
 
 
@@ -77,13 +78,13 @@ def stream_latest(spark: SparkSession, source_dir: str, table_root: str, checkpo
                   max_files: int | None = None) -> DataFrame:
     """Maintain the latest-sale table from a folder of arriving sales files.
 
-    Progress is checkpointed; micro-batch n commits table version n + 1 exactly once,
-    so a restart resumes without losing or double-counting rows.
+    Progress is checkpointed, and merging a micro-batch twice changes nothing, so a restart
+    loses and double-counts no row. A new checkpoint may continue an existing table.
     """
     table = VersionedTable(spark, table_root, LATEST_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, batch, batch_id + 1)
+        upsert_batch(table, batch)
 
     _run_stream(spark, source_dir, checkpoint_dir, handle, max_files)
     return table.read()
@@ -114,14 +115,11 @@ def stream_extract(spark: SparkSession, data_dir: str, source_dir: str, root: st
             for (t, code, desc), ok in zip(lk, small_sides([t for t, _, _ in lk]))]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        upsert_batch(latest_table, batch, version)
-        if extract_table.has_version(version):
-            return
+        upsert_batch(latest_table, batch)
         touched = batch.select(*KEYS).distinct()
-        fresh = latest_table.read(version).join(touched, KEYS, "inner")
-        kept = extract_table.read(version - 1).join(touched, KEYS, "left_anti")
-        extract_table.commit(kept.unionByName(extract_rows(spark, data_dir, fresh, dims)), version)
+        fresh = latest_table.read().join(touched, KEYS, "inner")
+        kept = extract_table.read().join(touched, KEYS, "left_anti")
+        extract_table.commit(kept.unionByName(extract_rows(spark, data_dir, fresh, dims)))
 
     _run_stream(spark, source_dir, checkpoint_dir, handle, max_files)
     return extract_table.read()

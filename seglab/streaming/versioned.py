@@ -2,8 +2,8 @@
 
 Each merge writes the next version into its own folder with Spark's commit protocol;
 a version counts only once its ``_SUCCESS`` marker exists, so a failed merge leaves
-the table exactly as it was, and readers always see one whole version. Writing a
-version that is already complete is skipped, which makes replays harmless.
+the table exactly as it was, and readers always see one whole version. New versions always
+follow the latest one, so no merge is ever taken for an earlier one.
 """
 
 from __future__ import annotations
@@ -44,20 +44,19 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else 0
 
-    def has_version(self, version: int) -> bool:
-        return version == 0 or self._complete_attempt(version) is not None
-
     def read(self, version: int | None = None) -> DataFrame:
+        """One whole version, the latest by default; a table without versions is empty."""
         version = self.latest_version() if version is None else version
-        path = self._complete_attempt(version) if version > 0 else None
-        if path is None:
+        if version == 0:
             return self.spark.createDataFrame([], self.schema)
+        path = self._complete_attempt(version)
+        if path is None:
+            raise ValueError(f"{self.root} has no version {version}")
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version``; False when that version is already committed."""
-        if self.has_version(version):
-            return False
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the version after the latest one; returns its number."""
+        version = self.latest_version() + 1
         target = f"{self._version_dir(version)}/{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
-        return True
+        return version

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 
@@ -16,9 +17,6 @@ JOBS = {
     "sales_in_year": P.sales_in_year,
     "latest_sale_per_error": P.latest_sale_per_error,
     "single_family_sales_2017": P.single_family_sales_2017,
-    "parcel_lookup_join": P.parcel_lookup_join,
-    "enriched_single_family_sales": P.enriched_single_family_sales,
-    "enriched_located_sales": P.enriched_located_sales,
     "parcel_quartiles": P.quartiles,
     "zip_outlier_rates": P.zip_outlier_rates,
     "zip_error_moments": P.zip_error_moments,
@@ -325,3 +323,31 @@ def test_parcel_densities_match_numpy(spark, small_dir):
         assert np.allclose(rows.x.to_numpy(), grid, rtol=1e-12)
         assert np.allclose(rows.density.to_numpy(), dens, rtol=1e-9, atol=1e-300)
         assert rows.group_mean.iloc[0] == pytest.approx(x.mean())
+
+
+def test_wide_extracts_on_hand_made_sales(spark, small_dir):
+    """Three parcels; latest dates per error value decide which rows the extracts hold."""
+    folder = f"{fresh_dir(spark, 'hand-made')}"
+    real = spark.read.parquet(f"{small_dir}/parcels.parquet")
+    cells = {"id": "id", "parcelid": "id", "latitude": "if(id = 3, null, 1.0)", "longitude": "1.0",
+             "propertylandusetypeid": "if(id = 2, 266, 261)", "heatingorsystemtypeid": "id"}
+    spark.range(1, 4).select(*[F.expr(cells.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in real.schema]
+                             ).write.parquet(f"{folder}/parcels.parquet")
+    for name in ("aircon", "arch_style", "building_class", "heating", "land_use", "story", "construction"):
+        spark.read.parquet(f"{small_dir}/{name}_types.parquet").write.parquet(f"{folder}/{name}_types.parquet")
+    day = dt.date
+    sold = [(1, 0.5, day(2017, 3, 1)), (1, 0.5, day(2017, 8, 1)), (1, 0.7, day(2018, 1, 2)), (1, 0.7, day(2017, 2, 1)),
+            (2, 0.1, day(2017, 12, 31)), (3, 0.2, day(2017, 1, 1)), (3, 0.3, day(2016, 12, 31)), (9, 0.4, day(2017, 5, 5))]
+    spark.createDataFrame(sold, "parcelid long, logerror double, transactiondate date").withColumn(
+        "recorded_at", F.lit(None).cast("timestamp_ntz")).write.parquet(f"{folder}/parcel_sales.parquet")
+
+    def rows(df):
+        return {(r.id, r.logerror, r.transactiondate, r.propertylandusedesc) for r in df.collect()}
+
+    home, condo = "Single Family Home", "Condo Unit"
+    described = P.parcel_lookup_join(spark, folder)
+    assert {(r.id, r.propertylandusedesc) for r in described.collect()} == {(1, home), (2, condo), (3, home)}
+    assert rows(P.enriched_single_family_sales(spark, folder)) == {
+        (1, 0.5, day(2017, 8, 1), home), (3, 0.2, day(2017, 1, 1), home)}
+    assert rows(P.enriched_located_sales(spark, folder)) == {
+        (1, 0.5, day(2017, 8, 1), home), (2, 0.1, day(2017, 12, 31), condo)}

@@ -96,8 +96,7 @@ def test_monthly_upsert_and_replay(spark):
     out = S.upsert_monthly(spark, sales, root)
     assert {(r[0], r[1]): r[2] for r in out.collect()} == expected_latest()
     table = VersionedTable(spark, root, S.LATEST_SCHEMA)
-    v = table.latest_version()
-    S.upsert_batch(table, sales, v + 1)
+    S.upsert_batch(table, sales)
     assert {(r[0], r[1]): r[2] for r in table.read().collect()} == expected_latest()
     assert table.read().count() == 3
 
@@ -116,10 +115,10 @@ def test_monthly_upsert_keeps_sales_without_arrival_time(spark):
 def test_failed_commit_leaves_table_unchanged(spark):
     root = fresh_dir(spark, "versioned-test")
     table = VersionedTable(spark, root, S.LATEST_SCHEMA)
-    S.upsert_batch(table, sales_rows(spark), 1)
+    S.upsert_batch(table, sales_rows(spark))
     bad = sales_rows(spark).withColumn("logerror", F.raise_error(F.lit("boom")).cast("double"))
     with pytest.raises(Exception):
-        S.upsert_batch(table, bad, 2)
+        S.upsert_batch(table, bad)
     assert table.latest_version() == 1 and table.read().count() == 3
 
 
@@ -138,3 +137,30 @@ def test_stream_restart_resumes_without_double_counting(spark):
         sales.where(month == F.lit(m)).coalesce(1).write.parquet(f"{base}/src/part{i}")
     again = S.stream_latest(spark, src, f"{base}/table", f"{base}/ck", max_files=1)
     assert {(r[0], r[1]): r[2] for r in again.collect()} == expected_latest()
+
+
+def test_later_runs_add_to_an_existing_table(spark):
+    root = fresh_dir(spark, "upsert-again")
+    S.upsert_monthly(spark, sales_rows(spark), root)
+    later = spark.createDataFrame([(7, 0.7, dt.date(2018, 4, 1), dt.datetime(2018, 4, 2)),
+                                   (1, 0.1, dt.date(2018, 4, 3), None)], S.SALES_SCHEMA)
+    out = S.upsert_monthly(spark, later, root)
+    assert {(r[0], r[1]): r[2] for r in out.collect()} == expected_latest() | {
+        (7, 0.7): dt.date(2018, 4, 1), (1, 0.1): dt.date(2018, 4, 3)}
+
+
+def test_new_checkpoint_continues_an_existing_table(spark):
+    base = fresh_dir(spark, "stream-new-checkpoint")
+    sales = sales_rows(spark)
+    early = F.col("recorded_at") < "2017-04-01"
+    sales.where(early).coalesce(1).write.parquet(f"{base}/a/part0")
+    S.stream_latest(spark, f"{base}/a/*", f"{base}/table", f"{base}/ck1")
+    sales.where(~early).coalesce(1).write.parquet(f"{base}/b/part0")
+    out = S.stream_latest(spark, f"{base}/b/*", f"{base}/table", f"{base}/ck2")
+    assert {(r[0], r[1]): r[2] for r in out.collect()} == expected_latest()
+
+
+def test_missing_version_is_an_error(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "no-version"), S.LATEST_SCHEMA)
+    with pytest.raises(ValueError):
+        table.read(3)
