@@ -16,7 +16,8 @@ from seglab.llm.common import saved
 WIDTH = 5
 UNITS = ("km|cm|mm|m|miles?|feet|foot|inch(?:es)?|kg|g|mg|grams?|pounds?|lbs?|ounces?|l|ml|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?|mph|kmh")
-CONSISTENT = 0.8
+#: Share of a match's value pairs that may contradict an earlier pair; it must stay below.
+CONTRADICTIONS = 0.2
 
 
 def template(text: Column, values: bool = False) -> Column:
@@ -67,7 +68,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     laid = (matches.groupBy("doc_id", "item_id", "shift")
             .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")))
     values = F.size(F.array_distinct(F.transform("slots", lambda x: x["item_words"])))
-    return (laid.where(values >= CONSISTENT * F.size("slots"))
+    return (laid.where(F.size("slots") - values < CONTRADICTIONS * F.greatest(F.size("slots"), F.lit(1)))
             .select("doc_id", "item_id", F.explode("windows").alias("window")).distinct()
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("found"))
             .join(sizes, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("share"))
