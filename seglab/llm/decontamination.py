@@ -61,7 +61,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     pairs = saved(probes.join(items.select("item_id", "window").distinct(), "window")
                   .select("doc_id", "item_id").distinct(), "benchmark-candidates")
 
-    suspects = _windows(docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
+    # saved first, or the optimizer would make templates of all texts before the join
+    suspects = _windows(saved(docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "benchmark-suspects"), "doc_id")
     wanted = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
     matches = suspects.join(wanted, "window").withColumn("shift", F.col("at") - F.col("item_at"))
     slots = F.filter(F.arrays_zip("item_words", "words"), lambda x: F.contains(x["item_words"], F.lit("_")))
