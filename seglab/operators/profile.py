@@ -290,7 +290,7 @@ def binned_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> Data
         else:
             r = b - a
             e = [a + i * r / bins for i in range(bins + 1)]
-            e[0] = a - 0.001 * r
+            e[0], e[-1] = a - 0.001 * r, b  # the sum may round to less than the maximum
         edges[c] = e
     return _bin_report(df, columns, edges, right_closed=True)
 

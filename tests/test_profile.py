@@ -38,6 +38,12 @@ def test_right_closed_binned_counts(spark):
     assert rows[0]["lower"] == pytest.approx(-0.01)
 
 
+def test_binned_counts_hold_the_maximum(spark):
+    # 0.86 + 10 * (1.91 - 0.86) / 10 is less than 1.91 in double precision
+    df = spark.createDataFrame([(0.86,), (1.2,), (1.91,)], "x double")
+    assert sum(r["count"] for r in profile.binned_counts(df, ["x"]).collect()) == 3
+
+
 def test_left_closed_histogram(spark):
     df = spark.createDataFrame([(float(i),) for i in range(11)] + [(None,)], "x double")
     rows = sorted(profile.histogram(df, ["x"]).collect(), key=lambda r: r["bin"])
