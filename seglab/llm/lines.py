@@ -89,7 +89,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
                    .where("source < last").select("value", "source"), "line-sources")
     # where a document repeats itself, each place is laid beside the one before it
     before = F.lag("at").over(Window.partitionBy("doc_id", "value").orderBy("at"))
-    seeds = saved(prints.join(firsts, "value").where(place > F.col("source")).withColumn("before", before)
+    # dealt by document first, so that a very common value may be split over many tasks of the join
+    seeds = saved(prints.join(firsts, "value").where(place > F.col("source")).repartition("doc_id").withColumn("before", before)
                   .select("doc_id", "at", F.when(F.col("before").isNull(), F.col("source.doc_id"))
                           .otherwise(F.col("doc_id")).alias("source_id"),
                           (F.col("at") - F.coalesce("before", "source.at")).alias("shift"))
