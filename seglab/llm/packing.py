@@ -11,8 +11,9 @@ among the pieces of its length.
 from __future__ import annotations
 
 import bisect
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +25,8 @@ from seglab.llm.common import saved
 
 SEPARATOR = np.array([0], dtype="<u4").tobytes()
 CACHED_WORDS = 400_000
+#: Few large calls of the tokenizer cost half as much as one call for each text.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
 GROUPS = 300
 #: Lengths above this share of the capacity are large.
 LARGE = 0.4
@@ -38,20 +41,23 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core to itself
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
+    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text; none for null."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS_AT_ONCE]]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(new, coded, strict=True))
-        return b"".join([self.known[w] for w in words])
+            new = list(set().union(*split).difference(self.known))
+            for start in range(0, len(new), WORDS_AT_ONCE):
+                part = new[start:start + WORDS_AT_ONCE]
+                coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(part, coded, strict=True))
+            for words in split:
+                yield b"".join([self.known[w] for w in words])
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
@@ -64,8 +70,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFr
         encoder = WordEncoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text or "") + SEPARATOR
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
+                ids += SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
