@@ -1,120 +1,100 @@
-"""Removal of passages that repeat earlier text, by winnowing over line hashes.
+"""Removal of passages that repeat earlier text.
 
-A line ends at a line end or at the punctuation that ends a clause, since many corpora keep
-whole paragraphs in one row. Of every few neighbouring lines the smallest hash becomes a
-fingerprint, so two texts that share a long enough run share one for certain. Each later
-place of a fingerprint is laid beside its first place, the match is extended both ways line
-by line, and runs that are long enough are deleted where they come later.
+Every word starts a window of as many characters as a passage must have. A window that occurs
+earlier in the corpus is a repeated passage, and all words that lie in such windows are cut.
+So each window needs only its own first place, whatever else its neighbours have in common.
+
+Few windows are worth a look. Each is known by the smallest hash of the short pieces of text
+at its first words (winnowing), and only windows whose smallest hash recurs are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seglab.llm.common import saved
 
-LINE_END = r"(?<=[.,;:!?\n])(?![.,;:!?\n])"
 BLANKS = " \n\r\t"
-#: A fingerprint spans the lines from its place until they hold this many characters, three
-#: at most. Fewer characters than the second number identify no passage.
-PRINT_CHARS, LEAST_CHARS = 40, 20
-#: Lines on either side of a match that are compared first.
-NEAR = 8
-NO_PRINT = 2**63 - 1
+#: Characters that part words, and those of scripts that write words without blanks.
+PARTING, UNPARTED = r"\s.,;:!?", r"฀-໿　-鿿"
+#: Where a word begins, within a text; every character is one in scripts without blanks.
+WORD_START = rf"(?:(?<=[{PARTING}])(?![{PARTING}])|(?<=[{UNPARTED}]))(?!\z)"
+#: A short piece has this part of a passage's characters.
+PIECES = 5
+#: Steps that find the smallest hash of 8 neighbouring pieces, which marks a window.
+NEIGHBOURS = (1, 2, 4)
+TEXT = ["doc_id", "text_hash"]
 
 
-def _line_starts() -> Column:
-    """(fingerprint, place) for every line of ``hashes`` and ``sizes``."""
-    def start(_: Column, i: Column) -> Column:
-        a, b, c = (F.get("hashes", i + k) for k in range(3))
-        one = F.get("sizes", i)
-        two = one + F.coalesce(F.get("sizes", i + 1), F.lit(0))
-        three = two + F.coalesce(F.get("sizes", i + 2), F.lit(0))
-        value = (F.when(one >= PRINT_CHARS, F.xxhash64(a)).when(two >= PRINT_CHARS, F.xxhash64(a, b))
-                 .when(three >= LEAST_CHARS, F.xxhash64(a, b, c)).otherwise(F.lit(NO_PRINT)))
-        return F.struct(value.alias("value"), i.alias("at"))
+def _from_words(chars: int, whole: bool = False) -> Column:
+    """The next ``chars`` characters from each word of ``text``, any white space as one blank.
 
-    return F.transform("hashes", start)
+    ``whole`` goes on to the end of the last word. Words too near the text's end have none.
+    """
+    plain = F.regexp_replace("text", r"\s+", " ")
+    rest = rf"(?:(?<=[^{PARTING}{UNPARTED}])[^{PARTING}{UNPARTED}]++)?+" if whole else ""
+    return F.regexp_extract_all(plain, F.lit(rf"(?s)(?:\A|{WORD_START})(?=(.{{{chars}}}{rest}))"), F.lit(1))
 
 
 def _smaller_of(column: str, ahead: int) -> Column:
     """Each entry or, if smaller, the one ``ahead`` places on."""
     moved = F.slice(column, F.lit(ahead + 1), F.greatest(F.size(column) - ahead, F.lit(0)))
-    return F.zip_with(column, moved, lambda a, b: F.when(b < a, b).otherwise(a))
-
-
-def _chars(run: Column) -> Column:
-    return F.aggregate(F.slice("sizes", run["first"] + 1, F.greatest(run["last"] - run["first"] + 1, F.lit(0))),
-                       F.lit(0), lambda total, size: total + size)
+    return F.zip_with(column, moved, lambda a, b: F.least(a, b))
 
 
-def _with_equal_runs(laid: DataFrame) -> DataFrame:
-    """Add ``gaps``: runs [first, last] of ``hashes`` that equal ``source_hashes`` ``shift`` lines before.
-
-    They lie between the lines that differ; a run of none ends before it begins.
-    """
-    def same(i: Column) -> Column:
-        return F.get("hashes", i) == F.get("source_hashes", i - F.col("shift"))
-
-    breaks = F.filter(F.sequence(F.lit(-1), F.size("hashes")), lambda i: ~F.coalesce(same(i), F.lit(False)))
-    n = F.size("breaks") - 1
-    gaps = F.zip_with(F.slice("breaks", F.lit(1), n), F.slice("breaks", F.lit(2), n),
-                      lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
-    return laid.withColumn("breaks", breaks).withColumn("gaps", gaps).drop("breaks")
+def _recurring(places: DataFrame, value: str, purpose: str) -> DataFrame:
+    """``places`` whose ``value`` stands in several, with the first of them as ``source``."""
+    place = F.struct(*TEXT, "at")
+    firsts = saved(places.groupBy(value).agg(F.min(place).alias("source"), F.max(place).alias("last"))
+                   .where("source < last").select(value, "source"), purpose)
+    return places.join(firsts, value)
 
 
 def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
-    """``doc_id, runs``: line numbers [first, last] that repeat an earlier passage.
+    """``doc_id, text_hash, runs``: word numbers [first, last] that repeat an earlier passage.
 
-    Documents count by ascending ``doc_id``; a passage may also repeat within one. Only
-    matches of at least ``min_chars`` characters count. Rows that share an id are laid side
-    by side as one document. Rows without id or text take no part.
+    Texts count by ascending ``doc_id``; a passage may also repeat within one. Only passages
+    of at least ``min_chars`` characters count. Rows that repeat an id and text are one text.
+    Rows without id or text take no part.
     """
-    split = docs.where("doc_id is not null and text is not null").select("doc_id", F.split("text", LINE_END).alias("lines"))
-    lines = saved(split.select(
-        "doc_id", F.transform("lines", lambda x: F.hash(F.btrim(x, F.lit(BLANKS)))).alias("hashes"),
-        F.transform("lines", lambda x: F.length(x)).alias("sizes")), "line-hashes").hint("merge")  # grows with the corpus
-
-    minima = (lines.select("doc_id", _line_starts().alias("starts"))
-              .select("doc_id", _smaller_of("starts", 1).alias("pairs"))
-              .select("doc_id", _smaller_of("pairs", 2).alias("minima")))
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    minima = texts.select(*TEXT, F.transform(_from_words(min_chars // PIECES), lambda x: F.xxhash64(x)).alias("minima"))
+    for ahead in NEIGHBOURS:
+        minima = minima.select(*TEXT, _smaller_of("minima", ahead).alias("minima"))
     # neighbouring windows mostly share their minimum
-    fresh = F.filter("minima", lambda x, i: (i == 0) | (x["at"] != F.get("minima", i - 1)["at"]))
-    prints = saved(minima.select("doc_id", F.explode(fresh).alias("print"))
-                   .select(F.col("print.value").alias("value"), "doc_id", F.col("print.at").alias("at"))
-                   .where(F.col("value") != NO_PRINT), "line-fingerprints")
-    place = F.struct("doc_id", "at")
-    firsts = saved(prints.groupBy("value").agg(F.min(place).alias("source"), F.max(place).alias("last"))
-                   .where("source < last").select("value", "source"), "line-sources")
-    # where a document repeats itself, each place is laid beside the one before it
-    before = F.lag("at").over(Window.partitionBy("doc_id", "value").orderBy("at"))
-    # dealt by document first, so that a very common value may be split over many tasks of the join
-    seeds = saved(prints.join(firsts, "value").where(place > F.col("source")).repartition("doc_id").withColumn("before", before)
-                  .select("doc_id", "at", F.when(F.col("before").isNull(), F.col("source.doc_id"))
-                          .otherwise(F.col("doc_id")).alias("source_id"),
-                          (F.col("at") - F.coalesce("before", "source.at")).alias("shift"))
-                  .groupBy("doc_id", "source_id", "shift")
-                  .agg(F.count("*").alias("n"), F.array(F.min("at"), F.max("at")).alias("ats")), "line-matches")
-
-    sources = lines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source_hashes")).hint("merge")
-    # Most matches are a lone line. A look at its neighbours tells, before whole texts travel.
-    low = F.greatest(F.col("at") - NEAR, F.lit(0))
-    few = seeds.where("n < 3").withColumn("at", F.explode(F.array_distinct("ats")))
-    beside = few.join(lines, "doc_id").select(
-        "doc_id", "source_id", F.col("shift").alias("whole_shift"), (F.col("shift") - low).alias("shift"),
-        F.slice("hashes", low + 1, 2 * NEAR + 1).alias("hashes"), F.slice("sizes", low + 1, 2 * NEAR + 1).alias("sizes"),
-        (low > 0).alias("more_before"), (low + 2 * NEAR + 1 < F.size("hashes")).alias("more_after"))
-    going_on = F.exists("gaps", lambda r: (r["last"] >= r["first"]) & (
-        (r["first"] == 0) & F.col("more_before") | (r["last"] == F.size("hashes") - 1) & F.col("more_after")
-        | (_chars(r) >= min_chars)))
-    long_ones = saved(_with_equal_runs(beside.join(sources, "source_id")).where(going_on)
-                      .select("doc_id", "source_id", F.col("whole_shift").alias("shift")).distinct()
-                      .union(seeds.where("n >= 3").select("doc_id", "source_id", "shift")), "line-alignments")
-    whole = _with_equal_runs(long_ones.join(lines, "doc_id").join(sources, "source_id"))
-    runs = whole.select("doc_id", F.explode(F.filter(
-        "gaps", lambda r: (r["last"] >= r["first"]) & (_chars(r) >= min_chars))).alias("run"))
-    return runs.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    changes = F.filter(F.transform("minima", lambda x, i: F.when((i == 0) | (x != F.get("minima", i - 1)), i)), lambda i: i.isNotNull())
+    marks = saved(minima.select(*TEXT, "minima", changes.alias("changes"))
+                  .select(*TEXT, F.size("minima").alias("n"), F.explode(F.transform("changes", lambda at, i: F.struct(
+                      F.get("minima", at).alias("mark"), at.alias("at"),
+                      F.coalesce(F.get("changes", i + 1), F.size("minima")).alias("stop")))).alias("x"))
+                  .select(*TEXT, "x.*"), "passage-marks")
+    # dealt by text only afterwards, so that a very common mark may be split over many tasks of the join
+    likely = saved(_recurring(marks, "mark", "passage-common-marks").select(*TEXT, "at", "stop").repartition(*TEXT)
+                   .groupBy(*TEXT).agg(F.collect_set(F.struct("at", "stop")).alias("spans")), "passage-candidates").hint("merge")
+
+    starts = F.flatten(F.transform("spans", lambda x: F.sequence(x["at"], x["stop"] - 1)))
+    windows = saved(texts.join(likely, TEXT).select(*TEXT, starts.alias("starts"), _from_words(min_chars, whole=True).alias("windows"))
+                    .select(*TEXT, F.explode(F.transform("starts", lambda i: F.struct(
+                        i.alias("at"), F.xxhash64(F.get("windows", i)).alias("window"), (i < F.size("windows")).alias("whole")))).alias("x"))
+                    .where("x.whole").select(*TEXT, "x.at", "x.window"), "passage-windows")
+    own = F.when((F.col("source.doc_id") == F.col("doc_id")) & (F.col("source.text_hash") == F.col("text_hash")), F.col("source.at"))
+    repeated = saved(_recurring(windows, "window", "passage-sources").where(F.struct(*TEXT, "at") > F.col("source"))
+                     .select(*TEXT, F.struct("at", own.alias("own")).alias("place")).repartition(*TEXT)
+                     .groupBy(*TEXT).agg(F.array_sort(F.collect_set("place")).alias("places")), "passage-repeats").hint("merge")
+
+    def last_word(at: Column) -> Column:
+        return at + F.regexp_count(F.get("windows", at), F.lit(WORD_START))
+
+    # a window that overlaps its own first place is still part of the first occurrence
+    apart = F.filter("places", lambda x: x["own"].isNull() | (x["at"] > last_word(x["own"])))
+    laid = (texts.join(repeated, TEXT)
+            .select(*TEXT, _from_words(min_chars, whole=True).alias("windows"), "places")
+            .select(*TEXT, "windows", F.transform(apart, lambda x: x["at"]).alias("starts")))
+    firsts = F.filter("starts", lambda x, i: (i == 0) | (F.get("starts", i - 1) != x - 1))
+    lasts = F.filter("starts", lambda x, i: F.coalesce(F.get("starts", i + 1) != x + 1, F.lit(True)))
+    return laid.select(*TEXT, F.zip_with(
+        firsts, lasts, lambda a, b: F.struct(a.alias("first"), last_word(b).alias("last"))).alias("runs")).dropDuplicates(TEXT)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
@@ -122,12 +102,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
 
     The first occurrence stays. A text that repeats earlier text throughout becomes empty.
     Every row and every other column is kept, and texts without repetition stay as they are.
+    Rows that repeat an id and text all get the same text.
     """
-    runs = saved(repeated_runs(docs, min_chars), "line-runs").select(F.col("doc_id").alias("_line_id"), F.col("runs").alias("_line_runs")).hint("merge")
-    kept = F.array_join(F.filter(F.split("text", LINE_END), lambda _, i: ~F.exists(
+    runs = saved(repeated_runs(docs, min_chars), "passage-runs").select(
+        F.col("doc_id").alias("_line_id"), F.col("text_hash").alias("_line_hash"), F.col("runs").alias("_line_runs")).hint("merge")
+    kept = F.array_join(F.filter(F.split("text", WORD_START), lambda _, i: ~F.exists(
         "_line_runs", lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
-    cut = (docs.join(runs, F.col("doc_id") == F.col("_line_id"), "left")
+    same = (F.col("doc_id") == F.col("_line_id")) & (F.xxhash64("text") == F.col("_line_hash"))
+    cut = (docs.join(runs, same, "left")
            .withColumn("_line_kept", F.when(F.col("_line_runs").isNull(), F.col("text")).otherwise(kept)))
     removed = F.coalesce(F.length("text") - F.length("_line_kept"), F.lit(0)).cast("long")
     return (cut.withColumn("n_removed", removed).withColumn("text", F.col("_line_kept"))
-            .drop("_line_id", "_line_runs", "_line_kept"))
+            .drop("_line_id", "_line_hash", "_line_runs", "_line_kept"))

@@ -184,6 +184,16 @@ def test_repeated_passages_are_cut_once(spark):
     assert texts[1].startswith(got[1].text[:60]) and texts[1].endswith(got[1].text[-60:])
 
 
+def test_repeated_rows_keep_their_text(spark):
+    draw = random.Random(9)
+    passage = words(draw, 70) + "."
+    twin = f"{words(draw, 40)}. {passage} {words(draw, 40)}"
+    rows = [(1, f"{words(draw, 30)}. {passage}", None), (2, twin, None), (2, twin, None), (3, words(draw, 60), None)]
+    got = [r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).where("doc_id = 2").collect()]
+    assert len(got) == 2 and got[0] == got[1]
+    assert passage[20:-20] not in got[0] and got[0].startswith(twin[:100]) and got[0].endswith(twin[-100:])
+
+
 def test_questions_with_other_numbers_and_names(spark):
     item = "Every morning our Anna buys 12 apples for 3 dollars, then sells 12 pears and the rest of the fruit at noon"
     texts = [f"before that {item} and after", item.replace("12", "45").replace("Anna", "Berta"),
