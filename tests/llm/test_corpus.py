@@ -194,6 +194,15 @@ def test_repeated_rows_keep_their_text(spark):
     assert passage[20:-20] not in got[0] and got[0].startswith(twin[:100]) and got[0].endswith(twin[-100:])
 
 
+def test_repeated_passages_without_punctuation_are_cut(spark):
+    draw = random.Random(10)
+    plain = [words(draw, n).replace(",", "").replace(".", "") for n in (60, 20, 20, 20, 20)]
+    texts = [f"{plain[1]} {plain[0]} {plain[2]}", f"{plain[3]} {plain[0]} {plain[4]}"]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(
+        spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)).collect()}
+    assert got == {0: texts[0], 1: f"{plain[3]} {plain[4]}"}
+
+
 def test_questions_with_other_numbers_and_names(spark):
     item = "Every morning our Anna buys 12 apples for 3 dollars, then sells 12 pears and the rest of the fruit at noon"
     texts = [f"before that {item} and after", item.replace("12", "45").replace("Anna", "Berta"),
