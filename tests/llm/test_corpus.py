@@ -203,6 +203,18 @@ def test_repeated_passages_without_punctuation_are_cut(spark):
     assert got == {0: texts[0], 1: f"{plain[3]} {plain[4]}"}
 
 
+def test_passages_around_a_common_line_are_cut(spark):
+    draw = random.Random(11)
+    common = [words(draw, 12).replace(",", "").replace(".", "") + "." for _ in range(6)]
+    passage = " ".join(common)
+    alone = [f"{words(draw, 30)}. {line} {words(draw, 30)}" for line in common]
+    texts = [*alone, f"{words(draw, 30)}. {passage} {words(draw, 30)}", f"{words(draw, 30)}. {passage} {words(draw, 30)}"]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(
+        spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [got[i] for i in range(7)] == texts[:7]
+    assert not any(line in got[7] for line in common)
+
+
 def test_questions_with_other_numbers_and_names(spark):
     item = "Every morning our Anna buys 12 apples for 3 dollars, then sells 12 pears and the rest of the fruit at noon"
     texts = [f"before that {item} and after", item.replace("12", "45").replace("Anna", "Berta"),
