@@ -88,6 +88,15 @@ def test_revealing_neighbours_are_spans_too(spark):
     assert len(found) == len(rows) and found[60].spans == found[61].spans == found[10].spans == ""
 
 
+def test_values_of_one_text_are_revealed_by_rare_words(spark):
+    far = "the plan is to ask about the note at noon " * 5
+    text = f"Quillon {far}and write to q@mail.example"  # made-up address
+    rows = [(i, text, None) for i in range(20)] + [(100 + i, f"{far}and write to {i}", None) for i in range(40)]
+    found = {r.doc_id: r.spans for r in private.find_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {private.redact(text, found[i]) for i in range(20)} == {f"[TERM] {far}and write to [EMAIL]"}
+    assert found[100] == ""
+
+
 def test_packing_is_gapless_and_tight(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     draw = random.Random(4)
