@@ -4,6 +4,7 @@ A wrapper is a union-free regular expression over a page's blocks. It starts as
 block stream; aligning it with further pages of the host turns blocks that only some have
 into optional ones, runs of like blocks into repeated groups, and texts that differ into
 slots. The wrapper's content blocks then say what to take from each page of the host.
+Pages that mark their main text as an article need no wrapper and take no part in it.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ MAIN_TAGS = frozenset(["article", "main"])
 LONGEST_GROUP = 6
 
 Block = tuple[str, str]  # kind of block, text
-#: (kind, whether some pages lack it, whether it repeats, checksum of a text all pages share or None)
-Token = tuple[str, bool, bool, int | None]
+#: (kind, whether some pages lack it, whether it repeats, checksum of its text or None if texts differ, whether several pages have that text)
+Token = tuple[str, bool, bool, int | None, bool]
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -106,7 +107,7 @@ def _fold(tokens: list[Token]) -> list[Token]:
             folded.append(token)
             last, before = folded[-size:], folded[-2 * size:-size]
             if [t[0] for t in last] == [t[0] for t in before]:
-                folded[-2 * size:] = [(a[0], a[1] or b[1], True, a[3] if a[3] == b[3] else None)
+                folded[-2 * size:] = [(a[0], a[1] or b[1], True, a[3] if a[3] == b[3] else None, a[4] or b[4])
                                       for a, b in zip(before, last, strict=True)]
         tokens = folded
     return tokens
@@ -121,25 +122,28 @@ def align(wrapper: list[Token], other: list[Token]) -> list[Token]:
     merged: list[Token] = []
     for step, a, a_end, b, b_end in steps:
         if step == "equal":
-            merged += [(x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None)
+            merged += [(x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[3] == y[3])
                        for x, y in zip(wrapper[a:a_end], other[b:b_end], strict=True)]
         else:
-            merged += [(kind, True, repeats, text) for kind, _, repeats, text in wrapper[a:a_end] + other[b:b_end]]
+            merged += [(kind, True, *rest) for kind, _, *rest in wrapper[a:a_end] + other[b:b_end]]
     return _fold(merged)
 
 
-def page_tokens(page: str | None) -> list[Token]:
-    return _fold([(kind, False, False, zlib.crc32(text.encode("utf-8", "replace"))) for kind, text in page_blocks(page or "")])
+def page_tokens(blocks: list[Block]) -> list[Token]:
+    return _fold([(kind, False, False, zlib.crc32(text.encode("utf-8", "replace")), False) for kind, text in blocks])
+
+
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    return [block for block in blocks if block[0][0] == "+"]
 
 
 def content_kinds(wrapper: list[Token]) -> list[str]:
-    """Kinds of blocks that hold main text.
+    """Kinds of blocks that hold main text on pages without an article.
 
-    That is what lies in articles. On hosts without any, it is the slots outside menus and
-    the like, or all such blocks if no text differs between the host's pages.
+    That is the slots outside menus and the like, and the optional blocks whose text no other
+    page has, or all blocks outside menus if there are neither.
     """
-    for chosen in ([t for t in wrapper if t[0][0] == "+"],
-                   [t for t in wrapper if t[0][0] == "?" and t[3] is None],
+    for chosen in ([t for t in wrapper if t[0][0] == "?" and (t[3] is None or t[1] and not t[4])],
                    [t for t in wrapper if t[0][0] == "?"]):
         if chosen:
             return sorted({t[0] for t in chosen})
@@ -147,7 +151,7 @@ def content_kinds(wrapper: list[Token]) -> list[str]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host with its wrapper as JSON: ``host, wrapper``.
+    """One row per host that has pages without an article, with their wrapper as JSON: ``host, wrapper``.
 
     Pages are aligned within their partitions first, so a host's wrappers, not its pages,
     meet in one task, and those of large hosts in two steps.
@@ -163,7 +167,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                tokens = page_tokens(page)
+                blocks = page_blocks(page or "")
+                if article_blocks(blocks):
+                    continue
+                tokens = page_tokens(blocks)
                 wrappers[host] = align(wrappers[host], tokens) if host in wrappers else tokens
                 if len(wrappers) > 10_000:
                     yield emit()
@@ -198,9 +205,13 @@ def extract(pages: DataFrame) -> DataFrame:
     kinds = saved(infer_wrappers(hosted).select("host", F.pandas_udf(content, "array<string>")("wrapper").alias("kinds")),
                   "page-wrappers")
 
+    def main_text(page: str | None, wanted: list[str] | None) -> str:
+        blocks = page_blocks(page or "")
+        chosen = article_blocks(blocks) or [b for b in blocks if b[0] in set(wanted if wanted is not None else ())]
+        return "\n".join(text for _, text in chosen)
+
     def take(texts: pd.Series, kinds: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(text for kind, text in page_blocks(page or "") if kind in set(wanted))
-                          for page, wanted in zip(texts, kinds, strict=True)], dtype=object)
+        return pd.Series([main_text(*x) for x in zip(texts, kinds, strict=True)], dtype=object)
 
     return hosted.join(kinds, "host", "left").select(
         "page_id", "url", F.pandas_udf(take, "string")("html", "kinds").alias("text"))

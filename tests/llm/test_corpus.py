@@ -182,6 +182,21 @@ def test_main_text_of_pages(spark):
     assert not {"Top", "ok", "ad", "nice 1"} & set(got[1].split("\n"))
 
 
+def test_pages_without_article_on_a_host_with_articles(spark):
+    pages = ["<body><nav>Menu</nav><article><p>story</p></article></body>", "<body><nav>Menu</nav><div><p>first text</p></div></body>",
+             "<body><nav>Menu</nav><div><p>second text</p></div></body>"]
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "story", 1: "first text", 2: "second text"}
+
+
+def test_blocks_that_only_one_page_has_are_content(spark):
+    page = "<body><div><p>text {0}</p>{1}</div><h6>All rights</h6></body>"
+    rows = [(i, "http://a.example/x", page.format(i, "<blockquote>said once</blockquote>" if i == 1 else "")) for i in range(4)]
+    got = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "text 0", 1: "text 1\nsaid once", 2: "text 2", 3: "text 3"}
+
+
 def test_repeated_passages_are_cut_once(spark):
     draw = random.Random(8)
     passage = words(draw, 70) + "."
