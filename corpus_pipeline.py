@@ -33,10 +33,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Rows that repeat a kept id and text are copies of that document, and one of them stays.
+    """
     groups = saved(neardup.near_duplicates(docs, width=5, percent=80), "near-duplicates")
     gone = groups.where(~F.col("kept")).select("doc_id").distinct().hint("merge")  # grows with the corpus
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(gone, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
+    return left.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seglab.llm import (
     archive,
     decontamination,
@@ -249,6 +250,14 @@ def test_questions_with_other_numbers_and_names(spark):
     assert found == {(0, 1), (1, 1)}
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    draw = random.Random(12)
+    text, other = words(draw, 60), words(draw, 60)
+    docs = spark.createDataFrame([(1, text, None), (1, text, None), (2, text, None), (3, other, None)], DOCS)
+    got = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, text), (3, other)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
