@@ -146,8 +146,26 @@ def _lit_struct(row, df: DataFrame, key_cols: Sequence[str]):
 def sample_exact(df: DataFrame, n: int, seed: int, key_cols: Sequence[str]) -> DataFrame:
     """Exactly min(n, rows) distinct rows, the same for the same seed and rows.
 
-    Rows with the smallest seeded hash are taken; the ordered limit runs as a top-n per
-    partition and a merge of at most n rows per partition.
+    Rows with the smallest seeded hash are taken. Counts per hash bucket first tell up to
+    which bucket they lie, so that only about n rows reach the final sort.
     """
-    return (df.withColumn("__h", seeded_hash(seed, key_cols))
-            .orderBy("__h", *key_cols).limit(int(n)).drop("__h"))
+    hashed = df.withColumn("__h", seeded_hash(seed, key_cols))
+    return below_cutoff(hashed, int(n)).orderBy("__h", *key_cols).limit(int(n)).drop("__h")
+
+
+def below_cutoff(hashed: DataFrame, n: int) -> DataFrame:
+    """The rows of ``hashed`` up to the bucket of ``__h`` that holds the n-th smallest.
+
+    The bucket is found by the hash's top 16 bits and, inside that one, by the next 16.
+    """
+    rows, wanted = hashed.select("__h"), n
+    for bits in (BUCKET_BITS, 2 * BUCKET_BITS):
+        bucket = F.shiftright(F.col("__h"), 64 - bits)
+        upto = F.sum("count").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        last = (rows.groupBy(bucket.alias("__b")).count().withColumn("__upto", upto)
+                .where(F.col("__upto") >= wanted).orderBy("__b").first())
+        if last is None:  # fewer than n rows
+            return hashed
+        cut = bucket <= last["__b"]
+        rows, wanted = rows.where(bucket == last["__b"]), wanted - (last["__upto"] - last["count"])
+    return hashed.where(cut)

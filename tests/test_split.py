@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seglab.operators.split import exact_split, sample_exact, split_sizes
+from seglab.operators.split import below_cutoff, exact_split, sample_exact, seeded_hash, split_sizes
 
 
 @pytest.mark.parametrize("n,expected", [(200, (120, 40, 40)), (150, (90, 30, 30)), (11, (6, 2, 3))])
@@ -63,3 +63,12 @@ def test_sample_exact(spark):
     b = sorted(r["id"] for r in sample_exact(df.repartition(5), 40, 123, ["id"]).collect())
     assert a == b and len(set(a)) == 40
     assert sample_exact(df, 1000, 123, ["id"]).count() == 500
+
+
+def test_sample_sorts_about_n_rows(spark):
+    rows = spark.range(200_000).withColumn("__h", seeded_hash(7, ["id"]))
+    below = below_cutoff(rows, 500)
+    assert 500 <= below.count() <= 510
+    want = [r.id for r in rows.orderBy("__h", "id").limit(500).collect()]
+    assert [r.id for r in sample_exact(spark.range(200_000), 500, 7, ["id"]).collect()] == want
+    assert sample_exact(spark.range(20), 500, 7, ["id"]).count() == 20
