@@ -24,24 +24,38 @@ def template(text: Column, values: bool = False) -> Column:
     """The text as lower-case words parted by single blanks, with ``unit_``, ``num_`` and
     ``name_`` for units, numbers and names; ``values`` appends what each one stands for.
 
-    A name is a capitalised word that follows another word within a sentence.
+    A name is a capitalised word that follows another word within a sentence. One that opens
+    a sentence may be a name or not, and becomes ``open_`` with the word itself.
     """
     value = "$1" if values else ""
     text = F.regexp_replace(text, r"_|(?<=\d)[.,:/](?=\d)", "")
     text = F.regexp_replace(text, rf"(?<=\d)[ -]?({UNITS})\b", f" unit_{value} ")
     text = F.regexp_replace(text, r"(\d+)", f" num_{value} ")
     text = F.regexp_replace(text, r"(?<=[\p{L}\d_,;] )(\p{Lu}\p{Ll}+)", f"name_{value}")
+    text = F.regexp_replace(text, r"(?<![\p{L}\d_])(\p{Lu}\p{Ll}+)", "open_$1")
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}_]+", " "))
 
 
+def _readings(words: Column) -> Column:
+    """Hashes of a window with sentence openings read as plain words and, if it has any, as names."""
+    def bare(text: Column) -> Column:
+        return F.xxhash64(F.regexp_replace(text, r"_[^ ]+", "_"))
+
+    plain = bare(F.replace(words, F.lit("open_"), F.lit("")))
+    return F.when(F.contains(words, F.lit("open_")), F.array(plain, bare(F.replace(words, F.lit("open_"), F.lit("name_"))))).otherwise(F.array(plain))
+
+
 def _windows(frame: DataFrame, *keys: str) -> DataFrame:
-    """``keys, at, window, words`` for every run of WIDTH template words in ``text``."""
+    """``keys, at, window, reading, words`` for every run of WIDTH template words in ``text``.
+
+    ``window`` tells windows apart; they match where any ``reading`` of theirs is equal.
+    """
     words = frame.select(*keys, F.split(template(F.col("text"), values=True), " ").alias("words"))
     starts = F.sequence(F.lit(1), F.size("words") - WIDTH + 1)
     placed = (words.where(F.size("words") >= WIDTH).select(*keys, "words", F.explode(starts).alias("at"))
               .select(*keys, "at", F.slice("words", F.col("at"), WIDTH).alias("words")))
-    bare = F.regexp_replace(F.array_join("words", " "), r"_[^ ]+", "_")
-    return placed.select(*keys, "at", F.xxhash64(bare).alias("window"), "words")
+    read = placed.select(*keys, "at", "words", _readings(F.array_join("words", " ")).alias("readings"))
+    return read.select(*keys, "at", F.get("readings", F.lit(0)).alias("window"), F.explode("readings").alias("reading"), "words")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -57,15 +71,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     # Neighbouring windows of a document that don't overlap are enough to find candidates:
     # a passage of nine words holds one of them wherever it starts.
     steps = F.regexp_extract_all(template(F.col("text")), F.lit(rf"(?:[^ ]+ ){{{WIDTH - 1}}}[^ ]+"), F.lit(0))
-    probes = docs.select("doc_id", F.explode(steps).alias("words")).select("doc_id", F.xxhash64("words").alias("window"))
-    pairs = saved(probes.join(items.select("item_id", "window").distinct(), "window")
+    probes = docs.select("doc_id", F.explode(steps).alias("words")).select("doc_id", F.explode(_readings(F.col("words"))).alias("reading"))
+    pairs = saved(probes.join(items.select("item_id", "reading").distinct(), "reading")
                   .select("doc_id", "item_id").distinct(), "benchmark-candidates")
 
     # saved first, or the optimizer would make templates of all texts before the join
-    suspects = _windows(saved(docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "benchmark-suspects"), "doc_id")
-    wanted = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
-    matches = suspects.join(wanted, "window").withColumn("shift", F.col("at") - F.col("item_at"))
-    slots = F.filter(F.arrays_zip("item_words", "words"), lambda x: F.contains(x["item_words"], F.lit("_")))
+    suspects = _windows(saved(docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "benchmark-suspects"), "doc_id").drop("window")
+    wanted = items.select("item_id", "window", "reading", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
+    matches = suspects.join(wanted, "reading").withColumn("shift", F.col("at") - F.col("item_at"))
+    # an opening word that stays the same says nothing of names
+    slots = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(
+        F.replace(a, F.lit("open_"), F.lit("name_")).alias("item_words"), F.replace(b, F.lit("open_"), F.lit("name_")).alias("words"),
+        (F.contains(a, F.lit("_")) & ~(F.startswith(a, F.lit("open_")) & (F.substring_index(a, "_", -1) == F.substring_index(b, "_", -1)))).alias("filled"))),
+        lambda x: x["filled"])
     laid = (matches.groupBy("doc_id", "item_id", "shift")
             .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")))
     values = F.size(F.array_distinct(F.transform("slots", lambda x: x["item_words"])))

@@ -250,6 +250,15 @@ def test_questions_with_other_numbers_and_names(spark):
     assert found == {(0, 1), (1, 1)}
 
 
+def test_questions_whose_sentences_open_with_names(spark):
+    item = ("Anna has 3 apples and a large basket of ripe pears. Ben has 5 plums and eats two of them at noon. "
+            "How many pieces of fruit are left for the evening")
+    texts = [item.replace("Anna", "Clara").replace("Ben", "David"), item.lower(), item, "Anna has nothing. Ben has no plums at all. How many are left"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.share for r in found} == {0: 1, 1: 1, 2: 1}
+
+
 def test_one_row_of_a_repeated_document_stays(spark):
     draw = random.Random(12)
     text, other = words(draw, 60), words(draw, 60)
