@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +51,24 @@ def text_pieces(texts: pd.Series, budget: int, overlap: int = 0) -> Iterator[tup
                 rows, pieces, held = [], [], 0
     if rows:
         yield rows, pieces
+
+
+#: Lower case of every byte, for ASCII letters only.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true entries starts, and how long it is."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
+def packed(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first ``sizes`` bytes (1 to 8; more count as 8) from each start as one number.
+
+    Numbers order as the bytes do. ``text`` must go on for eight bytes beyond each start.
+    """
+    words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))[starts].astype(np.uint64)
+    unused = (8 * (8 - np.minimum(sizes, 8))).astype(np.uint64)
+    return words >> unused << unused

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from seglab.llm import (
     archive,
     decontamination,
+    divergence,
     extraction,
     language,
     lines,
     neardup,
+    negatives,
+    ngrams,
     packing,
     private,
     search,
@@ -91,3 +94,23 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with passages cut that repeat earlier text."""
     return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth labelled embedding, with scores in steps of 1/256."""
+    rows = embeddings.where(search.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    return negatives.mine(rows.select(F.col("vec_id").alias("id"), "label", whole.alias("vector")), F.col("id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids is held out of the model."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_remainder(F.col("doc_id"), 5) == 1
+    model = ngrams.fit(docs.where(~F.coalesce(held_out, F.lit(True))))
+    return ngrams.score(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence of every source of a language from the others, and the words behind it."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
