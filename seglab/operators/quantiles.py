@@ -120,6 +120,13 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
     return QuantileTable(group_cols, probs, result, extras)
 
 
+def _join_groups(rows: DataFrame, table: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Join on the group columns, where null is a group like any other."""
+    renamed = table.withColumnsRenamed({g: f"__g_{g}" for g in group_cols})
+    same = [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group_cols]
+    return rows.join(renamed, same).drop(*(f"__g_{g}" for g in group_cols))
+
+
 def _narrow(spark, base: DataFrame, group_cols: list[str], schema: T.StructType,
             targets: list[tuple], limit: int) -> list[tuple]:
     """Shrink brackets that may hold more than ``limit`` rows, keeping them exact.
@@ -145,7 +152,7 @@ def _narrow(spark, base: DataFrame, group_cols: list[str], schema: T.StructType,
         v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
         bucket = F.when(v < lo, F.lit(-1)).otherwise(
             F.least(F.floor((v - lo) / (hi - lo) * NARROW_BUCKETS), F.lit(NARROW_BUCKETS - 1))).cast("int")
-        counts = (base.join(wide_df, group_cols).where(v <= hi)
+        counts = (_join_groups(base, wide_df, group_cols).where(v <= hi)
                   .groupBy(*group_cols, "i", bucket.alias("b"))
                   .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
                   .collect())
@@ -199,7 +206,7 @@ def _bracket_pass(spark, base: DataFrame, group_cols: list[str], probs: list[flo
     target_df = spark.createDataFrame(targets, schema)
     if len(targets) <= BROADCAST_GROUP_LIMIT:
         target_df = F.broadcast(target_df)
-    tagged = base.join(target_df, group_cols)
+    tagged = _join_groups(base, target_df, group_cols)
     tagged = (tagged.where(F.col("v") <= F.col("hi"))
               .withColumn("x", F.when(F.col("v") >= F.col("lo"), F.col("v"))))
     keys = group_cols + ["i", "k0", "k1", "frac"]

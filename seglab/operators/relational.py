@@ -69,6 +69,25 @@ def latest_per_key(events: DataFrame, keys: Sequence[str], date_col: str) -> Dat
     return events.groupBy(*keys).agg(F.max(date_col).alias(date_col))
 
 
+def changed_dates(old: DataFrame, new: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
+    """What changed between two copies of a table: ``keys, change, old_date, new_date``.
+
+    ``change`` is 'added' or 'removed' for keys that only one copy has, and 'redated' where the
+    date differs; other keys are left out. Null is a key like any other. Of rows that repeat a
+    key, the latest date counts. One grouped aggregate, combined before the shuffle.
+    """
+    def side(df: DataFrame, is_new: bool) -> DataFrame:
+        dates = [F.col(date_col) if is_new == wanted else F.lit(None).cast(df.schema[date_col].dataType) for wanted in (False, True)]
+        return df.select(*keys, F.lit(is_new).alias("is_new"), dates[0].alias("old_date"), dates[1].alias("new_date"))
+
+    both = side(old, False).unionByName(side(new, True)).groupBy(*keys).agg(
+        F.bool_or(~F.col("is_new")).alias("was"), F.bool_or("is_new").alias("is"),
+        F.max("old_date").alias("old_date"), F.max("new_date").alias("new_date"))
+    change = (F.when(~F.col("was"), "added").when(~F.col("is"), "removed")
+              .when(~F.col("old_date").eqNullSafe(F.col("new_date")), "redated"))
+    return both.select(*keys, change.alias("change"), "old_date", "new_date").where("change is not null")
+
+
 def in_day_range(col: Column | str, lo: str | dt.date, hi: str | dt.date) -> Column:
     """Calendar days lo..hi, both included; a later time on day ``hi`` still counts."""
     c = F.col(col) if isinstance(col, str) else col
@@ -86,12 +105,10 @@ def transposed_head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataF
     cols = df.columns
     top = df.orderBy(*order_by).limit(n)
     numbered = top.withColumn("__rn", F.row_number().over(Window.orderBy(*order_by)))
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                        F.col(c).cast("string").alias("value")) for i, c in enumerate(cols)]
-    long = numbered.select("__rn", F.explode(F.array(*entries)).alias("e")).select(
-        "__rn", "e.column_name", "e.position", "e.value")
-    wide = (long.groupBy("column_name", "position")
-            .pivot("__rn", list(range(1, n + 1))).agg(F.first("value")))
-    return wide.select("column_name", F.col("position").cast("int"),
-                       *[F.col(str(i)).alias(f"row_{i}") for i in range(1, n + 1)])
+    # one row of n arrays, also where the table is empty
+    rows = numbered.agg(*[F.max(F.when(F.col("__rn") == i, F.array(*[F.col(c).cast("string") for c in cols]))).alias(f"row_{i}")
+                          for i in range(1, n + 1)])
+    names = F.posexplode(F.array(*[F.lit(c) for c in cols])).alias("__at", "column_name")
+    return rows.select("*", names).select("column_name", (F.col("__at") + 1).alias("position"),
+                                          *[F.get(f"row_{i}", F.col("__at")).alias(f"row_{i}") for i in range(1, n + 1)])
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from seglab.functions.columns import nan_to_null, student_t_p
 from seglab.operators.quantiles import BROADCAST_GROUP_LIMIT, exact_quantiles
+from seglab.session import fresh_dir
 
 GRID_POINTS = 200
 KERNEL_REACH = 40.0
@@ -49,7 +50,7 @@ def pearson_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for j, (x, y) in enumerate(pairs):
         denom = F.sqrt(F.col(f"sxx{j}") * F.col(f"syy{j}"))
         r = F.when((F.col(f"n{j}") >= 2) & (denom > 0), F.try_divide(F.col(f"sxy{j}"), denom))
-        entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"),
+        entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
                                 F.col(f"n{j}").cast("bigint").alias("n"),
                                 _clamp_unit(r).alias("r")))
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
@@ -89,7 +90,10 @@ def average_ranks(df: DataFrame, value: str, partition: Sequence[str] = (),
     spark = df.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(*part, value).count()
-    ranged = counts.repartitionByRange(slices, *part, value).withColumn("__slice", F.spark_partition_id())
+    # saved, since the running counts and the offsets must see the same slices
+    path = fresh_dir(spark, "rank_slices")
+    counts.repartitionByRange(slices, *part, value).withColumn("__slice", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     totals = ranged.groupBy(*part, "__slice").agg(F.sum("count").alias("__tot"))
     before = (Window.partitionBy(*part).orderBy("__slice")
               .rowsBetween(Window.unboundedPreceding, -1))

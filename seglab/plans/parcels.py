@@ -19,9 +19,9 @@ from seglab.functions.columns import (cut_right_closed, fixed_width_parts, inter
 from seglab.operators import clean, cluster, profile, stats
 from seglab.operators.quantiles import approx_quantiles, unpivot_numeric
 from seglab.operators.features import fit_standard, sigma_bands
-from seglab.operators.relational import in_day_range, latest_per_key, lookup_star_join, transposed_head
+from seglab.operators.relational import changed_dates, in_day_range, latest_per_key, lookup_star_join, transposed_head
 from seglab.operators.split import exact_split, sample_exact
-from seglab.sources.files import cached_extract, read_table
+from seglab.sources.files import cached_extract, read_table, saved_in
 
 PARCELS = "parcels"
 SALES = "parcel_sales"
@@ -136,7 +136,8 @@ def enriched_schema(spark: SparkSession, data_dir: str) -> T.StructType:
                         + [T.StructField(desc, T.StringType(), True) for _, _, desc in LOOKUPS])
 
 
-def enriched_single_family_sales(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+def enriched_single_family_sales(spark: SparkSession, data_dir: str, cache_root: str | None = None,
+                                 refresh: bool = False) -> DataFrame:
     """Single-family parcels with their latest 2017 sale per error value and descriptions.
 
     The date filter applies after the latest date is taken, so an error value whose latest
@@ -144,15 +145,47 @@ def enriched_single_family_sales(spark: SparkSession, data_dir: str, cache_root:
     """
     return cached_extract(
         spark, "enriched_single_family_sales", [data_dir, "land use 261", YEAR_LO, YEAR_HI],
-        lambda: _enriched(spark, data_dir, F.col("propertylandusetypeid") == SINGLE_FAMILY), cache_root)
+        lambda: _enriched(spark, data_dir, F.col("propertylandusetypeid") == SINGLE_FAMILY), cache_root, refresh)
 
 
-def enriched_located_sales(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+def refresh_single_family(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+    """Replace the saved single-family extract by one of the present input; report what changed.
+
+    One row per (id, logerror) that was added, removed or redated, with both dates. If the
+    rebuild fails, the old copy stays in use.
+    """
+    old = enriched_single_family_sales(spark, data_dir, cache_root)
+    new = enriched_single_family_sales(spark, data_dir, cache_root, refresh=True)
+    return changed_dates(old, new, ["id", "logerror"], "transactiondate")
+
+
+def enriched_located_sales(spark: SparkSession, data_dir: str, cache_root: str | None = None,
+                           refresh: bool = False) -> DataFrame:
     """Parcels with both coordinates, with their latest 2017 sale per error value and descriptions."""
     return cached_extract(
         spark, "enriched_located_sales", [data_dir, "coordinates present", YEAR_LO, YEAR_HI],
         lambda: _enriched(spark, data_dir, F.col("latitude").isNotNull() & F.col("longitude").isNotNull()),
-        cache_root)
+        cache_root, refresh)
+
+
+def located_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each recorded (parcelid, logerror) reaches the located extract, or does not.
+
+    ``outcome`` is the first that applies: 'no parcel', 'other year' (by the latest date),
+    'no coordinates', else 'extracted'. ``source_rows`` counts the sale rows behind the key and
+    ``extract_rows`` the extract's rows for it: one per record of the parcel with coordinates.
+    Sales and parcels are each reduced to their keys before they meet.
+    """
+    keyed = sales(spark, data_dir).groupBy("parcelid", "logerror").agg(
+        F.max("transactiondate").alias("latest_date"), F.count("*").alias("source_rows"))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    records = parcels(spark, data_dir).groupBy("parcelid").agg(F.count_if(located).alias("located"))
+    in_year = F.coalesce(in_day_range("latest_date", YEAR_LO, YEAR_HI), F.lit(False))
+    outcome = (F.when(F.col("located").isNull(), "no parcel").when(~in_year, "other year")
+               .when(F.col("located") == 0, "no coordinates").otherwise("extracted"))
+    extracted = F.when(outcome == "extracted", F.col("located")).otherwise(0)
+    return keyed.join(records, "parcelid", "left").select(
+        "parcelid", "logerror", "latest_date", "source_rows", extracted.cast("long").alias("extract_rows"), outcome.alias("outcome"))
 
 
 # ---------------------------------------------------------------- cleaning and features
@@ -183,8 +216,8 @@ def clean_features(spark: SparkSession, data_dir: str, seed: int = SEED,
     rows with any missing cell; error = 10^logerror; exact-size seeded 60/20/20 split.
     Saved for reuse, as every analysis job starts from it.
     """
-    return cached_extract(spark, "clean_features", [data_dir, seed, "v1"],
-                          lambda: _clean(enriched_located_sales(spark, data_dir, cache_root), seed), cache_root)
+    located = enriched_located_sales(spark, data_dir, cache_root)
+    return cached_extract(spark, "clean_features", [saved_in(located), seed], lambda: _clean(located, seed), cache_root)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = SEED) -> DataFrame:
@@ -237,7 +270,7 @@ def quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated q1 and q3 of the outlier columns, with the spread between them."""
     p = parcels(spark, data_dir)
     fences = clean.tukey_fences(p, OUTLIER_COLUMNS)
-    rows = [(c, *fences.values[c][:3]) for c in OUTLIER_COLUMNS if c in fences.values]
+    rows = [(c, *fences.values.get(c, (0, None, None))[:3]) for c in OUTLIER_COLUMNS]
     df = spark.createDataFrame(rows, "column_name string, n bigint, q1 double, q3 double")
     return df.withColumn("iqr", F.col("q3") - F.col("q1"))
 
@@ -310,12 +343,18 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.outlier_summary(scored, names)
 
 
+def with_every_column(quantiles: DataFrame) -> DataFrame:
+    """A row for every outlier column, with n = 0 and no quantiles where it has no values."""
+    columns = quantiles.sparkSession.createDataFrame([(c,) for c in OUTLIER_COLUMNS], "column_name string")
+    return columns.join(quantiles, "column_name", "left").fillna(0, "n")
+
+
 def approx_outlier_screen(spark: SparkSession, data_dir: str, k: float = 1.5,
                           accuracy: int = 10000) -> DataFrame:
     """Fences from one-pass approximate quartiles, with exact counts beyond them."""
     p = parcels(spark, data_dir)
     long = unpivot_numeric(p, OUTLIER_COLUMNS)
-    q = approx_quantiles(long, ["column_name"], "value", [0.25, 0.75], accuracy)
+    q = with_every_column(approx_quantiles(long, ["column_name"], "value", [0.25, 0.75], accuracy))
     q = q.select("column_name", "n", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     q = q.withColumns({"lower": F.col("q1") - k * (F.col("q3") - F.col("q1")),
                        "upper": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
@@ -331,7 +370,7 @@ def approx_outlier_screen(spark: SparkSession, data_dir: str, k: float = 1.5,
 
 def approx_parcel_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     long = unpivot_numeric(parcels(spark, data_dir), OUTLIER_COLUMNS)
-    q = approx_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], accuracy)
+    q = with_every_column(approx_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], accuracy))
     return q.select("column_name", F.col("n").cast("bigint"), F.col("q0").alias("q1"),
                     F.col("q1").alias("q2"), F.col("q2").alias("q3"))
 
@@ -460,6 +499,16 @@ def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.linear_trends(clean_features(spark, data_dir), CONTINUOUS, "logerror")
 
 
+def trend_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log error of every cleaned sale beside its value on each feature's trend line."""
+    rows = clean_features(spark, data_dir)
+    lines = {r["feature"]: r for r in trend_lines(spark, data_dir).collect()}
+    points = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("x"),
+                       (F.lit(lines[c]["slope"]).cast("double") * F.col(c) + F.lit(lines[c]["intercept"]).cast("double")).alias("fitted"))
+              for c in CONTINUOUS]
+    return rows.select("id", "logerror", F.inline(F.array(*points))).select("id", "feature", "x", "logerror", "fitted")
+
+
 # ---------------------------------------------------------------- segments
 
 def segment_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:

@@ -14,7 +14,6 @@ _HERE = Path(__file__).parent
 STATEMENT_FILES = {
     "sales_in_year": "sales_dated_2017.sql",
     "latest_sale_per_error": "latest_date_per_parcel_error.sql",
-    "single_family_sales_2017": "single_family_attributes_sold_2017.sql",
     "parcel_quartiles": "outlier_column_quartiles.sql",
     "zip_outlier_rates": "zip_high_value_shares.sql",
     "zip_error_moments": "zip_error_moments.sql",

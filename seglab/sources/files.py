@@ -52,9 +52,13 @@ def cache_key(*parts: object) -> str:
 
 
 def cached_extract(spark: SparkSession, name: str, identity: Sequence[object],
-                   build: Callable[[], DataFrame], root: str | None = None) -> DataFrame:
+                   build: Callable[[], DataFrame], root: str | None = None, refresh: bool = False) -> DataFrame:
     """Read the saved copy of an extract, or build it, save it and read it back.
 
+    A saved copy is read as it is, even where its input has changed since. ``refresh`` builds
+    a new copy from the present input, which counts from then on; if that fails, the copy
+    before it still does. Tables that read the copy before it go on doing so.
+
     The copy lives in ``<root>/<name>-<digest>/<attempt>/`` where the digest covers
     ``identity`` (source paths and the query) and the library version, so two different
     queries, or two versions of one query, never share a copy. A copy counts only when complete (it has Spark's ``_SUCCESS`` marker); an
@@ -64,14 +68,21 @@ def cached_extract(spark: SparkSession, name: str, identity: Sequence[object],
     from seglab import __version__
     root = root or f"{shared_dir(spark)}/extracts"
     base = f"{root}/{name}-{cache_key(name, __version__, *identity)}"
-    for attempt in list_dirs(spark, base):
-        if is_complete(spark, attempt):
-            return spark.read.parquet(attempt)
-    target = f"{base}/{uuid.uuid4().hex}"
+    attempts = list_dirs(spark, base)
+    if not refresh:
+        for attempt in reversed(attempts):
+            if is_complete(spark, attempt):
+                return spark.read.parquet(attempt)
+    target = f"{base}/{len(attempts):08d}-{uuid.uuid4().hex}"
     build().write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
+def saved_in(extract: DataFrame) -> str:
+    """The folder of a saved extract. Each copy has its own, so this tells copies apart."""
+    return extract.inputFiles()[0].rsplit("/", 1)[0]
+
+
 def keyed_scan(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Check that the key columns are never null and never repeated; fail otherwise.
 
@@ -95,7 +106,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     """Read delimited text with a header line.
 
     With a declared ``schema`` nothing is inferred, and in strict mode a row that does not
-    parse fails the job. Without one, types are inferred and whole-number columns are
+    parse fails the job, whichever columns are read. Without one, types are inferred and whole-number columns are
     widened to bigint.
     """
     reader = (spark.read.option("header", True).option("sep", sep)
@@ -107,7 +118,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     if schema is not None:
         if isinstance(schema, str):
             schema = T._parse_datatype_string(schema)
-        return _restore_empty(reader.schema(schema).csv(path))
+        rows = reader.schema(schema).csv(path)
+        if strict:  # Spark parses only the columns in use, so this uses them all
+            rows = rows.where(F.abs(F.hash(*rows.columns).cast("long")) >= 0)
+        return _restore_empty(rows)
     df = _restore_empty(reader.option("inferSchema", True).csv(path))
     return df.select([F.col(f.name).cast("bigint").alias(f.name)
                       if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from seglab.plans import exports, flowers, parcels as P, shoppers
 from seglab.plans.sql import STATEMENT_FILES, oracle_statements
 from seglab.session import fresh_dir
+from seglab.sources.files import cached_extract
 from seglab.streaming import sales as S
 
 JOBS = {
     "sales_in_year": P.sales_in_year,
     "latest_sale_per_error": P.latest_sale_per_error,
-    "single_family_sales_2017": P.single_family_sales_2017,
     "parcel_quartiles": P.quartiles,
     "zip_outlier_rates": P.zip_outlier_rates,
     "zip_error_moments": P.zip_error_moments,
@@ -293,7 +293,7 @@ def test_parcel_correlations_and_lines_match_numpy(spark, small_dir):
     assert len(got) == len(cols) * (len(cols) - 1) // 2
     for i, a in enumerate(cols):
         for b in cols[i + 1:]:
-            r = got[(b, a)]
+            r = got[(a, b)]
             xa, xb = cf[a].astype(float), cf[b].astype(float)
             if xa.std() == 0 or xb.std() == 0:
                 assert r["r"] is None
@@ -325,9 +325,14 @@ def test_parcel_densities_match_numpy(spark, small_dir):
         assert rows.group_mean.iloc[0] == pytest.approx(x.mean())
 
 
-def test_wide_extracts_on_hand_made_sales(spark, small_dir):
-    """Three parcels; latest dates per error value decide which rows the extracts hold."""
-    folder = f"{fresh_dir(spark, 'hand-made')}"
+def write_sales(spark, folder, sold):
+    spark.createDataFrame(sold, "parcelid long, logerror double, transactiondate date").withColumn(
+        "recorded_at", F.lit(None).cast("timestamp_ntz")).write.mode("overwrite").parquet(f"{folder}/parcel_sales.parquet")
+
+
+def three_parcels(spark, small_dir):
+    """A folder of tables with parcels 1 to 3: the second is a condo, the third has no latitude."""
+    folder = fresh_dir(spark, "hand-made")
     real = spark.read.parquet(f"{small_dir}/parcels.parquet")
     cells = {"id": "id", "parcelid": "id", "latitude": "if(id = 3, null, 1.0)", "longitude": "1.0",
              "propertylandusetypeid": "if(id = 2, 266, 261)", "heatingorsystemtypeid": "id"}
@@ -335,11 +340,16 @@ def test_wide_extracts_on_hand_made_sales(spark, small_dir):
                              ).write.parquet(f"{folder}/parcels.parquet")
     for name in ("aircon", "arch_style", "building_class", "heating", "land_use", "story", "construction"):
         spark.read.parquet(f"{small_dir}/{name}_types.parquet").write.parquet(f"{folder}/{name}_types.parquet")
+    return folder
+
+
+def test_wide_extracts_on_hand_made_sales(spark, small_dir):
+    """Three parcels; latest dates per error value decide which rows the extracts hold."""
+    folder = three_parcels(spark, small_dir)
     day = dt.date
     sold = [(1, 0.5, day(2017, 3, 1)), (1, 0.5, day(2017, 8, 1)), (1, 0.7, day(2018, 1, 2)), (1, 0.7, day(2017, 2, 1)),
             (2, 0.1, day(2017, 12, 31)), (3, 0.2, day(2017, 1, 1)), (3, 0.3, day(2016, 12, 31)), (9, 0.4, day(2017, 5, 5))]
-    spark.createDataFrame(sold, "parcelid long, logerror double, transactiondate date").withColumn(
-        "recorded_at", F.lit(None).cast("timestamp_ntz")).write.parquet(f"{folder}/parcel_sales.parquet")
+    write_sales(spark, folder, sold)
 
     def rows(df):
         return {(r.id, r.logerror, r.transactiondate, r.propertylandusedesc) for r in df.collect()}
@@ -347,7 +357,67 @@ def test_wide_extracts_on_hand_made_sales(spark, small_dir):
     home, condo = "Single Family Home", "Condo Unit"
     described = P.parcel_lookup_join(spark, folder)
     assert {(r.id, r.propertylandusedesc) for r in described.collect()} == {(1, home), (2, condo), (3, home)}
+    assert P.single_family_sales_2017(spark, folder).count() == 4  # parcel 1 three times in 2017, parcel 3 once
     assert rows(P.enriched_single_family_sales(spark, folder)) == {
         (1, 0.5, day(2017, 8, 1), home), (3, 0.2, day(2017, 1, 1), home)}
     assert rows(P.enriched_located_sales(spark, folder)) == {
         (1, 0.5, day(2017, 8, 1), home), (2, 0.1, day(2017, 12, 31), condo)}
+    audit = {(r.parcelid, r.logerror): tuple(r)[2:] for r in P.located_sales_audit(spark, folder).collect()}
+    assert audit == {
+        (1, 0.5): (day(2017, 8, 1), 2, 1, "extracted"), (1, 0.7): (day(2018, 1, 2), 2, 0, "other year"),
+        (2, 0.1): (day(2017, 12, 31), 1, 1, "extracted"), (3, 0.2): (day(2017, 1, 1), 1, 0, "no coordinates"),
+        (3, 0.3): (day(2016, 12, 31), 1, 0, "other year"), (9, 0.4): (day(2017, 5, 5), 1, 0, "no parcel")}
+
+
+def test_refresh_replaces_the_saved_extract(spark, small_dir):
+    """Sales made up so that one key each is kept, redated, removed and added."""
+    folder, day = three_parcels(spark, small_dir), dt.date
+    before = [(1, 0.1, day(2017, 1, 1)), (1, 0.2, day(2017, 1, 1)), (1, 0.3, day(2017, 1, 1))]
+    write_sales(spark, folder, before)
+    assert P.enriched_single_family_sales(spark, folder).count() == 3
+    write_sales(spark, folder, [*before, (1, 0.2, day(2017, 5, 1)), (1, 0.3, day(2018, 1, 1)), (3, 0.4, day(2017, 6, 1))])
+    assert P.enriched_single_family_sales(spark, folder).count() == 3  # the saved copy, until a refresh
+    changes = {tuple(r) for r in P.refresh_single_family(spark, folder).collect()}
+    assert changes == {(1, 0.2, "redated", day(2017, 1, 1), day(2017, 5, 1)), (1, 0.3, "removed", day(2017, 1, 1), None),
+                       (3, 0.4, "added", None, day(2017, 6, 1))}
+    found = {(r.id, r.logerror): r.transactiondate for r in P.enriched_single_family_sales(spark, folder).collect()}
+    assert found == {(1, 0.1): day(2017, 1, 1), (1, 0.2): day(2017, 5, 1), (3, 0.4): day(2017, 6, 1)}
+    assert P.refresh_single_family(spark, folder).count() == 0
+
+
+def test_failed_refresh_keeps_the_old_copy(spark):
+    root = fresh_dir(spark, "failed-refresh")
+    cached_extract(spark, "x", [1], lambda: spark.range(3), root)
+    with pytest.raises(Exception, match="no luck"):
+        cached_extract(spark, "x", [1], lambda: spark.range(9).select(F.raise_error(F.lit("no luck")).cast("long").alias("id")), root, refresh=True)
+    assert cached_extract(spark, "x", [1], lambda: spark.range(9), root).count() == 3
+
+
+def test_audit_accounts_for_both_tables(spark, odd_dir):
+    audit = P.located_sales_audit(spark, odd_dir).toPandas()
+    assert not audit.duplicated(["parcelid", "logerror"]).any()
+    assert audit.source_rows.sum() == P.sales(spark, odd_dir).count()
+    assert audit.extract_rows.sum() == P.enriched_located_sales(spark, odd_dir).count()
+    assert ((audit.extract_rows > 0) == (audit.outcome == "extracted")).all()
+
+
+def test_fitted_values_lie_on_the_trend_lines(spark, small_dir):
+    rows = P.clean_features(spark, small_dir).toPandas().set_index("id")
+    for feature, part in P.trend_fitted(spark, small_dir).toPandas().set_index("id").groupby("feature"):
+        x = rows[feature].astype(float)
+        assert part.x.sort_index().equals(x.sort_index().rename("x"))
+        if x.std() > 0:
+            assert np.allclose(part.fitted, np.polyval(np.polyfit(x, rows.logerror, 1), part.x), atol=1e-6)
+            assert part.fitted.mean() == pytest.approx(part.logerror.mean())
+        else:
+            assert part.fitted.isna().all()
+
+
+def test_columns_without_values_and_empty_extracts_get_rows(spark, small_dir):
+    folder = three_parcels(spark, small_dir)  # eleven columns without any value
+    for job in (P.quartiles, P.approx_parcel_quartiles, P.approx_outlier_screen):
+        rows = job(spark, folder).collect()
+        assert sorted(r.column_name for r in rows) == sorted(P.OUTLIER_COLUMNS) and {(r.n, r.q1) for r in rows} == {(0, None)}
+    write_sales(spark, folder, [])
+    preview = P.extract_preview(spark, folder).collect()
+    assert [r.column_name for r in preview] == P.enriched_schema(spark, folder).names and {r.row_1 for r in preview} == {None}

@@ -74,3 +74,9 @@ def test_narrowed_brackets_stay_exact(spark, accuracy):
     for g, vals in groups.items():
         for i, p in enumerate(probs):
             assert qt.value((g,), i) == pytest.approx(np.quantile(vals, p), rel=1e-12), (g, p)
+
+
+def test_null_is_a_group_like_any_other(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0), (None, None)], "g string, v double")
+    table = exact_quantiles(df, ["g"], "v", [0.5])
+    assert table.value((None,), 0) == 1.5 and table.value(("a",), 0) == 5.0

@@ -164,3 +164,11 @@ def test_missing_version_is_an_error(spark):
     table = VersionedTable(spark, fresh_dir(spark, "no-version"), S.LATEST_SCHEMA)
     with pytest.raises(ValueError):
         table.read(3)
+
+
+def test_strict_reader_fails_on_a_bad_cell_of_an_unread_column(spark):
+    path = fresh_dir(spark, "bad-csv")
+    spark.createDataFrame([("a,day",), ("1,2017-01-01",), ("2,not a day",)], "value string").coalesce(1).write.text(path)
+    table = read_delimited(spark, path, schema="a bigint, day date")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        table.select("a").collect()
