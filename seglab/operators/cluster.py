@@ -6,13 +6,18 @@ of its rows and every row sits at its nearest centre. Each round broadcasts the
 centres inside one projection (distances are built-in expressions) and reduces k rows
 of partial sums; nothing but centres reaches the driver. Clusters are numbered by
 ascending centre, coordinate by coordinate, so reruns on the same rows agree.
+
+``saved_clusters`` fits once and keeps centres and scaler; later calls on the same rows, and
+rows that arrive later, read them.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -22,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seglab.session import default_parallelism
+from seglab.sources.files import cached_extract
 
-MAX_ROUNDS = 300
 RELATIVE_TOL = 1e-12
+VECTOR = "__features"
 
 
 @dataclass
@@ -67,7 +73,8 @@ def prepare_features(df: DataFrame, key_cols: Sequence[str], features: Sequence[
                      extra_cols: Sequence[str] = ()) -> DataFrame:
     """Rows with every feature present, hash-partitioned and sorted by key, persisted.
 
-    The fixed partitioning and order make MLlib's seeded start repeatable.
+    The fixed partitioning and order make MLlib's seeded start repeatable. The features are
+    also assembled once into the vector column that MLlib reads.
     """
     spark = df.sparkSession
     cols = list(dict.fromkeys([*key_cols, *features, *extra_cols]))
@@ -76,7 +83,8 @@ def prepare_features(df: DataFrame, key_cols: Sequence[str], features: Sequence[
         data = data.where(F.col(f).isNotNull() & ~F.isnan(F.col(f)))
     data = (data.repartition(default_parallelism(spark), *key_cols)
             .sortWithinPartitions(*key_cols))
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(data)
+    return vectors.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _round(data: DataFrame, features: list[str], centres: list[list[float]]):
@@ -92,7 +100,7 @@ def _farthest_row(data: DataFrame, features: list[str], centres, key_cols: Seque
     near = nearest_centre(features, centres)
     row = (data.select(*key_cols, *features, near.getField("d2").alias("__d2"))
            .orderBy(F.col("__d2").desc(), *key_cols).limit(1).first())
-    return [float(row[f]) for f in features]
+    return row["__d2"], [float(row[f]) for f in features]
 
 
 def _close(a: list[list[float]], b: list[list[float]]) -> bool:
@@ -104,21 +112,25 @@ def _close(a: list[list[float]], b: list[list[float]]) -> bool:
 
 
 def lloyd(data: DataFrame, features: list[str], centres: list[list[float]], key_cols: Sequence[str],
-          max_rounds: int = MAX_ROUNDS, reseed_empty: bool = True):
-    """Lloyd rounds from ``centres`` until the centres stop moving.
+          max_rounds: int | None = None, reseed_empty: bool = True):
+    """Lloyd rounds from ``centres`` until the centres stop moving, or for ``max_rounds``.
 
     An empty cluster is re-seeded at the row farthest from its centre (or, without
-    ``reseed_empty``, keeps its centre). Returns (centres, sizes, inertia, rounds).
+    ``reseed_empty``, keeps its centre). It is given up where every row lies on a centre.
+    Returns (centres, sizes, inertia, rounds).
     """
     k = len(centres)
     centres = [list(map(float, c)) for c in centres]
-    for rounds in range(1, max_rounds + 1):
+    for rounds in range(1, max_rounds + 1) if max_rounds else count(1):
         stats = _round(data, features, centres)
         new = [([float(stats[i][f]) for f in features] if i in stats else centres[i]) for i in range(k)]
         empty = [i for i in range(k) if i not in stats]
         if empty and reseed_empty and len(stats) > 0:
             for i in empty:
-                new[i] = _farthest_row(data, features, new, key_cols)
+                distance, new[i] = _farthest_row(data, features, new, key_cols)
+                if distance == 0:
+                    warnings.warn(f"only {len(stats)} clusters: the rows hold too few distinct points", stacklevel=2)
+                    return lloyd(data, features, [new[j] for j in sorted(stats)], key_cols, max_rounds)
             centres = new
             continue
         if _close(new, centres):
@@ -132,16 +144,17 @@ def lloyd(data: DataFrame, features: list[str], centres: list[list[float]], key_
     return centres, sizes, float(sum(r["sse"] for r in final.values())), max_rounds
 
 
-def mllib_start(data: DataFrame, features: list[str], k: int, seed: int, max_iter: int = MAX_ROUNDS) -> list[list[float]]:
+def mllib_start(data: DataFrame, k: int, seed: int, max_iter: int = 300) -> list[list[float]]:
     """Centres from MLlib's k-means (k-means|| start) on the persisted features.
 
     With tolerance 0 MLlib runs its own Lloyd rounds until the centres stop moving, so
     the exact DataFrame rounds that follow usually only confirm the fixed point.
     """
-    vec = VectorAssembler(inputCols=features, outputCol="__features").transform(data)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features",
-                   initMode="k-means||").fit(vec)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol=VECTOR, initMode="k-means||").fit(data)
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    if len(centres) < k:
+        warnings.warn(f"only {len(centres)} clusters: the rows hold too few distinct points", stacklevel=3)
+    return centres
 
 
 def kmeans(df: DataFrame, key_cols: Sequence[str], features: Sequence[str], k: int, seed: int = 123,
@@ -154,7 +167,7 @@ def kmeans(df: DataFrame, key_cols: Sequence[str], features: Sequence[str], k: i
     """
     features = list(features)
     data = data if data is not None else prepare_features(df, key_cols, features, extra_cols)
-    start = mllib_start(data, features, k, seed)
+    start = mllib_start(data, k, seed)
     centres, sizes, inertia, rounds = lloyd(data, features, start, key_cols)
     return ordered_result(data, key_cols, features, centres, sizes, inertia, rounds, extra_cols, cluster_col)
 
@@ -171,7 +184,7 @@ def ordered_result(data: DataFrame, key_cols, features, centres, sizes, inertia,
 
 
 def kmeans_from_centres(df: DataFrame, key_cols: Sequence[str], features: Sequence[str],
-                        centres: Sequence[Sequence[float]], max_rounds: int = MAX_ROUNDS) -> KMeansResult:
+                        centres: Sequence[Sequence[float]], max_rounds: int = 300) -> KMeansResult:
     """Deterministic Lloyd k-means from given starting centres.
 
     An empty cluster keeps its centre; ties go to the lower id; stops when no row
@@ -215,6 +228,52 @@ def elbow(df: DataFrame, key_cols: Sequence[str], features: Sequence[str], ks: S
 
     with ThreadPoolExecutor(max_workers=max(1, min(concurrent_fits, len(ks)))) as pool:
         results = list(pool.map(fit, ks))
+    data.unpersist()
     rows = [r for part in results for r in part]
     schema = "k int, cluster int, size bigint, centre array<double>, inertia double"
     return df.sparkSession.createDataFrame(rows, schema)
+
+
+MODEL_COLUMNS = ["model", "cluster", "feature", "size", "centre", "shift", "spread", "raw_centre"]
+
+
+def saved_clusters(df: DataFrame, name: str, key: str, features: Sequence[str], k: int, seed: int = 123,
+                   scaling: str = "standard", extra_cols: Sequence[str] = (), root: str | None = None) -> KMeansResult:
+    """Clusters of ``df`` on scaled features, from a saved model where one exists.
+
+    ``scaling`` is 'standard' (mean and population deviation), 'range' (minimum and width) or
+    'none'. Rows with a missing feature are left out. The model belongs to these very rows:
+    their number and a sum of their hashes are part of its name, beside k, seed and scaling, so
+    any change leads to a new fit. ``extra['table']`` is the saved model with MODEL_COLUMNS.
+    """
+    features = list(features)
+    raw = [F.col(f).cast("double") for f in features]
+    used = df.select(key, *[c.alias(f) for c, f in zip(raw, features)], *extra_cols)
+    used = used.where(~F.exists(F.array(*features), lambda x: x.isNull() | F.isnan(x)))
+    shift, spread = {"standard": (F.avg, F.stddev_pop), "range": (F.min, lambda c: F.max(c) - F.min(c)),
+                     "none": (lambda c: F.lit(0.0), lambda c: F.lit(1.0))}[scaling]
+    state = used.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(key, *features).cast("decimal(20,0)")).alias("hashes"),
+                     *[f(c).alias(f"{part}{i}") for i, c in enumerate(features) for part, f in (("shift", shift), ("spread", spread))]).first()
+
+    def scaled(by: dict) -> DataFrame:
+        return used.select(key, *[((F.col(f) - by[f][0]) / by[f][1]).alias(f) for f in features], *extra_cols)
+
+    def build() -> DataFrame:
+        by = {f: (state[f"shift{i}"] or 0.0, state[f"spread{i}"] or 1.0) for i, f in enumerate(features)}
+        data = prepare_features(scaled(by), [key], features)
+        fit = kmeans(data, [key], features, k, seed, data=data)
+        data.unpersist()
+        rows = [(name, i, f, size, x, *by[f], x * by[f][1] + by[f][0], fit.inertia)
+                for i, (size, centre) in enumerate(zip(fit.sizes, fit.centres)) for f, x in zip(features, centre)]
+        return df.sparkSession.createDataFrame(rows, "model string, cluster int, feature string, size bigint, centre double, "
+                                                     "shift double, spread double, raw_centre double, inertia double")
+
+    identity = [key, features, k, seed, scaling, state["rows"], state["hashes"]]
+    table = cached_extract(df.sparkSession, f"clusters-{name}", identity, build, root)
+    found = {(r["cluster"], r["feature"]): r for r in table.collect()}
+    clusters = sorted({i for i, _ in found})
+    centres = [[found[i, f]["centre"] for f in features] for i in clusters]
+    rows = scaled({f: (found[0, f]["shift"], found[0, f]["spread"]) for f in features})
+    rows = rows.withColumn("cluster", nearest_centre(features, centres)["cluster"].cast("int"))
+    return KMeansResult(rows.select(key, *features, "cluster", *extra_cols), features, centres, [found[i, features[0]]["size"] for i in clusters],
+                        found[0, features[0]]["inertia"], extra={"table": table.select(MODEL_COLUMNS)})

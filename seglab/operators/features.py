@@ -1,4 +1,4 @@
-"""Encoding and scaling, fitted by one small aggregate and applied as a projection."""
+"""Scaling, bands and column roles, fitted by one small aggregate and applied as a projection."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 
 from seglab.functions.columns import cut_right_closed
 
-DEFAULT_MAX_LEVELS = 1000
-
 
 @dataclass
 class MinMaxModel:
@@ -62,33 +60,6 @@ def fit_standard(df: DataFrame, columns: Sequence[str]) -> StandardModel:
     return StandardModel({c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(columns)})
 
 
-def one_hot_levels(df: DataFrame, column: str, max_levels: int = DEFAULT_MAX_LEVELS) -> list:
-    """Sorted distinct non-null levels; more than ``max_levels`` is an error."""
-    levels = (df.where(F.col(column).isNotNull()).select(column).distinct()
-              .limit(max_levels + 1).collect())
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    return sorted(r[0] for r in levels)
-
-
-def one_hot_encode(df: DataFrame, columns: Sequence[str], drop_first: bool = True,
-                   prefix: bool = True, max_levels: int = DEFAULT_MAX_LEVELS) -> tuple[DataFrame, list[str]]:
-    """Replace each text column by 0/1 indicators of its sorted levels.
-
-    The first level is dropped by default; null or an unseen value gives all zeros.
-    """
-    out, added = df, []
-    for c in columns:
-        levels = one_hot_levels(df, c, max_levels)
-        if drop_first:
-            levels = levels[1:]
-        names = {f"{c}_{v}" if prefix else str(v): v for v in levels}
-        out = out.withColumns({nm: F.col(c).eqNullSafe(F.lit(v)).cast("int") for nm, v in names.items()})
-        out = out.drop(c)
-        added += list(names)
-    return out, added
-
-
 def cast_discrete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mark numeric codes as categories: cast to text, whole-number doubles via bigint.
 

@@ -18,6 +18,7 @@ from seglab.functions.columns import (cut_right_closed, fixed_width_parts, inter
                                       inverse_log, nan_to_null, recode)
 from seglab.operators import clean, cluster, profile, stats
 from seglab.operators.quantiles import approx_quantiles, unpivot_numeric
+from seglab.operators.encoding import encode, feature_array, fit_features
 from seglab.operators.features import fit_standard, sigma_bands
 from seglab.operators.relational import changed_dates, in_day_range, latest_per_key, lookup_star_join, transposed_head
 from seglab.operators.split import exact_split, sample_exact
@@ -71,6 +72,10 @@ CENSUS_WIDTHS = [1, 3, 6, 4]
 CONTINUOUS = ["basementsqft", "calculatedfinishedsquarefeet", "garagetotalsqft", "lotsizesquarefeet",
               "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "landtaxvaluedollarcnt", "taxamount"]
 
+# Cleaned columns that stand for categories, number codes among them.
+CATEGORIES = ["fips", "airconditioningdesc", "heatingorsystemdesc", "propertylandusedesc",
+              "garagecarcnt", "bathroomcnt", "bedroomcnt"]
+
 ERROR_BANDS = ["<-1sig", "-1sig~1sig", ">1sig"]
 DECADE_EDGES = [0] + list(range(1920, 2021, 10))
 GARAGE_EDGES = [0, 136, 428, 567, 5000]
@@ -509,23 +514,44 @@ def trend_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "logerror", F.inline(F.array(*points))).select("id", "feature", "x", "logerror", "fitted")
 
 
+# ---------------------------------------------------------------- features for models
+
+def model_features(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+    """Saved table of the model's features: name, level and training bounds, by position.
+
+    ``encoding.encode`` turns later rows into the same features.
+    """
+    rows = clean_features(spark, data_dir, cache_root=cache_root)
+    return cached_extract(spark, "model_features", [saved_in(rows)], lambda: fit_features(
+        rows, CONTINUOUS, CATEGORIES, F.col("split") == "train"), cache_root)
+
+
+def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales as ``id, split, features, logerror``: numbers and indicators, scaled on train."""
+    rows, columns = encode(clean_features(spark, data_dir), model_features(spark, data_dir))
+    return rows.select("id", "split", feature_array(columns, rows).alias("features"), "logerror")
+
+
 # ---------------------------------------------------------------- segments
 
-def segment_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
+def segment_rows_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four engineered features of every cleaned sale that has them all."""
     cf = clean_features(spark, data_dir)
-    derived = cf.select(
+    return cf.select(
         "id",
         F.try_divide(F.col("lotsizesquarefeet"), F.col("calculatedfinishedsquarefeet")).alias("lot_by_sqft"),
         (F.col("basementsqft") + F.col("garagetotalsqft")).alias("basement_plus_garage"),
         "logerror", "taxamount").dropna()
-    model = fit_standard(derived, SEGMENT_FEATURES)
-    return model.transform(derived), model
+
+
+def segment_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    derived = segment_rows_raw(spark, data_dir)
+    return fit_standard(derived, SEGMENT_FEATURES).transform(derived)
 
 
 def segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> cluster.KMeansResult:
-    """Five k-means clusters on four standardized engineered features."""
-    feats, _ = segment_input(spark, data_dir)
-    return cluster.kmeans(feats, ["id"], SEGMENT_FEATURES, k, seed)
+    """Five k-means clusters on four standardized engineered features, fitted once and saved."""
+    return cluster.saved_clusters(segment_rows_raw(spark, data_dir), "parcels", "id", SEGMENT_FEATURES, k, seed)
 
 
 def cluster_ranges(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
@@ -539,7 +565,7 @@ def cluster_ranges(spark: SparkSession, data_dir: str, k: int = 5, seed: int = S
 
 
 def elbow(spark: SparkSession, data_dir: str, ks=range(2, 15), seed: int = SEED) -> DataFrame:
-    feats, _ = segment_input(spark, data_dir)
+    feats = segment_input(spark, data_dir)
     return cluster.elbow(feats, ["id"], SEGMENT_FEATURES, list(ks), seed)
 
 

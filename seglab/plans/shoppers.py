@@ -136,8 +136,8 @@ def scaled_measures(df: DataFrame, columns=MEASURES) -> DataFrame:
 
 
 def segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> cluster.KMeansResult:
-    feats = scaled_measures(read_table(spark, data_dir, SHOPPERS))
-    return cluster.kmeans(feats, [KEY], MEASURES, k, seed)
+    """Five k-means clusters on age, income and spending score over their ranges, fitted once and saved."""
+    return cluster.saved_clusters(read_table(spark, data_dir, SHOPPERS), "shoppers", KEY, MEASURES, k, seed, scaling="range")
 
 
 def centroids(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
@@ -164,12 +164,12 @@ def scaling_comparison(spark: SparkSession, data_dir: str, k: int = 5, seed: int
 def cluster_scoring(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> Report:
     """Fit clusters on the training split of the prepared shoppers and score every split.
 
-    Side report: the centre table, kept to score later rows with ``assign_to_centres``.
+    Side report: the saved centres, with which ``assign_to_centres`` scores later rows.
     """
     prep = modeling_prep(spark, data_dir, seed).result
     feats = ["age", "annual_income", "Male"]
     rows = prep.dropna(subset=feats)
-    fit = cluster.kmeans(rows.where(F.col("split") == "train"), [KEY], feats, k, seed)
+    fit = cluster.saved_clusters(rows.where(F.col("split") == "train"), "shoppers-train", KEY, feats, k, seed, scaling="none")
     scored = cluster.assign_to_centres(rows, feats, fit.centres)
     return Report(scored.select(KEY, "split", "cluster"), {"centres": fit.centre_table(spark)})
 

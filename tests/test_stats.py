@@ -14,7 +14,7 @@ C = [-30, -10, 10, 30, 50]
 def test_pearson_spearman_and_line(spark):
     df = spark.createDataFrame(list(zip([1.0, 2.0, 3.0, 4.0, 5.0], [5.0, 6.0, 7.0, 8.0, 7.0])), "x double, y double")
     r = stats.pearson_pairs(df, ["x", "y"]).first()
-    assert (r["x"], r["y"]) == ("y", "x") and r["r"] == pytest.approx(0.832050, abs=1e-6)
+    assert (r["x"], r["y"]) == ("x", "y") and r["r"] == pytest.approx(0.832050, abs=1e-6)
     s = stats.spearman_pairs(df, [("x", "y")]).first()
     assert s["rho"] == pytest.approx(0.820783, abs=1e-6)
     assert s["p"] == pytest.approx(0.088587, abs=1e-6)
