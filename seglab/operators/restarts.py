@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Points whose distances to all centres are held at once.
 STEP = 4096
+#: Points that one task adds up in each pass.
+TASK = 100_000
 #: Centres that move by less, relative to their size, stand still.
 TOLERANCE = 1e-13
 
@@ -105,7 +107,9 @@ def fit(points: DataFrame, k: int, starts: int, seed: int = 123) -> list[Cluster
     loses all its rows starts again at the farthest point. With fewer than k distinct points,
     each is a cluster, and a warning says so. The same points and seed give the same result.
     """
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    held = points.persist(StorageLevel.MEMORY_AND_DISK)
+    # passes are many and short, so each of their tasks gets a fair number of points
+    points = held.coalesce(max(1, held.count() // TASK))
     drawn = points.orderBy(F.xxhash64(F.lit(seed), "x"), "x").limit(k * starts).toPandas()["x"]
     if drawn.empty:
         return []
@@ -126,7 +130,7 @@ def fit(points: DataFrame, k: int, starts: int, seed: int = 123) -> list[Cluster
                 order = np.lexsort(moved.T[::-1])
                 done[s] = Clusters(moved[order], n[order].astype(np.int64), float(sums[:, 1].sum()))
             centres[s] = moved
-    points.unpersist()
+    held.unpersist()
     return [done[s] for s in range(starts)]
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 16
+#: A stratum's rows meet its boundaries in so many parts, so that one that holds most rows is spread.
+SALTS = 256
 
 
 def split_sizes(n: int) -> tuple[int, int, int]:
@@ -109,8 +111,8 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
     The first ceil(0.2 n) rows in seeded-hash order are 'test', the next
     ceil(0.25 (n - test)) 'validate', the rest 'train'. The same seed and rows give the
     same split on every run and partitioning. Keys must be unique. The boundaries (two
-    rows per stratum) are joined back by stratum, and each row is labelled by comparing
-    its (hash, key) with them.
+    rows per stratum) are joined back by stratum and part of the hash, never by stratum
+    alone, and each row is labelled by comparing its (hash, key) with them.
     """
     key_cols, strata = list(key_cols), list(stratum_cols)
     bounds = boundary_rows(df, key_cols, seed, strata)
@@ -125,7 +127,9 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = 123,
     order = F.struct(seeded_hash(seed, key_cols).alias("h"),
                      *[F.col(k).alias(f"k{i}") for i, k in enumerate(key_cols)])
     if strata:
-        joined = df.join(per_stratum, _stratum_match(df, per_stratum, strata), "left")
+        per_stratum = per_stratum.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salt = F.pmod(seeded_hash(seed, key_cols), F.lit(SALTS)) == F.col("__salt")
+        joined = df.join(per_stratum, _stratum_match(df, per_stratum, strata) & salt, "left")
     else:
         row = per_stratum.first()
         joined = df.withColumns({

@@ -7,6 +7,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +34,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, or return False where it exists: of two writers, one succeeds."""
+    fs, jpath = _fs_path(spark, path)
+    try:
+        return bool(fs.createNewFile(jpath))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+
+
+def list_dirs(spark: SparkSession, path: str, files: bool = False) -> list[str]:
+    """Paths of the folders in a folder, or of its files; none if it doesn't exist."""
     fs, jpath = _fs_path(spark, path)
     if not fs.exists(jpath):
         return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory())
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory() != files)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

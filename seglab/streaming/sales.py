@@ -1,23 +1,21 @@
 """Keep the latest sale per (parcel, error value), and the sales extract, current.
 
 Sales arrive in batches (monthly files, or micro-batches of a file stream). Each batch
-is reduced to its latest date per key and merged into the stored latest-sale table by
-taking the later date per key; the merge is idempotent, so a replayed batch changes
-nothing, and no row is ever too late. State lives in the stored table, not in the
+is added to the stored latest-sale table, which keeps the latest date per key; a replayed batch changes nothing, and no row is ever too late. State lives in the stored table, not in the
 stream's state store, so it does not grow with the stream's run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seglab.operators.relational import in_day_range, latest_per_key, lookup_star_join, small_sides
+from seglab.operators.relational import in_day_range, lookup_star_join, small_sides
 from seglab.plans import parcels as P
 from seglab.session import fresh_dir
 from seglab.sources.files import read_partitioned, write_partitioned
-from seglab.streaming.versioned import VersionedTable
+from seglab.streaming.stored import StoredTable
 
 KEYS = ["parcelid", "logerror"]
 LATEST_SCHEMA = T.StructType([T.StructField("parcelid", T.LongType()), T.StructField("logerror", T.DoubleType()),
@@ -25,18 +23,19 @@ LATEST_SCHEMA = T.StructType([T.StructField("parcelid", T.LongType()), T.StructF
 SALES_SCHEMA = T.StructType(LATEST_SCHEMA.fields + [T.StructField("recorded_at", T.TimestampNTZType())])
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keyed merge: a new key is inserted; an existing key keeps the later date."""
-    incoming = batch.select(*KEYS, "transactiondate")
-    return latest_per_key(current.unionByName(incoming), KEYS, "transactiondate")
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """The latest date of each key; a batch that is merged twice changes nothing."""
+    return rows.groupBy(*KEYS).agg(F.max("transactiondate").alias("transactiondate"), F.max("batch").alias("batch"))
 
 
-def upsert_batch(table: VersionedTable, batch: DataFrame) -> int:
-    """Merge one batch into the latest version; returns the new version's number.
+def latest_table(spark: SparkSession, root: str) -> StoredTable:
+    """The stored latest-sale table: one date per parcel and error value."""
+    return StoredTable(spark, root, LATEST_SCHEMA, merge_latest)
 
-    A batch that was merged before changes no row, so replays need no bookkeeping.
-    """
-    return table.commit(merge_latest(table.read(), batch))
+
+def upsert_batch(table: StoredTable, batch: DataFrame) -> int:
+    """Add one batch to the table; returns the batch's number."""
+    return table.append(batch.select(LATEST_SCHEMA.names))
 
 
 def upsert_monthly(spark: SparkSession, sales: DataFrame, table_root: str) -> DataFrame:
@@ -46,7 +45,7 @@ def upsert_monthly(spark: SparkSession, sales: DataFrame, table_root: str) -> Da
     shared folder, so each monthly batch reads only its own folder instead of scanning
     every sale again. Sales without an arrival time form the last batch.
     """
-    table = VersionedTable(spark, table_root, LATEST_SCHEMA)
+    table = latest_table(spark, table_root)
     batches_dir = fresh_dir(spark, "sales_by_month")
     month = F.date_format(F.date_trunc("month", F.col("recorded_at")), "yyyy-MM")
     write_partitioned(sales.select(*KEYS, "transactiondate", month.alias("arrival_month")),
@@ -81,7 +80,7 @@ def stream_latest(spark: SparkSession, source_dir: str, table_root: str, checkpo
     Progress is checkpointed, and merging a micro-batch twice changes nothing, so a restart
     loses and double-counts no row. A new checkpoint may continue an existing table.
     """
-    table = VersionedTable(spark, table_root, LATEST_SCHEMA)
+    table = latest_table(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(table, batch)
@@ -98,28 +97,33 @@ def extract_rows(spark: SparkSession, data_dir: str, latest: DataFrame, dims=Non
     return lookup_star_join(joined, dims if dims is not None else P.lookups(spark, data_dir))
 
 
+def newest_per_key(rows: DataFrame) -> DataFrame:
+    """Rows that the last batch to touch their key brought, its marker included."""
+    last = F.max("batch").over(Window.partitionBy(*KEYS))
+    return rows.withColumn("__last", last).where(F.col("batch") == F.col("__last")).drop("__last")
+
+
 def stream_extract(spark: SparkSession, data_dir: str, source_dir: str, root: str,
                    checkpoint_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the single-family 2017 extract current while sales arrive as a stream.
 
-    Each micro-batch merges into the latest-sale table, then rebuilds the extract rows
-    of the keys it touched only: a key whose latest date leaves 2017 loses its row, one
-    whose date moves within 2017 has it replaced. Every committed extract version holds
-    one row per (id, logerror).
+    Each micro-batch is added to the latest-sale table. Then the extract rows of the keys it
+    touched are built anew and added to the stored extract, where they replace all earlier ones
+    of these keys. Each key also gets a marker, a row without id, so that a key whose latest
+    date leaves 2017 loses its rows. Nothing else is rewritten.
     """
-    latest_table = VersionedTable(spark, f"{root}/latest", LATEST_SCHEMA)
+    latest = latest_table(spark, f"{root}/latest")
     schema = P.enriched_schema(spark, data_dir)
-    extract_table = VersionedTable(spark, f"{root}/extract", schema)
+    extract = StoredTable(spark, f"{root}/extract", schema, newest_per_key)
     lk = P.lookups(spark, data_dir)
     dims = [(F.broadcast(t) if ok else t, code, desc)
             for (t, code, desc), ok in zip(lk, small_sides([t for t, _, _ in lk]))]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(latest_table, batch)
+        upsert_batch(latest, batch)
         touched = batch.select(*KEYS).distinct()
-        fresh = latest_table.read().join(touched, KEYS, "inner")
-        kept = extract_table.read().join(touched, KEYS, "left_anti")
-        extract_table.commit(kept.unionByName(extract_rows(spark, data_dir, fresh, dims)))
+        fresh = merge_latest(latest.rows().join(touched, KEYS, "left_semi")).drop("batch")
+        extract.append(extract_rows(spark, data_dir, fresh, dims).unionByName(touched, allowMissingColumns=True))
 
     _run_stream(spark, source_dir, checkpoint_dir, handle, max_files)
-    return extract_table.read()
+    return extract.read().where("id is not null")

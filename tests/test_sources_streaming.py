@@ -1,14 +1,16 @@
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seglab.session import fresh_dir
 from seglab.sources.files import cached_extract, keyed_scan, read_delimited, write_delimited
 from seglab.sources.jdbc import read_jdbc_partitioned, write_jdbc
 from seglab.streaming import sales as S
-from seglab.streaming.versioned import VersionedTable
+from seglab.streaming.stored import StoredTable
 
 
 def test_cached_extract_builds_once(spark):
@@ -95,7 +97,7 @@ def test_monthly_upsert_and_replay(spark):
     sales = sales_rows(spark)
     out = S.upsert_monthly(spark, sales, root)
     assert {(r[0], r[1]): r[2] for r in out.collect()} == expected_latest()
-    table = VersionedTable(spark, root, S.LATEST_SCHEMA)
+    table = S.latest_table(spark, root)
     S.upsert_batch(table, sales)
     assert {(r[0], r[1]): r[2] for r in table.read().collect()} == expected_latest()
     assert table.read().count() == 3
@@ -114,12 +116,12 @@ def test_monthly_upsert_keeps_sales_without_arrival_time(spark):
 
 def test_failed_commit_leaves_table_unchanged(spark):
     root = fresh_dir(spark, "versioned-test")
-    table = VersionedTable(spark, root, S.LATEST_SCHEMA)
+    table = S.latest_table(spark, root)
     S.upsert_batch(table, sales_rows(spark))
     bad = sales_rows(spark).withColumn("logerror", F.raise_error(F.lit("boom")).cast("double"))
     with pytest.raises(Exception):
         S.upsert_batch(table, bad)
-    assert table.latest_version() == 1 and table.read().count() == 3
+    assert table.read().count() == 3
 
 
 def test_stream_restart_resumes_without_double_counting(spark):
@@ -160,10 +162,31 @@ def test_new_checkpoint_continues_an_existing_table(spark):
     assert {(r[0], r[1]): r[2] for r in out.collect()} == expected_latest()
 
 
-def test_missing_version_is_an_error(spark):
-    table = VersionedTable(spark, fresh_dir(spark, "no-version"), S.LATEST_SCHEMA)
-    with pytest.raises(ValueError):
-        table.read(3)
+def test_many_batches_are_merged_into_few_folders(spark):
+    root = fresh_dir(spark, "stored-many")
+    table = StoredTable(spark, root, T._parse_datatype_string("k long, v long"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"), F.max("batch").alias("batch")))
+    assert table.read().count() == 0
+    for i in range(1, 21):
+        assert table.append(spark.range(i, i + 3).select(F.col("id").alias("k"), F.lit(i).cast("long").alias("v"))) == i
+    assert {r.k: r.v for r in table.read().collect()} == {k: min(k, 20) for k in range(1, 23)}
+    assert [(p.first, p.last) for p in table._parts()] == [(1, 8), (9, 16), (17, 17), (18, 18), (19, 19), (20, 20)]
+    for _ in range(44):
+        table.append(spark.createDataFrame([(1, 99)], "k long, v long"))
+    assert [(p.first, p.last) for p in table._parts()] == [(1, 64)]
+    assert {r.k: r.v for r in table.read().collect()}[1] == 99
+
+
+def test_writers_at_once_lose_no_batch(spark):
+    root = fresh_dir(spark, "stored-at-once")
+    schema = T._parse_datatype_string("k long")
+
+    def write(i):
+        return StoredTable(spark, root, schema, lambda rows: rows).append(spark.createDataFrame([(i,)], schema))
+
+    with ThreadPoolExecutor(6) as pool:
+        numbers = list(pool.map(write, range(18)))
+    assert sorted(numbers) == list(range(1, 19))
+    assert sorted(r.k for r in StoredTable(spark, root, schema, lambda rows: rows).read().collect()) == list(range(18))
 
 
 def test_strict_reader_fails_on_a_bad_cell_of_an_unread_column(spark):

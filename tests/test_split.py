@@ -72,3 +72,17 @@ def test_sample_sorts_about_n_rows(spark):
     want = [r.id for r in rows.orderBy("__h", "id").limit(500).collect()]
     assert [r.id for r in sample_exact(spark.range(200_000), 500, 7, ["id"]).collect()] == want
     assert sample_exact(spark.range(20), 500, 7, ["id"]).count() == 20
+
+
+def test_a_class_of_most_rows_is_spread(spark):
+    df = spark.range(400).select("id", F.when(F.col("id") % 8 == 0, "rare").otherwise("common").alias("kind"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        out = exact_split(df, ["id"], 1, ["kind"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        by_class = [line for line in plan.splitlines() if "Exchange hashpartitioning(coalesce(kind" in line]
+        assert by_class and all("pmod" in line or "__b" in line or "__salt" in line for line in by_class)
+        assert out.groupBy("kind", "split").count().count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
