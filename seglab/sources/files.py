@@ -6,6 +6,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def create_new(spark: SparkSession, path: str) -> bool:
     """Create an empty file, or return False where it exists: of two writers, one succeeds."""
     fs, jpath = _fs_path(spark, path)
+    if fs.getScheme() == "file":  # where only the operating system creates files atomically
+        local = Path(jpath.toUri().getPath())
+        local.parent.mkdir(parents=True, exist_ok=True)
+        try:
+            local.touch(exist_ok=False)
+            return True
+        except FileExistsError:
+            return False
     try:
         return bool(fs.createNewFile(jpath))
     except Py4JJavaError as error:
