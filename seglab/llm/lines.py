@@ -1,11 +1,13 @@
 """Removal of passages that repeat earlier text.
 
-Every word starts a window of as many characters as a passage must have. A window that occurs
-earlier in the corpus is a repeated passage, and all words that lie in such windows are cut.
-So each window needs only its own first place, whatever else its neighbours have in common.
-
-Few windows are worth a look. Each is known by the smallest hash of the short pieces of text
-at its first words (winnowing), and only windows whose smallest hash recurs are compared.
+Texts are cut into lines by their content: a line starts at every word whose hash is divisible
+by three, so equal passages have equal lines wherever they stand, with or without punctuation.
+Hashes of four lines in a row are winnowed: the smallest of each four neighbours is a mark, and
+every passage of seven lines (about twenty words) is sure to hold one.
+
+Marks are joined with the first place that has the same one. That gives two texts and how far
+they are shifted against each other, and the match is extended both ways by comparing them word
+by word. Runs of equal words that are long enough are cut from the later text.
 """
 
 from __future__ import annotations
@@ -16,101 +18,104 @@ from pyspark.sql import functions as F
 from seglab.llm.common import saved
 
 BLANKS = " \n\r\t"
-#: Characters that part words, and those of scripts that write words without blanks.
-PARTING, UNPARTED = r"\s.,;:!?", r"฀-໿　-鿿"
-#: Where a word begins, within a text; every character is one in scripts without blanks.
-WORD_START = rf"(?:(?<=[{PARTING}])(?![{PARTING}])|(?<=[{UNPARTED}]))(?!\z)"
-#: A short piece has this part of a passage's characters.
-PIECES = 5
-#: Steps that find the smallest hash of 8 neighbouring pieces, which marks a window.
-NEIGHBOURS = (1, 2, 4)
+#: Characters of scripts that write words without blanks; each counts as a word.
+UNPARTED = "[฀-࿿က-႟ក-៿⺀-鿿豈-﫿]"
+#: What lies between words, and where a word begins.
+GAPS = {False: r"\s+", True: rf"\s+|(?<={UNPARTED})(?=\S)"}
+STARTS = {False: r"(?<=\s)(?=\S)", True: rf"(?<=\s)(?=\S)|(?<={UNPARTED})(?=\S)"}
+#: Lines hashed together, and words on either side of its marks that a match is compared over.
+LINES, REACH = 4, 200
+#: Steps that find the smallest of four neighbours.
+NEIGHBOURS = (1, 2)
+#: Equal words in a row that are worth measuring.
+FEW_WORDS = 8
 TEXT = ["doc_id", "text_hash"]
 
 
-def _from_words(chars: int, whole: bool = False) -> Column:
-    """The next ``chars`` characters from each word of ``text``, any white space as one blank.
-
-    ``whole`` goes on to the end of the last word. Words too near the text's end have none.
-    """
-    plain = F.regexp_replace("text", r"\s+", " ")
-    rest = rf"(?:(?<=[^{PARTING}{UNPARTED}])[^{PARTING}{UNPARTED}]++)?+" if whole else ""
-    return F.regexp_extract_all(plain, F.lit(rf"(?s)(?:\A|{WORD_START})(?=(.{{{chars}}}{rest}))"), F.lit(1))
-
-
-def _smaller_of(column: str, ahead: int) -> Column:
-    """Each entry or, if smaller, the one ``ahead`` places on."""
-    moved = F.slice(column, F.lit(ahead + 1), F.greatest(F.size(column) - ahead, F.lit(0)))
-    return F.zip_with(column, moved, lambda a, b: F.least(a, b))
-
+def _split(by: dict[bool, str]) -> Column:
+    """``text`` split by a pattern; texts mostly of three-byte characters have their own."""
+    return F.when(F.octet_length("text") > 2 * F.length("text"), F.split("text", by[True])).otherwise(F.split("text", by[False]))
 
-def _recurring(places: DataFrame, value: str, purpose: str) -> DataFrame:
-    """``places`` whose ``value`` stands in several, with the first of them as ``source``."""
-    place = F.struct(*TEXT, "at")
-    firsts = saved(places.groupBy(value).agg(F.min(place).alias("source"), F.max(place).alias("last"))
-                   .where("source < last").select(value, "source"), purpose)
-    return places.join(firsts, value)
 
+def _places(values: str | Column, wanted) -> Column:
+    """Indices of the entries for which ``wanted`` holds."""
+    return F.filter(F.transform(values, lambda x, i: F.when(wanted(x), i)), lambda i: i.isNotNull())
 
-def repeated_runs(docs: DataFrame, min_chars: int = 200) -> DataFrame:
-    """``doc_id, text_hash, runs``: word numbers [first, last] that repeat an earlier passage.
 
-    Texts count by ascending ``doc_id``; a passage may also repeat within one. Only passages
-    of at least ``min_chars`` characters count. Rows that repeat an id and text are one text.
-    Rows without id or text take no part.
+def _marks(words: DataFrame) -> DataFrame:
+    """``mark, doc_id, text_hash, at``: winnowed hashes of lines, and the word where each begins."""
+    lines = words.select(*TEXT, "words", _places("words", lambda x: x % 3 == 0).alias("starts"))
+    ends = lines.withColumn("ends", F.slice("starts", LINES + 1, F.greatest(F.size("starts") - LINES, F.lit(0))))
+    hashes = ends.select(*TEXT, "starts", F.transform("ends", lambda end, i: F.xxhash64(
+        F.slice("words", F.get("starts", i) + 1, end - F.get("starts", i)))).alias("hashes")).withColumn("least", F.col("hashes"))
+    for ahead in NEIGHBOURS:
+        moved = F.slice("least", F.lit(ahead + 1), F.greatest(F.size("least") - ahead, F.lit(0)))
+        hashes = hashes.withColumn("least", F.zip_with("least", moved, lambda a, b: F.least(a, b)))
+    # where the smallest changes, a new mark begins
+    changed = _places(F.transform("least", lambda x, i: (i == 0) | (x != F.get("least", i - 1))), lambda new: new)
+    chosen = F.transform("changed", lambda i: F.struct(F.get("least", i).alias("mark"), F.get("starts", (
+        i + F.array_position(F.slice("hashes", i + 1, LINES), F.get("least", i)) - 1).cast("int")).alias("at")))
+    return hashes.withColumn("changed", changed).select(*TEXT, F.explode(chosen).alias("x")).select("x.mark", *TEXT, "x.at")
+
+
+def _equal_runs() -> Column:
+    """First and last word of each long run of words that ``words`` shares with ``source_words``."""
+    first = F.greatest(F.col("low") - REACH, F.col("shift"), F.lit(0))
+    size = F.least(F.col("high") + REACH, F.size("words"), F.size("source_words") + F.col("shift")) - first
+    equal = F.zip_with(F.slice("words", first + 1, size), F.slice("source_words", first - F.col("shift") + 1, size), lambda a, b: a == b)
+    breaks = F.concat(F.array(F.lit(-1)), _places(equal, lambda same: ~same), F.array(size))
+    runs = F.zip_with(breaks, F.slice(breaks, F.lit(2), F.size(breaks)), lambda a, b: F.struct(
+        (first + a + 1).alias("first"), (first + b - 1).alias("last")))
+    return F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= FEW_WORDS)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, runs``: numbers [first, last] of words that repeat earlier text.
+
+    Texts count by ascending ``doc_id``; a passage may also repeat within one. Rows that repeat
+    an id and text are one text. A whole text that stands under an earlier id is one run. Rows
+    without id or text take no part.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    minima = texts.select(*TEXT, F.transform(_from_words(min_chars // PIECES), lambda x: F.xxhash64(x)).alias("minima"))
-    for ahead in NEIGHBOURS:
-        minima = minima.select(*TEXT, _smaller_of("minima", ahead).alias("minima"))
-    # neighbouring windows mostly share their minimum
-    changes = F.filter(F.transform("minima", lambda x, i: F.when((i == 0) | (x != F.get("minima", i - 1)), i)), lambda i: i.isNotNull())
-    marks = saved(minima.select(*TEXT, "minima", changes.alias("changes"))
-                  .select(*TEXT, F.size("minima").alias("n"), F.explode(F.transform("changes", lambda at, i: F.struct(
-                      F.get("minima", at).alias("mark"), at.alias("at"),
-                      F.coalesce(F.get("changes", i + 1), F.size("minima")).alias("stop")))).alias("x"))
-                  .select(*TEXT, "x.*"), "passage-marks")
-    # dealt by text only afterwards, so that a very common mark may be split over many tasks of the join
-    likely = saved(_recurring(marks, "mark", "passage-common-marks").select(*TEXT, "at", "stop").repartition(*TEXT)
-                   .groupBy(*TEXT).agg(F.collect_set(F.struct("at", "stop")).alias("spans")), "passage-candidates").hint("merge")
-
-    starts = F.flatten(F.transform("spans", lambda x: F.sequence(x["at"], x["stop"] - 1)))
-    windows = saved(texts.join(likely, TEXT).select(*TEXT, starts.alias("starts"), _from_words(min_chars, whole=True).alias("windows"))
-                    .select(*TEXT, F.explode(F.transform("starts", lambda i: F.struct(
-                        i.alias("at"), F.xxhash64(F.get("windows", i)).alias("window"), (i < F.size("windows")).alias("whole")))).alias("x"))
-                    .where("x.whole").select(*TEXT, "x.at", "x.window"), "passage-windows")
-    own = F.when((F.col("source.doc_id") == F.col("doc_id")) & (F.col("source.text_hash") == F.col("text_hash")), F.col("source.at"))
-    repeated = saved(_recurring(windows, "window", "passage-sources").where(F.struct(*TEXT, "at") > F.col("source"))
-                     .select(*TEXT, F.struct("at", own.alias("own")).alias("place")).repartition(*TEXT)
-                     .groupBy(*TEXT).agg(F.array_sort(F.collect_set("place")).alias("places")), "passage-repeats").hint("merge")
-
-    def last_word(at: Column) -> Column:
-        return at + F.regexp_count(F.get("windows", at), F.lit(WORD_START))
-
-    # a window that overlaps its own first place is still part of the first occurrence
-    apart = F.filter("places", lambda x: x["own"].isNull() | (x["at"] > last_word(x["own"])))
-    laid = (texts.join(repeated, TEXT)
-            .select(*TEXT, _from_words(min_chars, whole=True).alias("windows"), "places")
-            .select(*TEXT, "windows", F.transform(apart, lambda x: x["at"]).alias("starts")))
-    firsts = F.filter("starts", lambda x, i: (i == 0) | (F.get("starts", i - 1) != x - 1))
-    lasts = F.filter("starts", lambda x, i: F.coalesce(F.get("starts", i + 1) != x + 1, F.lit(True)))
-    return laid.select(*TEXT, F.zip_with(
-        firsts, lasts, lambda a, b: F.struct(a.alias("first"), last_word(b).alias("last"))).alias("runs")).dropDuplicates(TEXT)
+    # short hashes take little room; a match needs many equal ones in a row
+    words = saved(texts.select(*TEXT, F.transform(_split(GAPS), lambda word: (F.hash(word) % 32768).cast("smallint")).alias("words")), "passage-words")
+
+    keys = words.select(*TEXT)
+    copied = keys.groupBy("text_hash").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last")).where("original < last").drop("last")
+    copies = keys.join(copied, "text_hash").where("doc_id > original").select(*TEXT, F.array(F.struct(
+        F.lit(0).alias("first"), F.lit(2**31 - 1).alias("last"))).alias("runs"))
+
+    marks = saved(_marks(words), "passage-marks")
+    place = F.struct(*TEXT, "at")
+    firsts = saved(marks.groupBy("mark").agg(F.min(place).alias("source"), F.max(place).alias("last")).where("source < last").drop("last"), "passage-sources")
+    same_id = F.col("doc_id") == F.col("source.doc_id")
+    same_text = F.col("text_hash") == F.col("source.text_hash")
+    matches = saved(marks.join(firsts, "mark").where((place > F.col("source")) & (same_id == same_text))
+                    .groupBy(*TEXT, F.col("source.doc_id").alias("source_id"), F.col("source.text_hash").alias("source_hash"),
+                             (F.col("at") - F.col("source.at")).alias("shift"))
+                    .agg(F.min("at").alias("low"), F.max("at").alias("high")), "passage-matches")
+    sources = words.select(F.col("doc_id").alias("source_id"), F.col("text_hash").alias("source_hash"), F.col("words").alias("source_words"))
+    runs = (matches.join(words, TEXT).join(sources, ["source_id", "source_hash"])
+            .select(*TEXT, _equal_runs().alias("runs")).where("size(runs) > 0"))
+    return runs.unionByName(copies).groupBy(*TEXT).agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the characters cut in ``n_removed``.
 
-    The first occurrence stays. A text that repeats earlier text throughout becomes empty.
-    Every row and every other column is kept, and texts without repetition stay as they are.
-    Rows that repeat an id and text all get the same text.
+    The first occurrence stays, and so does any passage of fewer than ``min_chars`` characters.
+    A text that repeats earlier text throughout becomes empty. Every row and every other column
+    is kept, and texts without repetition stay as they are. Rows that repeat an id and text all
+    get the same text.
     """
-    runs = saved(repeated_runs(docs, min_chars), "passage-runs").select(
+    runs = saved(repeated_runs(docs), "passage-runs").select(
         F.col("doc_id").alias("_line_id"), F.col("text_hash").alias("_line_hash"), F.col("runs").alias("_line_runs")).hint("merge")
-    kept = F.array_join(F.filter(F.split("text", WORD_START), lambda _, i: ~F.exists(
-        "_line_runs", lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
     same = (F.col("doc_id") == F.col("_line_id")) & (F.xxhash64("text") == F.col("_line_hash"))
-    cut = (docs.join(runs, same, "left")
-           .withColumn("_line_kept", F.when(F.col("_line_runs").isNull(), F.col("text")).otherwise(kept)))
+    cut = docs.join(runs, same, "left").withColumn("_line_words", F.when(F.col("_line_runs").isNotNull(), _split(STARTS)))
+    long = F.filter("_line_runs", lambda r: F.length(F.array_join(F.slice(
+        "_line_words", r["first"] + 1, F.least(r["last"], F.size("_line_words")) - r["first"] + 1), "")) >= min_chars)
+    kept = F.array_join(F.filter("_line_words", lambda _, i: ~F.exists("_line_long", lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
+    cut = cut.withColumn("_line_long", long).withColumn("_line_kept", F.when(F.size("_line_long") > 0, kept).otherwise(F.col("text")))
     removed = F.coalesce(F.length("text") - F.length("_line_kept"), F.lit(0)).cast("long")
     return (cut.withColumn("n_removed", removed).withColumn("text", F.col("_line_kept"))
-            .drop("_line_id", "_line_hash", "_line_runs", "_line_kept"))
+            .drop("_line_id", "_line_hash", "_line_runs", "_line_words", "_line_long", "_line_kept"))
