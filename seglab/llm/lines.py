@@ -24,7 +24,7 @@ UNPARTED = "[฀-࿿က-႟ក-៿⺀-鿿豈-﫿]"
 GAPS = {False: r"\s+", True: rf"\s+|(?<={UNPARTED})(?=\S)"}
 STARTS = {False: r"(?<=\s)(?=\S)", True: rf"(?<=\s)(?=\S)|(?<={UNPARTED})(?=\S)"}
 #: Lines hashed together, and words on either side of its marks that a match is compared over.
-LINES, REACH = 4, 200
+LINES, REACH = 4, 64
 #: Steps that find the smallest of four neighbours.
 NEIGHBOURS = (1, 2)
 #: Equal words in a row that are worth measuring.
