@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import bisect
 import os
+import string
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ SEPARATOR = np.array([0], dtype="<u4").tobytes()
 CACHED_WORDS = 400_000
 #: Few large calls of the tokenizer cost half as much as one call for each text.
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
+#: Up to the end of Cyrillic, all libraries agree on what a letter is.
+LAST_LETTER = "\u052f"
 GROUPS = 300
 #: Lengths above this share of the capacity are large.
 LARGE = 0.4
@@ -35,7 +39,8 @@ LARGE = 0.4
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    For tokenizers that drop white space and never join tokens across it.
+    For tokenizers that ignore case, drop white space and part letters from digits and
+    punctuation. Words are kept without the marks that end them, as most differ only in those.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -43,21 +48,54 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core to itself
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        whole, *parts = self._ids(["Ab c.5", "ab", "c", ".5"])
+        if whole != b"".join(parts):
+            raise ValueError(f"{tokenizer_file} tells cases apart or joins words with what follows them")
+        # special tokens stay in one piece
+        ends = {token.content[-1] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.marks = "".join(set(string.punctuation + string.digits) - ends)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [np.array(c.ids, dtype="<u4").tobytes() for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        """The word in lower case and the marks after it."""
+        stem = word.rstrip(self.marks)
+        if not stem[-1:].lower().isalpha() or stem[-1] > LAST_LETTER:
+            return word, ""
+        return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Make all ``parts`` known. Of the others, those used lately stay."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        new = []
+        for part in parts.difference(self.known):
+            if part in self.older:
+                self.known[part] = self.older[part]
+            else:
+                new.append(part)
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start:start + WORDS_AT_ONCE]
+            self.known.update(zip(some, self._ids(some), strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for null."""
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS_AT_ONCE]]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list(set().union(*split).difference(self.known))
-            for start in range(0, len(new), WORDS_AT_ONCE):
-                part = new[start:start + WORDS_AT_ONCE]
-                coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(part, coded, strict=True))
+            parts = {word: self._parts(word) for word in set().union(*split)}
+            self._learn(set().union(*parts.values()))
+            ids = {word: self.known[stem] + self.known[marks] for word, (stem, marks) in parts.items()}
             for words in split:
-                yield b"".join([self.known[w] for w in words])
+                yield b"".join([ids[word] for word in words])
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_file)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
@@ -67,7 +105,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFr
     longer than ``capacity`` are cut into full pieces and a last one that may be shorter.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
