@@ -3,8 +3,9 @@
 A wrapper is a union-free regular expression over a page's blocks. It starts as one page's
 block stream; aligning it with further pages of the host turns blocks that only some have
 into optional ones, runs of like blocks into repeated groups, and texts that differ into
-slots. The wrapper's content blocks then say what to take from each page of the host.
-Pages that mark their main text as an article need no wrapper and take no part in it.
+slots. The wrapper's content blocks then say what to take from each page of the host. Where
+some pages mark their main text as an article, the wrapper also learns from them what stands
+beside it on the others.
 """
 
 from __future__ import annotations
@@ -51,8 +52,11 @@ Token = tuple[str, bool, bool, int | None, bool]
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Blocks with text in page order. A kind is the block's place: ``-`` beside the main
-    text, ``+`` in an article, ``?`` elsewhere, then its innermost elements."""
+    """Blocks with text in page order. A kind is the block's place, then its innermost elements.
+
+    Places are ``-`` in a menu or the like, ``+`` in an article, ``~`` outside the article of
+    a page that has one, and ``?`` elsewhere.
+    """
     blocks: list[Block] = []
     opened: list[tuple[str, str]] = []  # tag, place
     held: list[str] = []
@@ -96,9 +100,16 @@ def page_blocks(page: str) -> list[Block]:
         opened.append((tag, place))
     held.append(page[at:])
     end_block()
+    if any(kind[0] == "+" for kind, _ in blocks):
+        return [("~" + kind[1:] if kind[0] == "?" else kind, text) for kind, text in blocks]
     return blocks
 
 
+def _join(a: Token, b: Token) -> Token:
+    """One repeated token for two of the same kind."""
+    return a[0], a[1] or b[1], True, a[3] if a[3] == b[3] else None, a[4] or b[4]
+
+
 def _fold(tokens: list[Token]) -> list[Token]:
     """Turn neighbouring repetitions of the same run of blocks into one repeated group."""
     for size in range(1, LONGEST_GROUP + 1):
@@ -107,12 +118,28 @@ def _fold(tokens: list[Token]) -> list[Token]:
             folded.append(token)
             last, before = folded[-size:], folded[-2 * size:-size]
             if [t[0] for t in last] == [t[0] for t in before]:
-                folded[-2 * size:] = [(a[0], a[1] or b[1], True, a[3] if a[3] == b[3] else None, a[4] or b[4])
-                                      for a, b in zip(before, last, strict=True)]
+                folded[-2 * size:] = [_join(a, b) for a, b in zip(before, last, strict=True)]
         tokens = folded
     return tokens
 
 
+def _gather(tokens: list[Token]) -> list[Token]:
+    """Let each kind stand once among the optional blocks between two that all pages have.
+
+    So a wrapper stays short however many pages it covers.
+    """
+    gathered: list[Token] = []
+    places: dict[str, int] = {}
+    for token in tokens:
+        if not token[1]:
+            places.clear()
+        elif (at := places.setdefault(token[0], len(gathered))) < len(gathered):
+            gathered[at] = _join(gathered[at], token)
+            continue
+        gathered.append(token)
+    return gathered
+
+
 def align(wrapper: list[Token], other: list[Token]) -> list[Token]:
     """The wrapper that also covers ``other``: mismatches become optional blocks or slots."""
     if [t[0] for t in wrapper] == [t[0] for t in other]:
@@ -126,32 +153,29 @@ def align(wrapper: list[Token], other: list[Token]) -> list[Token]:
                        for x, y in zip(wrapper[a:a_end], other[b:b_end], strict=True)]
         else:
             merged += [(kind, True, *rest) for kind, _, *rest in wrapper[a:a_end] + other[b:b_end]]
-    return _fold(merged)
+    return _fold(_gather(merged))
 
 
 def page_tokens(blocks: list[Block]) -> list[Token]:
     return _fold([(kind, False, False, zlib.crc32(text.encode("utf-8", "replace")), False) for kind, text in blocks])
 
 
-def article_blocks(blocks: list[Block]) -> list[Block]:
-    return [block for block in blocks if block[0][0] == "+"]
-
-
 def content_kinds(wrapper: list[Token]) -> list[str]:
-    """Kinds of blocks that hold main text on pages without an article.
+    """Kinds of blocks that hold main text: those in articles, and for pages without one, slots.
 
-    That is the slots outside menus and the like, and the optional blocks whose text no other
-    page has, or all blocks outside menus if there are neither.
+    Slots are blocks outside menus whose text differs between pages, and optional ones whose
+    text no other page has. Those that other pages have beside an article don't count, unless
+    there are no others. Without any slots, all blocks outside menus count.
     """
-    for chosen in ([t for t in wrapper if t[0][0] == "?" and (t[3] is None or t[1] and not t[4])],
-                   [t for t in wrapper if t[0][0] == "?"]):
-        if chosen:
-            return sorted({t[0] for t in chosen})
-    return []
+    beside = {t[0][1:] for t in wrapper if t[0][0] == "~"}
+    loose = [t for t in wrapper if t[0][0] == "?"]
+    slots = [t for t in loose if t[3] is None or t[1] and not t[4]]
+    chosen = [t for t in slots if t[0][1:] not in beside] or slots or loose
+    return sorted({t[0] for t in wrapper if t[0][0] == "+"} | {t[0] for t in chosen})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host that has pages without an article, with their wrapper as JSON: ``host, wrapper``.
+    """One row per host, with the wrapper of all its pages as JSON: ``host, wrapper``.
 
     Pages are aligned within their partitions first, so a host's wrappers, not its pages,
     meet in one task, and those of large hosts in two steps.
@@ -167,10 +191,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                blocks = page_blocks(page or "")
-                if article_blocks(blocks):
-                    continue
-                tokens = page_tokens(blocks)
+                tokens = page_tokens(page_blocks(page or ""))
                 wrappers[host] = align(wrappers[host], tokens) if host in wrappers else tokens
                 if len(wrappers) > 10_000:
                     yield emit()
@@ -205,10 +226,8 @@ def extract(pages: DataFrame) -> DataFrame:
     kinds = saved(infer_wrappers(hosted).select("host", F.pandas_udf(content, "array<string>")("wrapper").alias("kinds")),
                   "page-wrappers")
 
-    def main_text(page: str | None, wanted: list[str] | None) -> str:
-        blocks = page_blocks(page or "")
-        chosen = article_blocks(blocks) or [b for b in blocks if b[0] in set(wanted if wanted is not None else ())]
-        return "\n".join(text for _, text in chosen)
+    def main_text(page: str | None, wanted: list[str]) -> str:
+        return "\n".join(text for kind, text in page_blocks(page or "") if kind in wanted)
 
     def take(texts: pd.Series, kinds: pd.Series) -> pd.Series:
         return pd.Series([main_text(*x) for x in zip(texts, kinds, strict=True)], dtype=object)

@@ -191,6 +191,23 @@ def test_pages_without_article_on_a_host_with_articles(spark):
     assert got == {0: "story", 1: "first text", 2: "second text"}
 
 
+def test_blocks_beside_articles_are_left_out_elsewhere_too(spark):
+    page = "<body><div><h6>Rain {0} mm</h6></div>{1}</body>"
+    rows = [(i, "http://a.example/x", page.format(i, f"<article><p>story {i}</p></article>" if i < 2 else f"<section><p>text {i}</p></section>"))
+            for i in range(4)]
+    got = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "story 0", 1: "story 1", 2: "text 2", 3: "text 3"}
+
+
+def test_wrappers_stay_short():
+    draw = random.Random(12)
+    wrapper = extraction.page_tokens([("?p", "a")])
+    for _ in range(300):
+        page = [(f"?{draw.choice('pqrstu')}", str(draw.random())) for _ in range(30)]
+        wrapper = extraction.align(wrapper, extraction.page_tokens(page))
+    assert {t[0] for t in wrapper} == {f"?{x}" for x in "pqrstu"} and len(wrapper) <= 40
+
+
 def test_blocks_that_only_one_page_has_are_content(spark):
     page = "<body><div><p>text {0}</p>{1}</div><h6>All rights</h6></body>"
     rows = [(i, "http://a.example/x", page.format(i, "<blockquote>said once</blockquote>" if i == 1 else "")) for i in range(4)]
