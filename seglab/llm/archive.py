@@ -22,6 +22,8 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 READ_BYTES = 1 << 20
+#: Keeps archive files well below the 2 GB that one task can read.
+RECORDS_PER_FILE = 10_000
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -42,18 +44,20 @@ def resolve_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     payload = F.coalesce("payload", F.lit(""))
     hashed = records.select("record_id", "url", payload.alias("payload"), F.octet_length(payload).cast("long")
                             .alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"))
-    originals = saved(hashed.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-                      .agg(F.min("record_id").alias("original"), F.count("*").alias("n"))
-                      .where("n > 1").drop("n"), "archive-originals")
-    revisit = F.coalesce((F.col("record_id") != F.col("original")) & (F.col("payload_bytes") >= min_bytes), F.lit(False))
-    return hashed.join(originals, "payload_digest", "left").select(
+    headers = saved(hashed.select("record_id", "payload_bytes", "payload_digest"), "archive-headers").where(
+        F.col("payload_bytes") >= min_bytes)
+    originals = (headers.groupBy("payload_digest").agg(F.min("record_id").alias("refers_to"), F.max("record_id").alias("last"))
+                 .where("refers_to < last").drop("last"))
+    revisits = saved(headers.join(originals, "payload_digest").where("record_id > refers_to")
+                     .select("record_id", "payload_digest", "refers_to").distinct(), "archive-revisits")
+    # payloads meet their headers by id too, so copies of a popular page spread over all tasks
+    return hashed.join(revisits, ["record_id", "payload_digest"], "left").select(
         "record_id", "url", "payload", "payload_bytes", "payload_digest",
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("original")).alias("refers_to"))
+        F.when(F.col("refers_to").isNotNull(), "revisit").otherwise("response").alias("record_type"), "refers_to")
 
 
 def write_archives(resolved: DataFrame, path: str) -> None:
-    """Write resolved records to ``path`` as gzip-compressed WARC files, one per partition."""
+    """Write resolved records to ``path`` as gzip-compressed WARC files."""
     def header(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"\r\n{name}: "), value.cast("string"))
 
@@ -73,7 +77,8 @@ def write_archives(resolved: DataFrame, path: str) -> None:
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(body)), F.lit("\r\n\r\n"), body, F.lit("\r\n\r"))
     # the writer's line end completes the blank lines after each record
-    resolved.select(record.alias("value")).write.option("lineSep", "\n").option("compression", "gzip").text(path)
+    resolved.select(record.alias("value")).write.option("lineSep", "\n").option("compression", "gzip").option(
+        "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def parse_records(compressed: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
