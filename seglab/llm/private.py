@@ -140,11 +140,17 @@ def find_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 1) -> Da
     most = held.groupBy("text_hash").agg(F.min(all_told).alias("least"))
     rare = saved(words.join(_texts_per_word(docs), "word").join(most, "text_hash")
                  .where(math.log(n_texts) - F.log("n_word") >= F.col("least") - 1e-9).select("text_hash", "word", "n_word"), "private-rare-words")
-    pairs = saved(held.join(rare, "text_hash").where(math.log(n_texts) - F.log("n_word") >= all_told - 1e-9), "private-pairs")
+    # All values that stand in one text only have the same revealing words, so these need no pairs.
+    single = held.where("n_value = 1").select("text_hash").distinct()
+    beside_single = rare.join(single, "text_hash").where(
+        (F.lit(support) <= 1) & (math.log(n_texts) - F.log("n_word") >= disclosure * math.log(n_texts) - 1e-9)).select("text_hash", "word")
+    pairs = saved(held.where("n_value > 1").join(rare, "text_hash").where(
+        math.log(n_texts) - F.log("n_word") >= all_told - 1e-9), "private-pairs")
     shared = F.log(F.col("both") * n_texts / (F.col("n_word") * F.col("n_value")))
     revealing = saved(pairs.groupBy("value", "word", "n_word", "n_value").agg(F.count("*").alias("both"))
                       .where((F.col("both") >= support) & (all_told > 0) & (shared >= all_told - 1e-9)).select("value", "word"), "private-terms")
-    telling = pairs.join(revealing, ["value", "word"]).groupBy("text_hash").agg(F.collect_set("word").alias("telling"))
+    telling = (pairs.join(revealing, ["value", "word"]).select("text_hash", "word").union(beside_single)
+               .groupBy("text_hash").agg(F.collect_set("word").alias("telling")))
     terms = holding.join(telling, "text_hash").select("text_hash", F.concat_ws(",", F.transform(
         F.filter("words", lambda x: F.array_contains("telling", x["word"])),
         lambda x: F.concat_ws(":", F.lit("term"), x["start"], x["stop"]))).alias("terms"))

@@ -98,6 +98,14 @@ def test_values_of_one_text_are_revealed_by_rare_words(spark):
     assert found[100] == ""
 
 
+def test_many_values_and_rare_words_in_one_text(spark):
+    n, letters = 10_000, str.maketrans("0123456789", "abcdefghij")
+    long = " ".join(f"rare{str(i).translate(letters)} u{i}@a.example" for i in range(n))
+    rows = [(1, long, None), (2, "common words", None), *((i, f"common words {i}", None) for i in range(3, 40))]
+    got = {r.doc_id: r for r in private.find_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[1].base.count("email:") == n and got[1].spans.count("term:") == n and got[2].spans == ""
+
+
 def test_packing_is_gapless_and_tight(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     draw = random.Random(4)
