@@ -12,6 +12,8 @@ by word. Runs of equal words that are long enough are cut from the later text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def _places(values: str | Column, wanted) -> Column:
     return F.filter(F.transform(values, lambda x, i: F.when(wanted(x), i)), lambda i: i.isNotNull())
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where a later filter takes over the expression.
+
+    Spark may copy a column's expression into each place that reads it. Within a loop over the
+    words of a text, it would be worked out again for each word.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def _marks(words: DataFrame) -> DataFrame:
     """``mark, doc_id, text_hash, at``: winnowed hashes of lines, and the word where each begins."""
     lines = words.select(*TEXT, "words", _places("words", lambda x: x % 3 == 0).alias("starts"))
@@ -111,11 +122,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     runs = saved(repeated_runs(docs), "passage-runs").select(
         F.col("doc_id").alias("_line_id"), F.col("text_hash").alias("_line_hash"), F.col("runs").alias("_line_runs")).hint("merge")
     same = (F.col("doc_id") == F.col("_line_id")) & (F.xxhash64("text") == F.col("_line_hash"))
-    cut = docs.join(runs, same, "left").withColumn("_line_words", F.when(F.col("_line_runs").isNotNull(), _split(STARTS)))
-    long = F.filter("_line_runs", lambda r: F.length(F.array_join(F.slice(
-        "_line_words", r["first"] + 1, F.least(r["last"], F.size("_line_words")) - r["first"] + 1), "")) >= min_chars)
-    kept = F.array_join(F.filter("_line_words", lambda _, i: ~F.exists("_line_long", lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
-    cut = cut.withColumn("_line_long", long).withColumn("_line_kept", F.when(F.size("_line_long") > 0, kept).otherwise(F.col("text")))
+    def long(words: Column) -> Column:
+        return F.filter("_line_runs", lambda r: F.length(F.array_join(F.slice(
+            words, r["first"] + 1, F.least(r["last"], F.size(words)) - r["first"] + 1), "")) >= min_chars)
+
+    def without(words: Column, cuts: Column) -> Column:
+        return F.array_join(F.filter(words, lambda _, i: ~F.exists(cuts, lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
+
+    left = _once(_split(STARTS), lambda words: _once(long(words), lambda cuts: F.when(F.size(cuts) > 0, without(words, cuts))))
+    cut = docs.join(runs, same, "left").withColumn("_line_kept", F.coalesce(F.when(F.col("_line_runs").isNotNull(), left), "text"))
     removed = F.coalesce(F.length("text") - F.length("_line_kept"), F.lit(0)).cast("long")
     return (cut.withColumn("n_removed", removed).withColumn("text", F.col("_line_kept"))
-            .drop("_line_id", "_line_hash", "_line_runs", "_line_words", "_line_long", "_line_kept"))
+            .drop("_line_id", "_line_hash", "_line_runs", "_line_kept"))

@@ -1,6 +1,7 @@
 """Line deduplication against a plain search for repeated windows of words. All texts are made up."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -78,3 +79,13 @@ def test_documents_job(spark, odd_dir):
     found = jobs.documents_without_repeated_lines(spark, odd_dir)
     assert found.count() == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     assert all((r.text is None) == (texts[r.doc_id] is None) for r in found.where("doc_id is not null").collect() if r.n_removed == 0 and r.text is None)
+
+
+def test_cut_texts_can_be_filtered_in_time_that_grows_with_their_length(spark):
+    draw = random.Random(24)
+    shared, own = (" ".join("".join(draw.choices("abcdef", k=6)) for _ in range(20_000)) for _ in range(2))
+    rows = spark.createDataFrame([(1, shared, None), (2, f"{own} {shared}", None), (3, shared, None)], DOCS)
+    start = time.monotonic()
+    left = lines.drop_repeated_lines(rows).where("n_removed = 0 or btrim(text) != ''").collect()
+    assert {r.doc_id: r.text.strip() for r in left} == {1: shared, 2: own}
+    assert time.monotonic() - start < 60
