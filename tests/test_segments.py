@@ -149,3 +149,23 @@ def test_scaling_comparison_and_scoring(spark, small_dir):
     centres = prepared[train][features].groupby(scored[train].cluster).mean().to_numpy()
     squares = ((prepared[features].to_numpy()[:, None] - centres) ** 2).sum(axis=2)
     assert (squares[np.arange(len(scored)), scored.cluster] <= squares.min(axis=1) + 1e-12).all()
+
+
+def test_members_are_the_nearest_centres_ties_included():
+    draw = np.random.default_rng(5)
+    x = np.vstack([draw.normal(size=(300, 3)), np.zeros((2, 3)), np.full((1, 3), 1e6)])
+    starts = [draw.normal(size=(4, 3)), np.array([[1.0, 0, 0], [-1, 0, 0]]), np.array([[0, 1.0, 0], [0, 1, 0], [5, 5, 5]])]
+    for centres, found in zip(starts, np.split(restarts.members(x, starts), [4, 6]), strict=True):
+        assert (found.sum(axis=0) == 1).all()
+        assert (found.argmax(axis=0) == restarts.nearest(x, centres[None])[0][:, 0]).all()
+
+
+def test_a_part_of_many_points_moves_the_centres_first(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    x = np.vstack([draw.normal(at, 1, (400, 2)) for at in (0, 3, 7)])
+    points = restarts.distinct_points(spark.createDataFrame([(p.tolist(),) for p in x], "x array<double>"), F.col("x"))
+    monkeypatch.setattr(restarts, "FEW", 300)
+    for found in restarts.fit(points, 3, 2):
+        labels = restarts.nearest(x, found.centres[None])[0][:, 0]
+        assert check_fixed_point(x, labels, found.centres, k=3) == pytest.approx(found.inertia)
+        assert found.sizes.tolist() == np.bincount(labels).tolist()
