@@ -169,3 +169,12 @@ def test_a_part_of_many_points_moves_the_centres_first(spark, monkeypatch):
         labels = restarts.nearest(x, found.centres[None])[0][:, 0]
         assert check_fixed_point(x, labels, found.centres, k=3) == pytest.approx(found.inertia)
         assert found.sizes.tolist() == np.bincount(labels).tolist()
+
+
+def test_scaler_weighs_points_by_their_rows(spark):
+    rows = [([1.0, 5.0, 7.0], 3), ([2.0, 5.0, -1.0], 1), ([4.0, 5.0, 0.5], 2)]
+    points = spark.createDataFrame(rows, "x array<double>, n long")
+    x = np.repeat([r[0] for r in rows], [r[1] for r in rows], axis=0)
+    shift, spread = restarts.fit_scaler(points)
+    assert np.allclose(shift, x.mean(axis=0)) and np.allclose(spread, [x[:, 0].std(), 1, x[:, 2].std()])
+    assert restarts.fit_scaler(points.limit(0))[0].size == 0
