@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seglab.operators import cluster
+from seglab.operators import cluster, restarts
 
 
 def check_fixed_point(rows, features, centres, labels):
@@ -70,3 +70,11 @@ def test_elbow_rows(spark):
     rows = cluster.elbow(df, ["id"], ["a"], [2, 3]).collect()
     assert sorted((r["k"], r["cluster"]) for r in rows) == [(2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
     assert sum(r["size"] for r in rows if r["k"] == 3) == 50
+
+
+def test_all_elbow_fits_share_their_passes(spark, monkeypatch):
+    together, step = [], restarts.step
+    monkeypatch.setattr(restarts, "step", lambda points, centres: together.append(len(centres)) or step(points, centres))
+    df = spark.range(0, 60).select("id", F.sqrt("id").alias("a"))
+    cluster.elbow(df, ["id"], ["a"], [2, 3, 4])
+    assert together[0] == 3 and together == sorted(together, reverse=True)
