@@ -7,14 +7,17 @@ standardized features, and directions without any spread get no weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seglab.operators.arrays import table
+
 #: Spread of a direction, relative to the widest, below which it is rounding noise.
 NOISE = 1e-13
 #: Tasks that add up the tables of all others.
@@ -33,28 +36,33 @@ class Line:
         return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
 
-def _products(rows: DataFrame, shift: np.ndarray) -> np.ndarray:
-    """Sums of products of all pairs among 1, the features and the target, less ``shift``."""
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
+def _added(rows: DataFrame, size: int, add: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``add(x)``, ``size`` numbers, summed over all rows; ``x`` holds the features and the target."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
         for batch in batches:
-            if len(batch):
-                x = np.column_stack([np.stack(batch["features"].to_numpy()), batch["target"]]) - shift
-                x = np.column_stack([np.ones(len(x)), x])
-                total = total + x.T @ x
-        if not np.isscalar(total):
-            yield pd.DataFrame({"sums": [total.tobytes()]})
+            if batch.num_rows:
+                total += add(np.column_stack([table(batch["features"]), batch["target"].to_numpy(zero_copy_only=False)])).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
+        total = np.zeros(size)
         for batch in batches:
             for sums in batch["sums"]:
-                total = total + np.frombuffer(sums)
-        if not np.isscalar(total):
-            yield pd.DataFrame({"sums": [total.tobytes()]})
+                total += np.frombuffer(sums)
+        yield pd.DataFrame({"sums": [total.tobytes()]})
+
+    parts = rows.mapInArrow(add_up, "sums binary").repartition(MERGERS).mapInPandas(merge, "sums binary").toPandas()["sums"]
+    return sum((np.frombuffer(p) for p in parts), np.zeros(size))
+
+
+def _products(rows: DataFrame, shift: np.ndarray) -> np.ndarray:
+    """Sums of products of all pairs among 1, the features and the target, less ``shift``."""
+    def add(x: np.ndarray) -> np.ndarray:
+        x = np.column_stack([np.ones(len(x)), x - shift])
+        return x.T @ x
 
-    parts = rows.mapInPandas(add_up, "sums binary").repartition(MERGERS).mapInPandas(merge, "sums binary").toPandas()["sums"]
-    return sum((np.frombuffer(p) for p in parts), np.zeros((len(shift) + 1) ** 2)).reshape(len(shift) + 1, -1)
+    return _added(rows, (len(shift) + 1) ** 2, add).reshape(len(shift) + 1, -1)
 
 
 def fit_lines(rows: DataFrame, features: str, target: str, models: Sequence[Sequence[int]]) -> list[Line]:
@@ -67,8 +75,8 @@ def fit_lines(rows: DataFrame, features: str, target: str, models: Sequence[Sequ
     if first is None:
         return [Line(0.0, np.zeros(len(used))) for used in models]
     # sums about the means keep their digits; the first pass finds the means
-    means = rows.select(F.posexplode(F.concat("features", F.array("target"))).alias("at", "x")).groupBy("at").agg(F.avg("x").alias("x"))
-    means = means.toPandas().sort_values("at")["x"].to_numpy()
+    totals = _added(rows, len(first["features"]) + 2, lambda x: np.append(x.sum(axis=0), len(x)))
+    means = totals[:-1] / totals[-1]
     sums = _products(rows, means)
     n, centre, sums = sums[0, 0], sums[0, 1:] / sums[0, 0], sums[1:, 1:]
     spread = sums - n * np.outer(centre, centre)

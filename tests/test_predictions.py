@@ -82,3 +82,13 @@ def test_cluster_regression_reaches_the_least_error(spark, small_dir):
     quality = report.side["quality"].toPandas().set_index(["model", "split"])
     assert quality.r2["baseline", "train"] == pytest.approx(0, abs=1e-12)
     assert quality.rmse["plain_prediction", "train"] == pytest.approx(np.sqrt(((rows.plain_prediction - y)[train] ** 2).mean()))
+
+
+def test_lines_far_from_zero_with_empty_partitions(spark):
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=(40, 2)) + [1e6, -3.0]
+    y = 2 * x[:, 0] - x[:, 1] + 5
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y, strict=True)], "features array<double>, y double")
+    both, second = fit_lines(rows.repartition(60), "features", "y", [[0, 1], [1]])
+    assert both.weights == pytest.approx([2, -1]) and both.intercept == pytest.approx(5, abs=1e-2)
+    assert second.weights == pytest.approx([np.polyfit(x[:, 1], y, 1)[0]])
