@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seglab.operators.relational import in_day_range, lookup_star_join, small_sides
+from seglab.operators.relational import in_day_range, likely_matches, lookup_star_join, small_sides
 from seglab.plans import parcels as P
 from seglab.session import fresh_dir
 from seglab.sources.files import read_partitioned, write_partitioned
@@ -93,7 +93,8 @@ def extract_rows(spark: SparkSession, data_dir: str, latest: DataFrame, dims=Non
     """Single-family 2017 extract rows for the given latest-sale rows."""
     p = P.parcels(spark, data_dir).where(F.col("propertylandusetypeid") == P.SINGLE_FAMILY)
     rows = latest.where(in_day_range("transactiondate", P.YEAR_LO, P.YEAR_HI))
-    joined = p.join(rows, "parcelid", "inner").select(*p.columns, "logerror", "transactiondate")
+    sold = likely_matches(p, rows, ["parcelid"])
+    joined = sold.join(rows, "parcelid", "inner").select(*p.columns, "logerror", "transactiondate")
     return lookup_star_join(joined, dims if dims is not None else P.lookups(spark, data_dir))
 
 
@@ -122,8 +123,9 @@ def stream_extract(spark: SparkSession, data_dir: str, source_dir: str, root: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(latest, batch)
         touched = batch.select(*KEYS).distinct()
-        fresh = merge_latest(latest.rows().join(touched, KEYS, "left_semi")).drop("batch")
+        fresh = merge_latest(latest.rows().join(touched, KEYS, "left_semi")).drop("batch").persist()
         extract.append(extract_rows(spark, data_dir, fresh, dims).unionByName(touched, allowMissingColumns=True))
+        fresh.unpersist()
 
     _run_stream(spark, source_dir, checkpoint_dir, handle, max_files)
     return extract.read().where("id is not null")
