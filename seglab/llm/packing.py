@@ -28,7 +28,9 @@ from seglab.llm.common import saved
 SEPARATOR = np.array([0], dtype="<u4").tobytes()
 CACHED_WORDS = 400_000
 #: Few large calls of the tokenizer cost half as much as one call for each text.
-TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 1000, 20_000
+#: Words that the tokenizer gets as one text, with a stop after each.
+WORDS_IN_ROW = 100
 #: Up to the end of Cyrillic, all libraries agree on what a letter is.
 LAST_LETTER = "\u052f"
 GROUPS = 300
@@ -51,6 +53,7 @@ class WordEncoder:
         whole, *parts = self._ids(["Ab c.5", "ab", "c", ".5"])
         if whole != b"".join(parts):
             raise ValueError(f"{tokenizer_file} tells cases apart or joins words with what follows them")
+        self.stop, = self._ids(["."])
         # special tokens stay in one piece
         ends = {token.content[-1] for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.marks = "".join(set(string.punctuation + string.digits) - ends)
@@ -60,6 +63,19 @@ class WordEncoder:
     def _ids(self, words: list[str]) -> list[bytes]:
         return [np.array(c.ids, dtype="<u4").tobytes() for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The same as ``_ids``, but faster for many words."""
+        if any("." in word for word in words):
+            dotted = [word for word in words if "." in word]
+            plain = [word for word in words if "." not in word]
+            ids = dict(zip(dotted + plain, self._ids(dotted) + self._ids_of_words(plain), strict=True))
+            return [ids[word] for word in words]
+        rows = b"".join(self._ids([" . ".join([*words[at:at + WORDS_IN_ROW], ""]) for at in range(0, len(words), WORDS_IN_ROW)]))
+        ends = 4 * np.flatnonzero(np.frombuffer(rows, "<u4") == np.frombuffer(self.stop, "<u4"))
+        if len(ends) != len(words):  # a word has the id of a stop
+            return self._ids(words)
+        return [rows[start:end] for start, end in zip([0, *(ends + 4).tolist()], ends.tolist())]
+
     def _parts(self, word: str) -> tuple[str, str]:
         """The word in lower case and the marks after it."""
         stem = word.rstrip(self.marks)
@@ -79,13 +95,13 @@ class WordEncoder:
                 new.append(part)
         for start in range(0, len(new), WORDS_AT_ONCE):
             some = new[start:start + WORDS_AT_ONCE]
-            self.known.update(zip(some, self._ids(some), strict=True))
+            self.known.update(zip(some, self._ids_of_words(some), strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for null."""
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS_AT_ONCE]]
-            parts = {word: self._parts(word) for word in set().union(*split)}
+            parts = {word: (word.lower(), "") if word.isascii() and word.isalpha() else self._parts(word) for word in set().union(*split)}
             self._learn(set().union(*parts.values()))
             ids = {word: self.known[stem] + self.known[marks] for word, (stem, marks) in parts.items()}
             for words in split:

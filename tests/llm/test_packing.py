@@ -54,3 +54,13 @@ def test_documents_job(spark, odd_dir, tokenizer_file):
         ends = [offset + length for offset, length in places]
         assert [offset for offset, _ in places] == [0, *ends[:-1]] and ends[-1] <= 2048
     assert len(sequences) <= 1.01 * sum(r.length for r in got) / 2048 + 1
+
+
+def test_new_words_go_to_the_tokenizer_in_rows(tokenizer_file):
+    encoder = packing.WordEncoder(tokenizer_file)
+    words = ["", ".", "a.b", "don't", "...", "é", "\u0301x", "\t", "12", "<|endoftext|>", "東京", *(f"word{i}" for i in range(1000))]
+    assert encoder._ids_of_words(words) == encoder._ids(words)
+    calls, ids = [], encoder._ids
+    encoder._ids = lambda texts: calls.append(len(texts)) or ids(texts)
+    list(encoder.encode([" ".join(f"{a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyz")]))
+    assert sum(calls) < 20
