@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seglab.llm.common import saved
+from seglab.operators.relational import likely_matches
 
 BLANKS = " \n\r\t"
 #: Characters of scripts that write words without blanks; each counts as a word.
@@ -39,11 +40,6 @@ def _split(by: dict[bool, str]) -> Column:
     return F.when(F.octet_length("text") > 2 * F.length("text"), F.split("text", by[True])).otherwise(F.split("text", by[False]))
 
 
-def _places(values: str | Column, wanted) -> Column:
-    """Indices of the entries for which ``wanted`` holds."""
-    return F.filter(F.transform(values, lambda x, i: F.when(wanted(x), i)), lambda i: i.isNotNull())
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, also where a later filter takes over the expression.
 
@@ -55,29 +51,34 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _marks(words: DataFrame) -> DataFrame:
     """``mark, doc_id, text_hash, at``: winnowed hashes of lines, and the word where each begins."""
-    lines = words.select(*TEXT, "words", _places("words", lambda x: x % 3 == 0).alias("starts"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i) % 3 == 0)
+    lines = words.select(*TEXT, "words", starts.alias("starts"))
     ends = lines.withColumn("ends", F.slice("starts", LINES + 1, F.greatest(F.size("starts") - LINES, F.lit(0))))
     hashes = ends.select(*TEXT, "starts", F.transform("ends", lambda end, i: F.xxhash64(
         F.slice("words", F.get("starts", i) + 1, end - F.get("starts", i)))).alias("hashes")).withColumn("least", F.col("hashes"))
     for ahead in NEIGHBOURS:
         moved = F.slice("least", F.lit(ahead + 1), F.greatest(F.size("least") - ahead, F.lit(0)))
         hashes = hashes.withColumn("least", F.zip_with("least", moved, lambda a, b: F.least(a, b)))
-    # where the smallest changes, a new mark begins
-    changed = _places(F.transform("least", lambda x, i: (i == 0) | (x != F.get("least", i - 1))), lambda new: new)
-    chosen = F.transform("changed", lambda i: F.struct(F.get("least", i).alias("mark"), F.get("starts", (
-        i + F.array_position(F.slice("hashes", i + 1, LINES), F.get("least", i)) - 1).cast("int")).alias("at")))
-    return hashes.withColumn("changed", changed).select(*TEXT, F.explode(chosen).alias("x")).select("x.mark", *TEXT, "x.at")
+    # where the smallest changes, a new mark begins; beyond either end all entries are null and count as equal
+    changed = F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda i: ~F.get("least", i).eqNullSafe(F.get("least", i - 1)))
+
+    def at(i: Column) -> Column:
+        return F.coalesce(*(F.when(F.get("hashes", i + n) == F.get("least", i), F.get("starts", i + n)) for n in range(LINES)))
+
+    chosen = F.transform(changed, lambda i: F.struct(F.get("least", i).alias("mark"), at(i).alias("at")))
+    return hashes.select(*TEXT, F.explode(chosen).alias("x")).select("x.mark", *TEXT, "x.at")
 
 
-def _equal_runs() -> Column:
-    """First and last word of each long run of words that ``words`` shares with ``source_words``."""
-    first = F.greatest(F.col("low") - REACH, F.col("shift"), F.lit(0))
-    size = F.least(F.col("high") + REACH, F.size("words"), F.size("source_words") + F.col("shift")) - first
-    equal = F.zip_with(F.slice("words", first + 1, size), F.slice("source_words", first - F.col("shift") + 1, size), lambda a, b: a == b)
-    breaks = F.concat(F.array(F.lit(-1)), _places(equal, lambda same: ~same), F.array(size))
-    runs = F.zip_with(breaks, F.slice(breaks, F.lit(2), F.size(breaks)), lambda a, b: F.struct(
-        (first + a + 1).alias("first"), (first + b - 1).alias("last")))
-    return F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= FEW_WORDS)
+def _equal_runs(pairs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, runs``: first and last word of each long run that ``words`` shares with ``source_words``."""
+    spans = pairs.withColumns({
+        "first": F.greatest(F.col("low") - REACH, F.col("shift"), F.lit(0)),
+        "end": F.least(F.col("high") + REACH, F.size("words"), F.size("source_words") + F.col("shift"))})
+    unequal = F.filter(F.sequence("first", F.col("end") - 1), lambda i: F.get("words", i) != F.get("source_words", i - F.col("shift")))
+    # a column of its own, so that the words are compared once and not for each use
+    breaks = spans.select(*TEXT, F.concat(F.array(F.col("first") - 1), unequal, F.array("end")).alias("breaks"))
+    runs = F.zip_with("breaks", F.slice("breaks", F.lit(2), F.size("breaks")), lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
+    return breaks.select(*TEXT, F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= FEW_WORDS).alias("runs")).where("size(runs) > 0")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     marks = saved(_marks(words), "passage-marks")
     place = F.struct(*TEXT, "at")
-    firsts = saved(marks.groupBy("mark").agg(F.min(place).alias("source"), F.max(place).alias("last")).where("source < last").drop("last"), "passage-sources")
+    firsts = saved(marks.groupBy("mark").agg(F.min(place).alias("source"), F.count("*").alias("places")).where("places > 1").drop("places"), "passage-sources")
     same_id = F.col("doc_id") == F.col("source.doc_id")
     same_text = F.col("text_hash") == F.col("source.text_hash")
     matches = saved(marks.join(firsts, "mark").where((place > F.col("source")) & (same_id == same_text))
@@ -106,8 +107,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                              (F.col("at") - F.col("source.at")).alias("shift"))
                     .agg(F.min("at").alias("low"), F.max("at").alias("high")), "passage-matches")
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("text_hash").alias("source_hash"), F.col("words").alias("source_words"))
-    runs = (matches.join(words, TEXT).join(sources, ["source_id", "source_hash"])
-            .select(*TEXT, _equal_runs().alias("runs")).where("size(runs) > 0"))
+    runs = _equal_runs(matches.join(words, TEXT).join(sources, ["source_id", "source_hash"]))
     return runs.unionByName(copies).groupBy(*TEXT).agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
 
 
@@ -119,8 +119,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     is kept, and texts without repetition stay as they are. Rows that repeat an id and text all
     get the same text.
     """
-    runs = saved(repeated_runs(docs), "passage-runs").select(
-        F.col("doc_id").alias("_line_id"), F.col("text_hash").alias("_line_hash"), F.col("runs").alias("_line_runs")).hint("merge")
+    found = saved(repeated_runs(docs), "passage-runs")
+    runs = found.select(F.col("doc_id").alias("_line_id"), F.col("text_hash").alias("_line_hash"), F.col("runs").alias("_line_runs")).hint("merge")
     same = (F.col("doc_id") == F.col("_line_id")) & (F.xxhash64("text") == F.col("_line_hash"))
     def long(words: Column) -> Column:
         return F.filter("_line_runs", lambda r: F.length(F.array_join(F.slice(
@@ -130,7 +130,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
         return F.array_join(F.filter(words, lambda _, i: ~F.exists(cuts, lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
 
     left = _once(_split(STARTS), lambda words: _once(long(words), lambda cuts: F.when(F.size(cuts) > 0, without(words, cuts))))
-    cut = docs.join(runs, same, "left").withColumn("_line_kept", F.coalesce(F.when(F.col("_line_runs").isNotNull(), left), "text"))
+    # only texts that may have such runs are shuffled
+    cut = (likely_matches(docs, found, ["doc_id"]).join(runs, same, "left")
+           .withColumn("_line_kept", F.coalesce(F.when(F.col("_line_runs").isNotNull(), left), "text")))
     removed = F.coalesce(F.length("text") - F.length("_line_kept"), F.lit(0)).cast("long")
-    return (cut.withColumn("n_removed", removed).withColumn("text", F.col("_line_kept"))
-            .drop("_line_id", "_line_hash", "_line_runs", "_line_kept"))
+    cut = (cut.withColumn("n_removed", removed).withColumn("text", F.col("_line_kept"))
+           .drop("_line_id", "_line_hash", "_line_runs", "_line_kept"))
+    return cut.union(likely_matches(docs, found, ["doc_id"], others=True).withColumn("n_removed", F.lit(0).cast("long")))

@@ -89,3 +89,12 @@ def test_cut_texts_can_be_filtered_in_time_that_grows_with_their_length(spark):
     left = lines.drop_repeated_lines(rows).where("n_removed = 0 or btrim(text) != ''").collect()
     assert {r.doc_id: r.text.strip() for r in left} == {1: shared, 2: own}
     assert time.monotonic() - start < 60
+
+
+def test_texts_without_repetition_are_not_shuffled(spark):
+    draw = random.Random(25)
+    texts = [" ".join("".join(draw.choices("abcdef", k=6)) for _ in range(80)) for _ in range(60)]
+    rows = [(i, text, None) for i, text in reversed(list(enumerate(texts)))] + [(100, texts[7], None)]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).select("doc_id", "text", "n_removed").collect()
+    assert [tuple(r) for r in found if r.n_removed == 0] == [(i, text, 0) for i, text, _ in rows[:-1]]
+    assert [tuple(r) for r in found if r.n_removed] == [(100, "", len(texts[7]))]
