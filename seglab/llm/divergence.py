@@ -101,9 +101,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     whole = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    # all sources of a word meet in one task, so that adding them up later needs no second shuffle
     return (whole.mapInArrow(count, "lang string, source string, term binary, n long, texts long")
-            .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
-            .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
+            .withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
 
 
 def shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -143,8 +144,7 @@ def source_divergence(docs: DataFrame, min_texts: int = 3, top: int = 200) -> Da
     each pair of them.
     """
     spark = docs.sparkSession
-    counts = saved(word_counts(docs), "source-words")
-    kept = saved(counts.groupBy("lang", "term").agg(
+    kept = saved(word_counts(docs).groupBy("lang", "term").agg(
         F.sum("texts").alias("texts"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("places"))
         .where(F.col("texts") >= min_texts).drop("texts"), "source-kept-words")
     used = kept.select("lang", F.explode("places").alias("x")).groupBy("lang", "x.source").agg(F.sum("x.n").alias("n"))

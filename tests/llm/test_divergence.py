@@ -68,3 +68,9 @@ def test_radix_order_is_stable():
     draw = np.random.default_rng(7)
     a, b = draw.integers(0, 3, 5000), draw.integers(0, 1 << 63, 50, dtype=np.uint64)[draw.integers(0, 50, 5000)]
     assert (divergence.radix_order(a, b) == np.lexsort((b, a))).all()
+
+
+def test_words_are_shuffled_once(spark, capsys):
+    counts = divergence.word_counts(spark.createDataFrame([(1, "a word", "en", "s1", "x")], DOCS))
+    counts.groupBy("lang", "term").agg({"n": "sum"}).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
