@@ -28,10 +28,10 @@ GAPS = {False: r"\s+", True: rf"\s+|(?<={UNPARTED})(?=\S)"}
 STARTS = {False: r"(?<=\s)(?=\S)", True: rf"(?<=\s)(?=\S)|(?<={UNPARTED})(?=\S)"}
 #: Lines hashed together, and words on either side of its marks that a match is compared over.
 LINES, REACH = 4, 64
-#: Steps that find the smallest of four neighbours.
-NEIGHBOURS = (1, 2)
 #: Equal words in a row that are worth measuring.
 FEW_WORDS = 8
+#: Last word of a run that is a whole text.
+WHOLE = 2**31 - 1
 TEXT = ["doc_id", "text_hash"]
 
 
@@ -49,28 +49,37 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _words(texts: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, words``: a short hash of every word; a match needs many equal ones in a row."""
+    return texts.select(*TEXT, F.transform(_split(GAPS), lambda word: (F.hash(word) % 32768).cast("smallint")).alias("words"))
+
+
 def _marks(words: DataFrame) -> DataFrame:
-    """``mark, doc_id, text_hash, at``: winnowed hashes of lines, and the word where each begins."""
+    """``mark, doc_id, text_hash, at``: winnowed hashes of lines, and the word where each begins.
+
+    Every line becomes a row that still has the whole text's words, since Spark compiles what is
+    done with rows but not what is done with the entries of an array.
+    """
     starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i) % 3 == 0)
-    lines = words.select(*TEXT, "words", starts.alias("starts"))
-    ends = lines.withColumn("ends", F.slice("starts", LINES + 1, F.greatest(F.size("starts") - LINES, F.lit(0))))
-    hashes = ends.select(*TEXT, "starts", F.transform("ends", lambda end, i: F.xxhash64(
-        F.slice("words", F.get("starts", i) + 1, end - F.get("starts", i)))).alias("hashes")).withColumn("least", F.col("hashes"))
-    for ahead in NEIGHBOURS:
-        moved = F.slice("least", F.lit(ahead + 1), F.greatest(F.size("least") - ahead, F.lit(0)))
-        hashes = hashes.withColumn("least", F.zip_with("least", moved, lambda a, b: F.least(a, b)))
-    # where the smallest changes, a new mark begins; beyond either end all entries are null and count as equal
-    changed = F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda i: ~F.get("least", i).eqNullSafe(F.get("least", i - 1)))
+    # the outer form, as Spark would work out the array once more to leave out empty ones
+    lines = words.withColumn("starts", starts).select("*", F.posexplode_outer("starts").alias("line", "start"))
+    lines = lines.select(*TEXT, "words", *(F.get("starts", F.col("line") + n).alias(f"start_{n}") for n in range(-1, 2 * LINES)))
 
-    def at(i: Column) -> Column:
-        return F.coalesce(*(F.when(F.get("hashes", i + n) == F.get("least", i), F.get("starts", i + n)) for n in range(LINES)))
+    def hashed(n: int) -> Column:
+        start, end = F.col(f"start_{n}"), F.col(f"start_{n + LINES}")
+        return F.when(start.isNotNull() & end.isNotNull(), F.xxhash64(F.slice("words", start + 1, end - start)))
 
-    chosen = F.transform(changed, lambda i: F.struct(F.get("least", i).alias("mark"), at(i).alias("at")))
-    return hashes.select(*TEXT, F.explode(chosen).alias("x")).select("x.mark", *TEXT, "x.at")
+    near = [f"hash_{n}" for n in range(-1, LINES)]
+    hashes = lines.select("*", *(hashed(n).alias(name) for n, name in enumerate(near, -1)))
+    least = hashes.withColumns({"mark": F.least(*near[1:]), "before": F.when(F.col(near[0]).isNotNull(), F.least(*near[:-1]))})
+    at = F.coalesce(*(F.when(F.col(name) == F.col("mark"), F.col(f"start_{n}")) for n, name in enumerate(near[1:])))
+    # where the smallest changes, a new mark begins
+    new = F.col(near[1]).isNotNull() & ~F.col("mark").eqNullSafe(F.col("before"))
+    return least.select("mark", *TEXT, F.explode(F.when(new, F.array(at))).alias("at"))
 
 
 def _equal_runs(pairs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, runs``: first and last word of each long run that ``words`` shares with ``source_words``."""
+    """``doc_id, text_hash, runs``: first and last word of each long run, if any, that ``words`` shares with ``source_words``."""
     spans = pairs.withColumns({
         "first": F.greatest(F.col("low") - REACH, F.col("shift"), F.lit(0)),
         "end": F.least(F.col("high") + REACH, F.size("words"), F.size("source_words") + F.col("shift"))})
@@ -78,7 +87,7 @@ def _equal_runs(pairs: DataFrame) -> DataFrame:
     # a column of its own, so that the words are compared once and not for each use
     breaks = spans.select(*TEXT, F.concat(F.array(F.col("first") - 1), unequal, F.array("end")).alias("breaks"))
     runs = F.zip_with("breaks", F.slice("breaks", F.lit(2), F.size("breaks")), lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
-    return breaks.select(*TEXT, F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= FEW_WORDS).alias("runs")).where("size(runs) > 0")
+    return breaks.select(*TEXT, F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= FEW_WORDS).alias("runs"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -89,15 +98,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     without id or text take no part.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    # short hashes take little room; a match needs many equal ones in a row
-    words = saved(texts.select(*TEXT, F.transform(_split(GAPS), lambda word: (F.hash(word) % 32768).cast("smallint")).alias("words")), "passage-words")
-
-    keys = words.select(*TEXT)
+    keys = saved(texts.select(*TEXT), "passage-texts")
     copied = keys.groupBy("text_hash").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last")).where("original < last").drop("last")
-    copies = keys.join(copied, "text_hash").where("doc_id > original").select(*TEXT, F.array(F.struct(
-        F.lit(0).alias("first"), F.lit(2**31 - 1).alias("last"))).alias("runs"))
+    copies = saved(keys.join(copied, "text_hash").where("doc_id > original").select(*TEXT), "passage-copies")
 
-    marks = saved(_marks(words), "passage-marks")
+    marks = saved(_marks(_words(texts)), "passage-marks")
     place = F.struct(*TEXT, "at")
     firsts = saved(marks.groupBy("mark").agg(F.min(place).alias("source"), F.count("*").alias("places")).where("places > 1").drop("places"), "passage-sources")
     same_id = F.col("doc_id") == F.col("source.doc_id")
@@ -105,10 +110,16 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     matches = saved(marks.join(firsts, "mark").where((place > F.col("source")) & (same_id == same_text))
                     .groupBy(*TEXT, F.col("source.doc_id").alias("source_id"), F.col("source.text_hash").alias("source_hash"),
                              (F.col("at") - F.col("source.at")).alias("shift"))
-                    .agg(F.min("at").alias("low"), F.max("at").alias("high")), "passage-matches")
-    sources = words.select(F.col("doc_id").alias("source_id"), F.col("text_hash").alias("source_hash"), F.col("words").alias("source_words"))
-    runs = _equal_runs(matches.join(words, TEXT).join(sources, ["source_id", "source_hash"]))
-    return runs.unionByName(copies).groupBy(*TEXT).agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
+                    .agg(F.min("at").alias("low"), F.max("at").alias("high")).join(copies, TEXT, "left_anti"), "passage-matches")
+    # only the words of texts that have matches are shuffled
+    later = _words(likely_matches(texts, matches, TEXT))
+    earlier = _words(likely_matches(texts, matches.select(F.col("source_id").alias("doc_id"), F.col("source_hash").alias("text_hash")), TEXT))
+    sources = earlier.select(F.col("doc_id").alias("source_id"), F.col("text_hash").alias("source_hash"), F.col("words").alias("source_words"))
+    runs = _equal_runs(matches.join(later, TEXT).join(sources, ["source_id", "source_hash"]))
+    whole = copies.select(*TEXT, F.array(F.struct(F.lit(0).alias("first"), F.lit(WHOLE).alias("last"))).alias("runs"))
+    found = runs.unionByName(whole).groupBy(*TEXT).agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
+    # not before the aggregate, where Spark would compare the words again for the filter
+    return found.where("size(runs) > 0")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
@@ -129,7 +140,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     def without(words: Column, cuts: Column) -> Column:
         return F.array_join(F.filter(words, lambda _, i: ~F.exists(cuts, lambda r: (r["first"] <= i) & (i <= r["last"]))), "")
 
-    left = _once(_split(STARTS), lambda words: _once(long(words), lambda cuts: F.when(F.size(cuts) > 0, without(words, cuts))))
+    parts = _once(_split(STARTS), lambda words: _once(long(words), lambda cuts: F.when(F.size(cuts) > 0, without(words, cuts))))
+    left = F.when(F.get("_line_runs", F.lit(0))["last"] == WHOLE, F.when(F.length("text") >= min_chars, "")).otherwise(parts)
     # only texts that may have such runs are shuffled
     cut = (likely_matches(docs, found, ["doc_id"]).join(runs, same, "left")
            .withColumn("_line_kept", F.coalesce(F.when(F.col("_line_runs").isNotNull(), left), "text")))

@@ -1,6 +1,7 @@
 """Line deduplication against a plain search for repeated windows of words. All texts are made up."""
 
 import random
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -98,3 +99,15 @@ def test_texts_without_repetition_are_not_shuffled(spark):
     found = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).select("doc_id", "text", "n_removed").collect()
     assert [tuple(r) for r in found if r.n_removed == 0] == [(i, text, 0) for i, text, _ in rows[:-1]]
     assert [tuple(r) for r in found if r.n_removed] == [(100, "", len(texts[7]))]
+
+
+def test_words_of_a_text_are_worked_through_once(spark):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    words = spark.createDataFrame([(1, 2, [3, 4, 5])], "doc_id long, text_hash long, words array<smallint>")
+    assert plan(lines._marks(words)).count("% 3) = 0") == 1
+    text = " ".join(f"word{i}" for i in range(100))
+    found = lines.repeated_runs(spark.createDataFrame([(1, text, None), (2, f"other words {text}", None)], DOCS))
+    assert len(re.findall(r"source_words#\d+\[", plan(found))) == 1
+    assert [(r.doc_id, [tuple(run) for run in r.runs]) for r in found.collect()] == [(2, [(2, 101)])]
